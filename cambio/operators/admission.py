@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cambio.functions.money import BALANCE_TYPE, zero
 from cambio.operators.counting import receiving_accounts
+from cambio.session import ship_library
 
 DECISION_SCHEMA = (
     "order_id long, client_id long, account_id long, order_type_code string, "
@@ -113,6 +114,7 @@ def admit_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
     """
     rows = admission_input(reserved, account, balances).select(*_FOLD_COLUMNS)
     spark = reserved.sparkSession
+    ship_library(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with_client = rows.filter(F.col("client_id").isNotNull())
     sorted_rows = with_client.repartition(n, "client_id").sortWithinPartitions("client_id", "order_id")

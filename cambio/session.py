@@ -71,3 +71,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    Operators that run Python on executors (the admission fold) call this. On a
+    cluster where the package is installed or passed with --py-files it only
+    adds an identical copy.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    import cambio
+
+    sc = spark.sparkContext
+    key = id(sc)
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(cambio.__file__))
+    staging = tempfile.mkdtemp(prefix="cambio-lib-")
+    archive = shutil.make_archive(os.path.join(staging, "cambio"), "zip", os.path.dirname(package_dir), "cambio")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
