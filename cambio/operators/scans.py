@@ -63,14 +63,23 @@ def group_rank(df: DataFrame, group: list[str], order: list[Column], out: str =
     task; here the rows are range-partitioned on (group, order), so a group
     that holds a third of the table is spread over many tasks. Each task
     numbers its rows, the per-(task, group) counts are combined into offsets
-    over the small table of counts, and the offsets are joined back.
+    over the small table of counts, and the offsets are joined back. The
+    numbered rows are checkpointed in the session's checkpoint folder; without
+    one the plain window is used.
     """
+    from cambio.session import cut_lineage, has_checkpoint_dir
+
     spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    tagged = (df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-              .withColumn("_rk_part", F.spark_partition_id())
-              .withColumn("_rk_pos", F.monotonically_increasing_id()))
+    # Task ids and row positions are only stable within one evaluation, so the
+    # tagged rows are materialised once and both the counts and the join read them.
+    tagged = cut_lineage(df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
+                         .withColumn("_rk_part", F.spark_partition_id())
+                         .withColumn("_rk_pos", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_rk_part", *group).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_pos").alias("_rk_first"))
     w = Window.partitionBy(*group).orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -188,10 +188,14 @@ def _moving_average(series: DataFrame, keys: list[str]) -> DataFrame:
     two earlier prices from equi-joins on the position, not from a window.
     """
     ranked = group_rank(series, keys, [F.col("order_dttm").asc(), F.col("order_id").asc()], "rn")
-    prev = ranked.select(*keys, "rn", "price_rate")
-    p1 = prev.select(*keys, (F.col("rn") + 1).alias("rn"), F.col("price_rate").alias("_p1"))
-    p2 = prev.select(*keys, (F.col("rn") + 2).alias("rn"), F.col("price_rate").alias("_p2"))
-    j = ranked.join(p1, [*keys, "rn"], "left").join(p2, [*keys, "rn"], "left")
+    prev = ranked.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "rn", "price_rate")
+    j = ranked
+    for lag, name in ((1, "_p1"), (2, "_p2")):
+        p = prev.select(*[F.col(f"_k{i}").alias(f"{name}_k{i}") for i in range(len(keys))],
+                        (F.col("rn") + lag).alias(f"{name}_rn"), F.col("price_rate").alias(name))
+        cond = [F.col(k).eqNullSafe(F.col(f"{name}_k{i}")) for i, k in enumerate(keys)] + [
+            F.col("rn") == F.col(f"{name}_rn")]
+        j = j.join(p, cond, "left").drop(*[f"{name}_k{i}" for i in range(len(keys))], f"{name}_rn")
     n = 1 + F.col("_p1").isNotNull().cast("int") + F.col("_p2").isNotNull().cast("int")
     total = F.col("price_rate") + F.coalesce(F.col("_p1"), F.lit(0)) + F.coalesce(F.col("_p2"), F.lit(0))
     return j.withColumn("moving_avg", (total / n).cast("double")).drop("_p1", "_p2")
