@@ -50,8 +50,7 @@ def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str, o
     else:
         combined = F.greatest(F.col("_scan_local"), F.col("_scan_offset"))
     result = joined.withColumn(out, combined.cast(df.schema[value].dataType))
-    drop = ["_scan_bucket", "_scan_local", "_scan_offset"] + (["_scan_key"] if not keys else [])
-    return result.drop(*drop)
+    return result.select(*df.columns, out)
 
 
 def group_rank(df: DataFrame, group: list[str], order: list[Column], out: str = "rank",
