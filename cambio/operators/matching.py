@@ -25,7 +25,7 @@ TRADE_DELAY = "INTERVAL 3 SECONDS"
 
 BOOK_COLUMNS = ["order_id", "client_id", "account_id", "order_type_code", "order_amt", "price_rate",
                 "order_dttm", "expiration_dttm", "order_currency_id", "account_currency_id",
-                "base_currency_id", "quote_currency_id"]
+                "base_currency_id", "quote_currency_id", "reserve_amt"]
 
 
 def open_book(reserved: DataFrame, history: DataFrame) -> DataFrame:

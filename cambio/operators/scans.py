@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKET_IDS = 1 << 17
 
@@ -43,7 +44,13 @@ def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str, o
     offsets = totals.withColumn("_scan_offset", agg("_scan_total").over(before_w)).drop("_scan_total")
     joined = local.join(offsets, [*key_cols, "_scan_bucket"], "inner")
     if how == "sum":
-        combined = F.coalesce(F.col("_scan_local"), F.lit(0)) + F.coalesce(F.col("_scan_offset"), F.lit(0))
+        # Both parts are cast to one exact type first: adding two wide decimals
+        # would make Spark drop digits of scale.
+        vtype = df.schema[value].dataType
+        work = (T.DecimalType(min(38, vtype.precision + 10), vtype.scale)
+                if isinstance(vtype, T.DecimalType) else vtype)
+        combined = (F.coalesce(F.col("_scan_local").cast(work), F.lit(0).cast(work))
+                    + F.coalesce(F.col("_scan_offset").cast(work), F.lit(0).cast(work)))
         if not inclusive:
             combined = F.when(F.col("_scan_local").isNull() & F.col("_scan_offset").isNull(),
                               F.lit(None)).otherwise(combined)

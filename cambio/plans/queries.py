@@ -318,6 +318,22 @@ def expired_open_orders(spark: SparkSession, folder: str, as_of: str = "2024-07-
     return reports.expired_open_orders(venue(spark, folder).book, as_of)
 
 
+def account_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
+    v = venue(spark, folder)
+    return reports.account_daily_balances(v.t.account, v.t.raw("transfer_operation"), v.state.decisions,
+                                          v.counted, v.state.postings, v.t.raw("trade"))
+
+
+def order_fill_latency(spark: SparkSession, folder: str) -> DataFrame:
+    v = venue(spark, folder)
+    return reports.order_fill_latency(v.counted, v.order_history, v.t.currency)
+
+
+def client_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    v = venue(spark, folder)
+    return reports.client_exposure(v.state.balances, v.t.account, v.book, v.t.currency)
+
+
 # Views --------------------------------------------------------------------
 
 def account_view(spark: SparkSession, folder: str) -> DataFrame:

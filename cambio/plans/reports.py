@@ -347,3 +347,78 @@ def expired_open_orders(book: DataFrame, as_of: str = "2024-07-01 00:00:00") ->
     return book.filter(F.col("expiration_dttm").isNotNull() & (F.col("expiration_dttm") < ts(as_of))).select(
         "order_id", "account_id", "order_type_code", "order_dttm", "expiration_dttm")
 
+
+
+def account_daily_balances(account: DataFrame, transfers: DataFrame, decisions: DataFrame,
+                           counted: DataFrame, postings: DataFrame, trades: DataFrame) -> DataFrame:
+    """End-of-day balance and frozen balance per account and calendar day with activity.
+
+    Changes are dated by event time: transfers at operation_dttm, reserves at
+    order_dttm + 5 s (ACTIVE orders), postings at transaction_dttm. Each
+    account's changes are summed per day (partial aggregate) and accumulated
+    over its days; an account has at most one row per day, so the per-account
+    window stays small. The last day's values equal the replayed balances.
+    """
+    from cambio.operators.counting import counted_transfers, distinct_trades
+
+    tr = counted_transfers(transfers, account).select(
+        "account_id", F.to_date("operation_dttm").alias("day"), F.col("signed_amt").alias("d_bal"),
+        F.lit(0).cast(BALANCE_TYPE).alias("d_frz"))
+    reserved = decisions.filter(F.col("decision") == "ACTIVE").join(
+        counted.select("order_id", "order_dttm"), "order_id").select(
+        "account_id", F.to_date(F.col("order_dttm") + F.expr("INTERVAL 5 SECONDS")).alias("day"),
+        (-F.col("reserve_amt")).alias("d_bal"), F.col("reserve_amt").alias("d_frz"))
+    posted = postings.join(distinct_trades(trades).select("transaction_id", "transaction_dttm"), "transaction_id").select(
+        "account_id", F.to_date("transaction_dttm").alias("day"), F.col("balance_delta").alias("d_bal"),
+        F.col("frozen_delta").alias("d_frz"))
+    daily = tr.unionByName(reserved).unionByName(posted).groupBy("account_id", "day").agg(
+        F.sum("d_bal").alias("d_bal"), F.sum("d_frz").alias("d_frz"))
+    w = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    opening = account.select("account_id", "balance_amt", "frozen_balance_amt")
+    return daily.join(opening, "account_id").select(
+        "account_id", "day",
+        # Running sums are cast down first: adding a decimal(38,12) would cost a digit of scale.
+        (F.col("balance_amt") + F.sum("d_bal").over(w).cast("decimal(30,12)")).cast(BALANCE_TYPE).alias("balance_amt"),
+        (F.col("frozen_balance_amt") + F.sum("d_frz").over(w).cast("decimal(30,12)")).cast(BALANCE_TYPE).alias(
+            "frozen_balance_amt"))
+
+
+def order_fill_latency(counted: DataFrame, history: DataFrame, currency: DataFrame) -> DataFrame:
+    """Seconds from an order's ACTIVE version to its first COMPLETED one, per pair and order day.
+
+    The latency can be negative: a trade recorded 3 s after an order that only
+    turns ACTIVE 5 s after placement completes it "before" it became active.
+    """
+    active = history.filter(F.col("order_status_code") == "ACTIVE").select("order_id", F.col("valid_from").alias("_act"))
+    done = history.filter(F.col("order_status_code") == "COMPLETED").groupBy("order_id").agg(
+        F.min_by("valid_from", "seq").alias("_done"))
+    lat = active.join(done, "order_id").select(
+        "order_id", (F.unix_timestamp(F.col("_done").cast("timestamp"))
+                     - F.unix_timestamp(F.col("_act").cast("timestamp"))).alias("latency"))
+    o = counted.select("order_id", "base_currency_id", "quote_currency_id", F.to_date("order_dttm").alias("day"))
+    j = _with_codes(o.join(lat, "order_id"), currency)
+    return j.groupBy("base_cd", "quote_cd", "day").agg(
+        F.count(F.lit(1)).alias("filled"), F.min("latency").alias("min_seconds"),
+        F.avg("latency").alias("avg_seconds"), F.max("latency").alias("max_seconds"),
+        F.sum((F.col("latency") < 0).cast("int")).cast("bigint").alias("negative"))
+
+
+def client_exposure(balances: DataFrame, account: DataFrame, book: DataFrame, currency: DataFrame) -> DataFrame:
+    """Per client and currency: live balance, frozen funds and reserves of open ACTIVE orders.
+
+    ``over_frozen`` flags rows whose frozen funds exceed the balance left.
+    """
+    acc = account.filter(F.col("client_id").isNotNull()).select("account_id", "client_id", "currency_id").join(
+        balances, "account_id")
+    held = acc.groupBy("client_id", "currency_id").agg(
+        F.sum("balance_amt").alias("balance"), F.sum("frozen_balance_amt").alias("frozen"))
+    open_res = book.filter(F.col("client_id").isNotNull()).select(
+        "client_id", F.col("account_currency_id").alias("currency_id"), "reserve_amt").groupBy(
+        "client_id", "currency_id").agg(F.sum("reserve_amt").alias("open_reserves"), F.count(F.lit(1)).alias("open_orders"))
+    j = held.join(open_res, ["client_id", "currency_id"], "left").join(
+        _codes(currency, "currency_id", "currency_cd"), "currency_id")
+    return j.select("client_id", "currency_cd", F.col("balance").cast("decimal(32,12)").alias("balance"),
+                    F.col("frozen").cast("decimal(32,12)").alias("frozen"),
+                    F.coalesce(F.col("open_reserves"), F.lit(0)).cast("decimal(32,12)").alias("open_reserves"),
+                    F.coalesce(F.col("open_orders"), F.lit(0)).cast("bigint").alias("open_orders"),
+                    (F.col("frozen") > F.col("balance")).alias("over_frozen"))

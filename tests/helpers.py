@@ -17,7 +17,7 @@ def norm(v, places: int = 9):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, places)
     if isinstance(v, Decimal):
-        return round(float(v), places) if abs(v) < 10 ** 15 else str(v.normalize())
+        return v.normalize() if v != 0 else Decimal(0)
     if isinstance(v, (dt.datetime, dt.date, str, int, bool)):
         return v
     return v

@@ -206,3 +206,30 @@ def test_settlement_violation_rules(spark, folder):
     assert not (missing & others)
     settled = {r[0] for r in q.settle_trades(spark, path).select("transaction_id").distinct().collect()}
     assert not (missing & settled)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_balances_end_at_the_replay(spark, folder):
+    path = data_dir(folder)
+    daily = q.account_daily_balances(spark, path)
+    last = daily.groupBy("account_id").agg(F.max_by(F.struct("balance_amt", "frozen_balance_amt"), "day").alias("v"))
+    got = {r["account_id"]: [r["v"]["balance_amt"], r["v"]["frozen_balance_amt"]] for r in last.collect()}
+    final = Ledger(path).replay()
+    for aid, vals in got.items():
+        assert vals == final[aid]
+    assert daily.count() == daily.select("account_id", "day").distinct().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_fill_latency_and_exposure(spark, folder):
+    path = data_dir(folder)
+    lat = q.order_fill_latency(spark, path)
+    assert lat.filter(F.col("min_seconds") > F.col("max_seconds")).count() == 0
+    completed = q.order_status_history(spark, path).filter(F.col("order_status_code") == "COMPLETED")
+    active = q.order_status_history(spark, path).filter(F.col("order_status_code") == "ACTIVE").select("order_id")
+    filled = completed.select("order_id").distinct().join(active, "order_id").count()
+    assert lat.agg(F.sum("filled")).first()[0] <= filled
+    exp = q.client_exposure(spark, path)
+    book_reserves = q.venue(spark, path).book.agg(F.sum("reserve_amt")).first()[0]
+    assert exp.agg(F.sum("open_reserves")).first()[0] <= book_reserves
+    assert exp.count() == exp.select("client_id", "currency_cd").distinct().count()
