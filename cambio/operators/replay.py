@@ -9,9 +9,9 @@ A run applies one batch of facts on top of a previous state:
 
 ``replay`` with no previous state replays the whole input; with the state of
 an earlier run it applies a later batch without reading earlier facts again.
-The admission decisions, which every later step and report reuses, are cut
-from their lineage with a reliable checkpoint when the session names a
-checkpoint folder, so the Python fold runs once.
+The counted orders and the admission decisions, which every later step and
+report reuses, are cut from their lineage with a reliable checkpoint when the
+session names a checkpoint folder, so the Python fold runs once.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def replay(account: DataFrame, fee_rate: DataFrame, client_status: DataFrame, tr
     reserved = order_reserve(orders, account, history, fee_rate)
     if previous is not None:
         reserved = reserved.join(previous.orders.select("order_id"), "order_id", "left_anti")
-    reserved = reserved.select(*ORDER_COLUMNS)
+    reserved = cut_lineage(reserved.select(*ORDER_COLUMNS))
     decisions = cut_lineage(admit_orders(reserved, account, after_transfers))
     admitted = balances_after_admission(after_transfers, decisions)
     known = reserved if previous is None else previous.orders.unionByName(reserved)

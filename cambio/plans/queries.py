@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cambio.operators import admission, history, ledger, matching, quality, replay, settlement
 from cambio.operators.counting import client_fees
 from cambio.plans import reports, views
+from cambio.session import cut_lineage
 from cambio.sources.tables import Tables, load
 
 
@@ -30,9 +31,13 @@ class Venue:
 
     @cached_property
     def state(self) -> replay.LedgerState:
+        """The replayed ledger; the results most reports share are materialised once."""
         t = self.t
-        return replay.replay(t.account, t.fee_rate, t.raw("client_status"), t.raw("transfer_operation"),
-                             t.raw("trade_order"), t.raw("trade"))
+        st = replay.replay(t.account, t.fee_rate, t.raw("client_status"), t.raw("transfer_operation"),
+                           t.raw("trade_order"), t.raw("trade"))
+        st.postings = cut_lineage(st.postings)
+        st.balances = cut_lineage(st.balances)
+        return st
 
     @cached_property
     def client_history(self) -> DataFrame:
@@ -40,7 +45,7 @@ class Venue:
 
     @cached_property
     def order_history(self) -> DataFrame:
-        return self.state.order_history
+        return cut_lineage(self.state.order_history)
 
     @property
     def counted(self) -> DataFrame:
@@ -48,7 +53,7 @@ class Venue:
 
     @cached_property
     def book(self) -> DataFrame:
-        return matching.open_book(self.counted, self.order_history)
+        return cut_lineage(matching.open_book(self.counted, self.order_history))
 
     @property
     def fees(self) -> DataFrame:
