@@ -1,7 +1,7 @@
 """Reports over the ledger: revenue, pair statistics, profit, book, prices, portfolios.
 
 Each function takes DataFrames and parameters and returns a DataFrame. Dates
-and currencies that the original reports hard-coded are parameters here.
+and currencies are parameters with the venue's usual defaults.
 Money stays in exact decimals; statistics (correlation, percentiles) use
 doubles.
 """
@@ -78,8 +78,8 @@ def venue_revenue(trades: DataFrame, orders: DataFrame, account: DataFrame, clie
                   start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Spread and fee income per coin, joining every status version of both clients.
 
-    A client with two versions counts each of its trades twice, as the source
-    report does; venue_revenue_as_of charges the tier in force instead.
+    A client with two versions therefore counts each of its trades twice;
+    venue_revenue_as_of charges the tier in force instead.
     """
     in_range = trades.filter(F.col("transaction_dttm").between(ts(start), ts(end)))
     base = _revenue_base(in_range, orders, account, client, currency)

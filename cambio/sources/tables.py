@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cambio.sources.schemas import FACT_TABLES, KEYS, SCHEMAS, TABLE_NAMES
 
-# The far-future marker the source uses for an open version; read as NULL.
+# The far-future marker that delivered rows use for an open version; read as NULL.
 OPEN_MARKER = "9999-01-01 00:00:00"
 
 

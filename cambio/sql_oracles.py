@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the query code, one file per query it states.
+"""Oracle SQL kept beside the query code, one file per query it states.
 
 Each ``*.sql`` file under ``cambio/operators/sql`` and ``cambio/plans/sql`` is
 plain SQL (DuckDB dialect) over the raw tables registered under their own

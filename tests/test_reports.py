@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against the sequential model and plain Python."""
+"""Reports without oracle SQL, checked against the sequential model and plain Python."""
 
 from __future__ import annotations
 

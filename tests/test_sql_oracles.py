@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL, on clean and odd tables."""
+"""Every query with oracle SQL returns the same rows as that SQL, on clean and odd tables."""
 
 from __future__ import annotations
 
