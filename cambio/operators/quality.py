@@ -130,7 +130,12 @@ def check_primary_key(frames: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for t, df in frames.items():
         key = df.columns[0]
-        differing = df.filter(F.col(key).isNotNull()).distinct().groupBy(key).agg(
+        # Only ids on two or more rows can break the rule, so whole rows are
+        # compared (a full-row distinct) just for those ids.
+        repeated = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(
+            F.col("_n") > 1).select(key)
+        candidates = df.join(repeated, key, "left_semi")
+        differing = candidates.distinct().groupBy(key).agg(
             F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(
             F.lit(t).alias("table_name"), F.col(key).cast("bigint").alias("row_id"),
             F.lit("primary_key").alias("rule"))

@@ -142,6 +142,8 @@ def replay_job(spark: SparkSession, input_folder: str, output_folder: str, stric
                    frames["trade_order"], frames["trade"])
     write_state(state, output_folder)
     write_table(state.order_history, output_folder, "order_history")
+    write_table(frames["transfer_operation"].select("operation_id").distinct(), output_folder, "transfer_ids")
+    write_table(frames["trade"].select("transaction_id").distinct(), output_folder, "trade_ids")
     return read_table(spark, output_folder, "balances")
 
 
@@ -247,3 +249,34 @@ def update_fee_tier_query(spark: SparkSession, folder: str, name: str = "PLATINU
 def delete_fee_tier_query(spark: SparkSession, folder: str, name: str = "PLATINUM") -> DataFrame:
     updated = update_fee_tier_query(spark, folder)
     return fee_tier_job(spark, folder, scratch_folder(spark, "fee-delete"), "delete", name, None, updated)
+
+
+def apply_batch_job(spark: SparkSession, previous_folder: str, input_folder: str, output_folder: str) -> DataFrame:
+    """Apply the fact rows of ``input_folder`` on top of the state a previous replay wrote.
+
+    Status rows, transfers, orders and trades whose ids the previous run
+    already saw are skipped, so a batch that overlaps the previous one changes
+    nothing twice.
+    """
+    ensure_separate(input_folder, output_folder)
+    ensure_separate(previous_folder, output_folder)
+    previous = read_state(spark, previous_folder)
+    frames = {name: spark.read.parquet(table_path(input_folder, name)) for name in TABLE_NAMES}
+    done_ids = {
+        "client_status": previous.client_history.select("client_status_id"),
+        "trade_order": previous.orders.select("order_id"),
+    }
+    seen_transfers = read_table(spark, previous_folder, "transfer_ids")
+    seen_trades = read_table(spark, previous_folder, "trade_ids")
+    done_ids["transfer_operation"] = seen_transfers
+    done_ids["trade"] = seen_trades
+    for name, ids in done_ids.items():
+        frames[name] = frames[name].join(ids, KEYS[name], "left_anti")
+    state = replay(frames["account"], frames["fee_rate"], frames["client_status"], frames["transfer_operation"],
+                   frames["trade_order"], frames["trade"], previous=previous)
+    write_state(state, output_folder)
+    write_table(state.order_history, output_folder, "order_history")
+    write_table(seen_transfers.unionByName(frames["transfer_operation"].select("operation_id")).distinct(),
+                output_folder, "transfer_ids")
+    write_table(seen_trades.unionByName(frames["trade"].select("transaction_id")).distinct(), output_folder, "trade_ids")
+    return read_table(spark, output_folder, "balances")

@@ -106,3 +106,25 @@ def test_register_catalog(spark):
     assert out["client_view"][0] == "view"
     assert spark.sql("SELECT count(*) FROM portfolio_value").first()[0] == out["portfolio_value"][1]
     assert spark.sql("SELECT mask_email('abcdef@x.org'), mask_text('abc')").first() == ("ab**ef@x.org", "***")
+
+
+def test_replay_job_then_later_batch(spark, scratch):
+    """Two folders cut from one table set by id: replay the first, apply the second on its snapshot."""
+    src = data_dir("sf0.001")
+    cutoffs = jobs.middle_cutoffs(spark, src)
+    first, second = _out(scratch, "b1"), _out(scratch, "b2")
+    for name in SCHEMAS:
+        df = spark.read.parquet(f"{src}/{name}.parquet")
+        if name in cutoffs:
+            key = F.col(df.columns[0])
+            df.filter(key <= cutoffs[name]).write.parquet(f"{first}/{name}.parquet")
+            # The later folder repeats a slice of the earlier rows: they must not count twice.
+            df.filter(key > cutoffs[name] - 5).write.parquet(f"{second}/{name}.parquet")
+        else:
+            df.write.parquet(f"{first}/{name}.parquet")
+            df.write.parquet(f"{second}/{name}.parquet")
+    state = _out(scratch, "state")
+    jobs.replay_job(spark, first, state)
+    got = rows_of_spark(jobs.apply_batch_job(spark, state, second, _out(scratch, "after")))
+    want = rows_of_spark(jobs.incremental_ledger_batch(spark, src, _out(scratch, "inc"), cutoffs))
+    assert got == want
