@@ -102,8 +102,7 @@ def last_status(history: DataFrame) -> DataFrame:
 def inverted_status_intervals(history: DataFrame) -> DataFrame:
     """Versions whose valid_to is strictly before their valid_from, with the gap in seconds."""
     inv = history.filter(F.col("valid_to").isNotNull() & (F.col("valid_to") < F.col("valid_from")))
-    gap = F.unix_timestamp(F.col("valid_from").cast("timestamp")) - F.unix_timestamp(
-        F.col("valid_to").cast("timestamp"))
+    gap = F.timestamp_diff("SECOND", F.col("valid_to"), F.col("valid_from"))
     return inv.select("order_id", "seq", "order_status_code", "valid_from", "valid_to",
                       gap.cast("bigint").alias("gap_seconds"))
 
@@ -127,7 +126,7 @@ def late_rows(df: DataFrame, table: str, id_col: str, ts_col: str, within: str |
     rows = rows.select(*([within] if within else []), id_col, ts_col)
     scanned = prefix_scan(rows, keys, id_col, ts_col, "_prev_max", how="max", inclusive=False)
     late = scanned.filter(F.col(ts_col) < F.col("_prev_max"))
-    lag = F.unix_timestamp(F.col("_prev_max").cast("timestamp")) - F.unix_timestamp(F.col(ts_col).cast("timestamp"))
+    lag = F.timestamp_diff("SECOND", F.col(ts_col), F.col("_prev_max"))
     return late.select(F.lit(table).alias("table_name"), F.col(id_col).alias("id"),
                        F.col(ts_col).alias("event_time"), F.col("_prev_max").alias("previous_max_time"),
                        lag.cast("bigint").alias("lag_seconds"))

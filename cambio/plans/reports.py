@@ -393,8 +393,7 @@ def order_fill_latency(counted: DataFrame, history: DataFrame, currency: DataFra
     done = history.filter(F.col("order_status_code") == "COMPLETED").groupBy("order_id").agg(
         F.min_by("valid_from", "seq").alias("_done"))
     lat = active.join(done, "order_id").select(
-        "order_id", (F.unix_timestamp(F.col("_done").cast("timestamp"))
-                     - F.unix_timestamp(F.col("_act").cast("timestamp"))).alias("latency"))
+        "order_id", F.timestamp_diff("SECOND", F.col("_act"), F.col("_done")).alias("latency"))
     o = counted.select("order_id", "base_currency_id", "quote_currency_id", F.to_date("order_dttm").alias("day"))
     j = _with_codes(o.join(lat, "order_id"), currency)
     return j.groupBy("base_cd", "quote_cd", "day").agg(
