@@ -37,3 +37,10 @@ def test_time_range_reaches_the_scan(spark):
     plan = _plan(q.venue_revenue(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "transaction_dttm" in line]
     assert scans and all("PushedFilters: [IsNotNull(transaction_dttm)" in s for s in scans)
+
+
+def test_round_limit_is_applied_before_the_shuffle(spark):
+    plan = _plan(q.match_orders(spark, data_dir("sf0.001"), 10))
+    lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in lines)
+    assert any(line.rstrip().endswith("Final") for line in lines)
