@@ -165,8 +165,10 @@ def near_copy_links(sets: DataFrame) -> DataFrame:
     nodes = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b").agg(
         F.min(F.struct("doc_id", "keys")).alias("x"))
     keys = nodes.select(F.col("x.doc_id").alias("node"), F.explode("x.keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).filter("last > centre")
-    members = stored(keys.join(shared.drop("last"), "key").select("centre", "node").distinct(), "neighbourhoods")
+    centres = keys.groupBy("key").agg(F.min("node").alias("centre"))
+    around = keys.join(centres, "key").filter("node > centre").select("centre", "node").distinct()
+    around = stored(around, "neighbourhoods")
+    members = around.union(around.select("centre", F.col("centre").alias("node")).distinct())
 
     sizes = sets.select(F.col("doc_id").alias("node"), "n_shingles")
     cuts = members.join(sizes, "node").groupBy("centre").agg(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.llm import exact_copies, mixing, near_copies, packing, quality
+from cambio.llm import exact_copies, main_text, mixing, near_copies, packing, quality, secrets, vector_search
 
 #: Shares of the tokens that each language should have in a mixture.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -64,3 +64,20 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model(docs, read(spark, folder, "labels"))
     described = mixing.describe_domains(docs, model)
     return mixing.document_rates(described, mixing.fit_rates(described, model, LANGUAGE_TARGETS))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all web pages."""
+    pages = read(spark, folder, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_weights(pages))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth vector: ten rows for each of those."""
+    vectors = read(spark, folder, "embeddings")
+    return vector_search.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents."""
+    return secrets.scan_secrets(read(spark, folder, "documents"))
