@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.llm import exact_copies, main_text, mixing, near_copies, packing, quality, secrets, vector_search
+from cambio.llm import (exact_copies, licences, main_text, mixing, near_copies, packing, personal_data, quality, secrets,
+                        vector_search)
 
 #: Shares of the tokens that each language should have in a mixture.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -81,3 +82,13 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all documents."""
     return secrets.scan_secrets(read(spark, folder, "documents"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in all documents."""
+    return licences.find_licences(read(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents."""
+    return personal_data.find_personal_data(read(spark, folder, "documents"))
