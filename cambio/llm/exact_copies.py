@@ -74,7 +74,8 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     rows = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "row-digests")
     groups = rows.groupBy("digest").agg(F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("group_size"))
     index.add(groups)
-    answers = groups.join(index.entries(), "digest")
+    # stored, so that a text with very many copies is an ordinary skewed join, which Spark splits
+    answers = stored(groups.join(index.entries(), "digest"), "kept")
     return rows.join(answers, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
