@@ -50,6 +50,8 @@ class DigestIndex:
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{place}'")
 
     def entries(self) -> DataFrame:
+        """All rows of the index, those that other sessions have added included."""
+        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def add(self, groups: DataFrame) -> None:

@@ -27,7 +27,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)KEY-----([A-Za-z0-9+/=\s]+)-----END \1KEY-----")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:MI|AAAA|b3BlbnNzaC)[A-Za-z0-9+/]{40,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
+_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|AAAA|b3BlbnNzaC)[A-Za-z0-9+/]{40,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
 
 def _value(data: bytes, at: int) -> tuple[int, int, int]:

@@ -96,9 +96,10 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """
     words, bounds = word_hashes(column)
     k = SHINGLE_WORDS
-    rolled = np.zeros(max(0, len(words) - k + 1), np.uint64)
+    n = max(0, len(words) - k + 1)
+    rolled = np.zeros(n, np.uint64)
     for i in range(k):
-        rolled += words[i:len(words) - k + 1 + i] * _PLACES[i]
+        rolled += words[i:i + n] * _PLACES[i]
     rolled = mix(rolled)
     for a, b in zip(bounds[:-1], bounds[1:]):
         if b - a >= k:
