@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 DEFAULT_BUCKET_IDS = 1 << 17
 
 
-def _keys(keys: list[str] | None) -> list[Column]:
-    return [F.col(k) for k in keys] if keys else [F.lit(0)]
-
 
 def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str, out: str,
                 how: str = "sum", inclusive: bool = True,
@@ -70,15 +67,11 @@ def group_rank(df: DataFrame, group: list[str], order: list[Column], out: str =
     that holds a third of the table is spread over many tasks. Each task
     numbers its rows, the per-(task, group) counts are combined into offsets
     over the small table of counts, and the offsets are joined back. The
-    numbered rows are checkpointed in the session's checkpoint folder; without
-    one the plain window is used.
+    numbered rows are checkpointed in the session's checkpoint folder.
     """
-    from cambio.session import cut_lineage, has_checkpoint_dir
+    from cambio.session import cut_lineage
 
     spark = df.sparkSession
-    if not has_checkpoint_dir(spark):
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     # Task ids and row positions are only stable within one evaluation, so the

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from cambio.operators import quality
 from cambio.operators.replay import LedgerState, replay
+from cambio.session import path_state
 from cambio.sources.schemas import EVENT_TIME, FACT_TABLES, KEYS, SCHEMAS, TABLE_NAMES
-from cambio.sources.tables import check_schema, open_as_null, table_path
+from cambio.sources.tables import open_as_null, read_table as read_delivered
 
 
 class OverlappingFolders(ValueError):
@@ -53,9 +54,13 @@ def write_table(df: DataFrame, folder: str, name: str, day_column: str | None =
     path = f"{folder.rstrip('/')}/{name}"
     writer = df.write.mode("overwrite")
     if day_column:
-        df = df.withColumn("day", F.to_date(day_column))
+        # files of one day are merged, and a busy day is split, to the session's advisory size
+        df = df.withColumn("day", F.to_date(day_column)).hint("rebalance", "day")
         writer = df.write.mode("overwrite").partitionBy("day")
     writer.parquet(path)
+    if day_column and path_state(df.sparkSession, path)[0] == 0:
+        # without a day there is no file either, and later reads would miss the columns
+        df.drop("day").limit(0).coalesce(1).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -70,14 +75,12 @@ def load_raw_tables(spark: SparkSession, input_folder: str, output_folder: str)
     """Check schemas, keep one row per id, mark open versions NULL, write typed tables.
 
     Every schema is checked before anything is written. Returns (table_name,
-    rows_read, rows_written), computed in one aggregate per table.
+    rows_read, rows_written), the latter counted in the tables just written.
     """
     ensure_separate(input_folder, output_folder)
     raw = {}
     for name in TABLE_NAMES:
-        df = spark.read.parquet(table_path(input_folder, name))
-        check_schema(name, df.schema)
-        raw[name] = df
+        raw[name] = read_delivered(spark, input_folder, name)
     counts = []
     for name in TABLE_NAMES:
         df, key = raw[name], KEYS[name]
@@ -85,9 +88,9 @@ def load_raw_tables(spark: SparkSession, input_folder: str, output_folder: str)
         if name == "client_status":
             kept = open_as_null(kept)
         write_table(kept, output_folder, name, EVENT_TIME.get(name) if name in FACT_TABLES else None)
-        counts.append(df.agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
-            (F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))).cast("bigint").alias("rows_written")))
+        count = lambda rows, what: rows.agg(F.count(F.lit(1)).alias(what))
+        counts.append(count(df, "rows_read").crossJoin(count(read_table(spark, output_folder, name), "rows_written"))
+                      .select(F.lit(name).alias("table_name"), "rows_read", "rows_written"))
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -100,13 +103,12 @@ def load_raw_tables_query(spark: SparkSession, folder: str) -> DataFrame:
 def validate_job(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> DataFrame:
     """Run every rule; in strict mode fail before writing; else write violations, clean and quarantined rows."""
     ensure_separate(input_folder, output_folder)
-    frames = {name: spark.read.parquet(table_path(input_folder, name)) for name in TABLE_NAMES}
-    for name, df in frames.items():
-        check_schema(name, df.schema)
+    frames = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
     violations = quality.validate_tables(frames)
     if strict and violations.limit(1).count() > 0:
         raise ValidationFailed("violations found; nothing written")
     write_table(violations, output_folder, "violations")
+    violations = read_table(spark, output_folder, "violations")
     for name, df in frames.items():
         key = KEYS[name]
         bad = violations.filter(F.col("table_name") == name).groupBy("row_id").agg(
@@ -115,7 +117,7 @@ def validate_job(spark: SparkSession, input_folder: str, output_folder: str, str
         write_table(tagged.filter(F.col("rules").isNull()).drop("rules").dropDuplicates([key]),
                     output_folder, f"clean/{name}")
         write_table(tagged.filter(F.col("rules").isNotNull()), output_folder, f"quarantine/{name}")
-    return read_table(spark, output_folder, "violations")
+    return violations
 
 
 # Ledger replay -------------------------------------------------------------
@@ -137,7 +139,7 @@ def replay_job(spark: SparkSession, input_folder: str, output_folder: str, stric
     """Validate, replay the whole ledger and write balances, histories, decisions and postings."""
     ensure_separate(input_folder, output_folder)
     validate_job(spark, input_folder, f"{output_folder.rstrip('/')}/quality", strict)
-    frames = {name: spark.read.parquet(table_path(input_folder, name)) for name in TABLE_NAMES}
+    frames = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
     state = replay(frames["account"], frames["fee_rate"], frames["client_status"], frames["transfer_operation"],
                    frames["trade_order"], frames["trade"])
     write_state(state, output_folder)
@@ -159,7 +161,7 @@ def incremental_ledger_batch(spark: SparkSession, input_folder: str, output_fold
                              cutoffs: dict[str, int]) -> DataFrame:
     """Run 1 replays ids up to the cutoffs and writes its state; run 2 reads that state and the later rows."""
     ensure_separate(input_folder, output_folder)
-    frames = {name: spark.read.parquet(table_path(input_folder, name)) for name in TABLE_NAMES}
+    frames = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
     first = _batch(frames, cutoffs, later=False)
     run1 = replay(first["account"], first["fee_rate"], first["client_status"], first["transfer_operation"],
                   first["trade_order"], first["trade"])
@@ -179,7 +181,7 @@ def middle_cutoffs(spark: SparkSession, folder: str) -> dict[str, int]:
     out = {}
     for name in ("client_status", "transfer_operation", "trade_order", "trade"):
         key = KEYS[name]
-        row = spark.read.parquet(table_path(folder, name)).agg(F.min(key), F.max(key)).first()
+        row = read_delivered(spark, folder, name).agg(F.min(key), F.max(key)).first()
         out[name] = int((row[0] + row[1]) // 2)
     return out
 
@@ -222,14 +224,14 @@ def fee_tier_job(spark: SparkSession, input_folder: str, output_folder: str, act
                  rate: float | None = None, fee_rate: DataFrame | None = None) -> DataFrame:
     """Apply one change to the fee table and write the result as a new snapshot."""
     ensure_separate(input_folder, output_folder)
-    before = fee_rate if fee_rate is not None else spark.read.parquet(table_path(input_folder, "fee_rate"))
+    before = fee_rate if fee_rate is not None else read_delivered(spark, input_folder, "fee_rate")
     if action == "insert":
         after = insert_fee_tiers(before, [(name, rate)])
     elif action == "update":
         after = update_fee_tier(before, name, rate)
     elif action == "delete":
         after = delete_fee_tier(before, name)
-        status = spark.read.parquet(table_path(input_folder, "client_status"))
+        status = read_delivered(spark, input_folder, "client_status")
         write_table(orphaned_status_rows(status, before, after), output_folder, "orphaned_client_status")
     else:
         raise ValueError(action)
@@ -261,7 +263,7 @@ def apply_batch_job(spark: SparkSession, previous_folder: str, input_folder: str
     ensure_separate(input_folder, output_folder)
     ensure_separate(previous_folder, output_folder)
     previous = read_state(spark, previous_folder)
-    frames = {name: spark.read.parquet(table_path(input_folder, name)) for name in TABLE_NAMES}
+    frames = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
     done_ids = {
         "client_status": previous.client_history.select("client_status_id"),
         "trade_order": previous.orders.select("order_id"),

@@ -13,10 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cambio.operators import admission, history, ledger, matching, quality, replay, settlement
-from cambio.operators.counting import client_fees
+from cambio.operators.counting import client_fees, counted_orders
 from cambio.plans import reports, views
-from cambio.session import cut_lineage
-from cambio.sources.tables import Tables, load
+from cambio.session import cut_lineage, path_state
+from cambio.sources.schemas import TABLE_NAMES
+from cambio.sources.tables import Tables, load, table_path
 
 
 class Venue:
@@ -51,6 +52,11 @@ class Venue:
     def counted(self) -> DataFrame:
         return self.state.orders
 
+    @cached_property
+    def counted_only(self) -> DataFrame:
+        """The counted orders for reports that need no balances: no replay is started."""
+        return counted_orders(self.t.raw("trade_order"), self.t.account)
+
     @cached_property
     def book(self) -> DataFrame:
         return cut_lineage(matching.open_book(self.counted, self.order_history))
@@ -70,15 +76,16 @@ class Venue:
                                        self.t.currency, numeraire)
 
 
-_VENUES: dict[tuple[int, str], Venue] = {}
+_VENUES: dict[tuple[str, str], tuple[list, Venue]] = {}
 
 
 def venue(spark: SparkSession, folder: str) -> Venue:
-    """The shared Venue of a session and folder."""
-    key = (id(spark), folder)
-    if key not in _VENUES:
-        _VENUES[key] = Venue(load(spark, folder))
-    return _VENUES[key]
+    """The shared Venue of a session and folder, opened anew when a table's files have changed."""
+    key = (spark.sparkContext.applicationId, folder)
+    files = [path_state(spark, table_path(spark, folder, name)) for name in TABLE_NAMES]
+    if key not in _VENUES or _VENUES[key][0] != files:
+        _VENUES[key] = files, Venue(load(spark, folder))
+    return _VENUES[key][1]
 
 
 # Ledger -------------------------------------------------------------------
@@ -270,11 +277,11 @@ def price_correlation(spark: SparkSession, folder: str, cur_a: str = "nmb", cur_
                       numeraire: str = "vxc", start: str = reports.DEFAULT_START,
                       end: str = reports.DEFAULT_END) -> DataFrame:
     v = venue(spark, folder)
-    return reports.price_correlation(v.counted, v.t.currency, cur_a, cur_b, numeraire, start, end)
+    return reports.price_correlation(v.counted_only, v.t.currency, cur_a, cur_b, numeraire, start, end)
 
 
 def price_moving_average(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.price_moving_average(venue(spark, folder).counted)
+    return reports.price_moving_average(venue(spark, folder).counted_only)
 
 
 def price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,7 +323,7 @@ def client_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_traders(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
-    return reports.approx_active_traders(v.counted, v.t.currency)
+    return reports.approx_active_traders(v.counted_only, v.t.currency)
 
 
 def expired_open_orders(spark: SparkSession, folder: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:

@@ -238,6 +238,9 @@ def _quartile_rows(counted: DataFrame, history: DataFrame, currency: DataFrame)
                     F.col("price_rate").cast("double").alias("price"))
 
 
+#: Orders of a trading pair up to which approximate quartiles are exact.
+SMALL_PAIR = 100
+
 QUARTILES = ((0.25, "percentile25"), (0.5, "percentile50"), (0.75, "percentile75"))
 
 
@@ -245,8 +248,8 @@ def price_quartiles(counted: DataFrame, history: DataFrame, currency: DataFrame)
     """Exact continuous quartiles of buy prices per trading pair over orders not denied.
 
     Prices are ranked per pair with group_rank; for fraction p over n prices the
-    values at ranks floor and ceil of 1 + p(n - 1) are fetched by an equi-join
-    and interpolated. No task holds a whole pair.
+    values at ranks floor and ceil of 1 + p(n - 1) are picked out and
+    interpolated. No task holds a whole pair.
     """
     rows = _quartile_rows(counted, history, currency)
     ranked = group_rank(rows, ["trading_pair"], [F.col("price").asc(), F.col("order_id").asc()], "rn")
@@ -254,22 +257,30 @@ def price_quartiles(counted: DataFrame, history: DataFrame, currency: DataFrame)
     targets = sizes.select("trading_pair", F.inline(F.array(*[
         F.struct(F.lit(name).alias("q"), (F.lit(1.0) + F.lit(p) * (F.col("n") - 1)).alias("pos"))
         for p, name in QUARTILES])))
-    targets = targets.withColumn("lo", F.floor("pos")).withColumn("hi", F.ceil("pos"))
-    vals = ranked.select("trading_pair", "rn", "price")
-    lo = vals.select("trading_pair", F.col("rn").alias("lo"), F.col("price").alias("v_lo"))
-    hi = vals.select("trading_pair", F.col("rn").alias("hi"), F.col("price").alias("v_hi"))
-    j = targets.join(lo, ["trading_pair", "lo"]).join(hi, ["trading_pair", "hi"])
-    value = F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
-    out = j.groupBy("trading_pair").pivot("q", [name for _, name in QUARTILES]).agg(F.first(value))
+    # six positions for each pair of the few currencies, so they go to the ranked rows
+    places = targets.select("trading_pair", "q", (F.col("pos") - F.floor("pos")).alias("part"),
+                            F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")))).alias("rn"))
+    value = F.min("price") + F.first("part") * (F.max("price") - F.min("price"))
+    out = ranked.join(F.broadcast(places), ["trading_pair", "rn"]).groupBy("trading_pair").pivot(
+        "q", [name for _, name in QUARTILES]).agg(value)
     return out.select("trading_pair", *[name for _, name in QUARTILES])
 
 
 def price_quartiles_approx(counted: DataFrame, history: DataFrame, currency: DataFrame,
                            accuracy: int = 10000) -> DataFrame:
-    """Approximate quartiles with a mergeable sketch (rank error about n / accuracy)."""
+    """Approximate quartiles with a mergeable sketch (rank error about n / accuracy).
+
+    A sketch answers with a price that occurs, up to one position off. Pairs
+    with at most SMALL_PAIR orders, where that matters, are interpolated exactly.
+    """
     rows = _quartile_rows(counted, history, currency)
-    q = F.percentile_approx("price", [p for p, _ in QUARTILES], accuracy)
-    out = rows.groupBy("trading_pair").agg(q.alias("_q"))
+    fractions = [p for p, _ in QUARTILES]
+    sketched = rows.groupBy("trading_pair").agg(
+        F.percentile_approx("price", fractions, accuracy).alias("_q"), F.count(F.lit(1)).alias("_n"))
+    small = sketched.filter(F.col("_n") <= SMALL_PAIR).select("trading_pair")
+    exact = rows.join(F.broadcast(small), "trading_pair").groupBy("trading_pair").agg(
+        F.percentile("price", fractions).alias("_exact"))
+    out = sketched.join(exact, "trading_pair", "left").withColumn("_q", F.coalesce("_exact", "_q"))
     return out.select("trading_pair", *[F.col("_q")[i].alias(name) for i, (_, name) in enumerate(QUARTILES)])
 
 

@@ -51,33 +51,36 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if current:
         return current
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+def path_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Size, number of files and last change of a path in any store that Spark reads; None if it doesn't exist."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.exists(place):
+        return None
+    held = store.getContentSummary(place)
+    return held.getLength(), held.getFileCount(), store.getFileStatus(place).getModificationTime()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
 
     Used for results that several later steps share and that are costly to
-    recompute (the admission fold). Without a checkpoint folder the plan is
-    returned unchanged.
+    recompute (the admission fold). Fails if the session names no folder.
     """
     spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        return df
+    folder = checkpoint_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -94,7 +97,7 @@ def ship_library(spark: SparkSession) -> None:
     import cambio
 
     sc = spark.sparkContext
-    key = id(sc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(cambio.__file__))

@@ -8,13 +8,13 @@ deliveries reduced to one row per id.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cambio.session import path_state
 from cambio.sources.schemas import FACT_TABLES, KEYS, SCHEMAS, TABLE_NAMES
 
 # The far-future marker that delivered rows use for an open version; read as NULL.
@@ -25,13 +25,11 @@ class SchemaMismatch(ValueError):
     """A table file whose columns or types differ from the declared schema."""
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of one table inside a folder: a `.parquet` file or a directory."""
-    plain = os.path.join(folder, name)
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of one table inside a folder: `name.parquet` (a file or a folder), or `name`."""
+    plain = f"{folder.rstrip('/')}/{name}"
     with_suffix = plain + ".parquet"
-    if os.path.exists(with_suffix) or not os.path.exists(plain):
-        return with_suffix
-    return plain
+    return plain if path_state(spark, with_suffix) is None and path_state(spark, plain) else with_suffix
 
 
 def check_schema(name: str, actual: T.StructType) -> None:
@@ -43,8 +41,13 @@ def check_schema(name: str, actual: T.StructType) -> None:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, check: bool = True) -> DataFrame:
-    """Read one table as stored, after checking its schema."""
-    df = spark.read.parquet(table_path(folder, name))
+    """Read one table as stored, after checking its schema.
+
+    Tables that a job wrote in day folders have their own columns back.
+    """
+    df = spark.read.parquet(table_path(spark, folder, name))
+    if "day" not in SCHEMAS[name].fieldNames():
+        df = df.drop("day")
     if check:
         check_schema(name, df.schema)
     return df.select(*[f.name for f in SCHEMAS[name].fields])

@@ -31,7 +31,7 @@ from cambio.operators.counting import TRANSFER_CODES, named_in_trades
 from cambio.operators.history import CLIENT_STATUS_COLUMNS, merge_client_history
 from cambio.operators.ledger import order_reserve
 from cambio.operators.settlement import settle_trades
-from cambio.session import ship_library
+from cambio.session import path_state, ship_library
 from cambio.sources.schemas import SCHEMAS
 
 
@@ -52,14 +52,15 @@ def write_batch(df: DataFrame, sink: str, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, sink: str, table: str, schema: str | None = None,
                  before: int | None = None) -> DataFrame:
-    """All batch folders of one output (with their batch_id), optionally only earlier batches."""
+    """All batch folders of one output (with their batch_id), optionally only earlier batches.
+
+    With a schema, an output that no batch has written yet is empty. Any other
+    fault in reading it is raised, so that a batch never builds on missing rows.
+    """
     path = f"{sink.rstrip('/')}/{table}"
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and path_state(spark, path) is None:
         return spark.createDataFrame([], f"{schema}, batch_id int")
+    df = spark.read.parquet(path)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df
@@ -127,7 +128,9 @@ def stream_client_history(spark: SparkSession, source: str, sink: str, checkpoin
     def merge(batch: DataFrame, batch_id: int) -> None:
         history = history_as_of(spark, sink, before=batch_id)
         merged = merge_client_history(history, batch)
-        changed = merged.join(history, CLIENT_STATUS_COLUMNS, "left_anti")
+        before = history.select(*(F.col(c).alias(f"before_{c}") for c in CLIENT_STATUS_COLUMNS))
+        same = [F.col(c).eqNullSafe(F.col(f"before_{c}")) for c in CLIENT_STATUS_COLUMNS]
+        changed = merged.join(before, same, "left_anti")
         write_batch(changed, sink, "history", batch_id)
 
     return _start(rows, merge, checkpoint, "append", available_now)
@@ -217,8 +220,10 @@ def stream_settlement(spark: SparkSession, source: str, counted: DataFrame, acco
     ids = counted.select("order_id")
 
     def settle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         write_batch(settle_trades(batch, counted, account, fees), sink, "postings", batch_id)
         write_batch(named_in_trades(batch).join(ids, "order_id", "left_semi"), sink, "completed", batch_id)
+        batch.unpersist()
 
     return _start(trades, settle, checkpoint, "append", available_now)
 
@@ -237,8 +242,8 @@ def stream_venue_revenue(spark: SparkSession, source: str, orders: DataFrame, ac
     def add(batch: DataFrame, batch_id: int) -> None:
         base = reports._revenue_base(batch, orders, account, client, currency)
         terms = reports._revenue_terms(reports._as_of_rates(base, history, fee_rate))
-        part = terms.groupBy("coin").agg(F.sum("_spread").cast("decimal(38,14)").alias("spread"),
-                                         F.sum("_fee").cast("decimal(38,14)").alias("fee"))
+        part = terms.groupBy("coin").agg(F.sum("_spread").cast("decimal(38,16)").alias("spread"),
+                                         F.sum("_fee").cast("decimal(38,16)").alias("fee"))
         write_batch(part, sink, "partials", batch_id)
         totals = read_batches(spark, sink, "partials").filter(F.col("batch_id") <= batch_id)
         write_batch(revenue_totals(totals), sink, "totals", batch_id)
@@ -265,6 +270,7 @@ def stream_quarantine(spark: SparkSession, source: str, table: str, account: Dat
     parents = {"account": account, "currency": currency}
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         rules = (quality.not_null_rules(batch, table) + quality.range_rules(table) + quality.allowed_rules(table)
                  + quality.width_rules(table))
         found = [quality._row_rules(batch, table, rules)]
@@ -272,9 +278,11 @@ def stream_quarantine(spark: SparkSession, source: str, table: str, account: Dat
         found.append(quality.check_foreign_key(frames, refs))
         violations = found[0].unionByName(found[1]).distinct()
         write_batch(violations, sink, "violations", batch_id)
-        bad = violations.select(F.col("row_id").alias(key)).distinct()
-        write_batch(batch.join(bad, key, "left_anti"), sink, f"clean_{table}", batch_id)
-        write_batch(batch.join(bad, key, "left_semi"), sink, f"quarantine_{table}", batch_id)
+        bad = violations.select("row_id").distinct()
+        reported = F.col(key).eqNullSafe(F.col("row_id"))
+        write_batch(batch.join(bad, reported, "left_anti"), sink, f"clean_{table}", batch_id)
+        write_batch(batch.join(bad, reported, "left_semi"), sink, f"quarantine_{table}", batch_id)
+        batch.unpersist()
 
     return _start(rows, route, checkpoint, "append", available_now)
 

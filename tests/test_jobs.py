@@ -128,3 +128,45 @@ def test_replay_job_then_later_batch(spark, scratch):
     got = rows_of_spark(jobs.apply_batch_job(spark, state, second, _out(scratch, "after")))
     want = rows_of_spark(jobs.incremental_ledger_batch(spark, src, _out(scratch, "inc"), cutoffs))
     assert got == want
+
+
+def test_loaded_tables_serve_the_queries(spark, scratch):
+    out = _out(scratch, "loaded")
+    jobs.load_raw_tables(spark, data_dir("sf0.001"), out)
+    for query in (q.replay_ledger, q.venue_revenue):
+        assert rows_of_spark(query(spark, out)) == rows_of_spark(query(spark, data_dir("sf0.001")))
+    days = q.load(spark, out).raw("trade").select(F.to_date("transaction_dttm")).distinct().count()
+    assert len(spark.read.parquet(f"{out}/trade").inputFiles()) <= 2 * days
+
+
+def test_empty_table_counts_as_zero(spark, scratch):
+    source = _out(scratch, "empty")
+    for name in SCHEMAS:
+        df = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        (df.limit(0) if name == "trade" else df).write.parquet(f"{source}/{name}.parquet")
+    rows = {r.table_name: r.rows_written for r in jobs.load_raw_tables(spark, source, _out(scratch, "none")).collect()}
+    assert rows["trade"] == 0
+
+
+def test_rows_added_to_a_folder_count_at_once(spark, scratch):
+    source = _out(scratch, "grows")
+    for name in SCHEMAS:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    before = q.net_transfers(spark, source).count(), q.replay_ledger(spark, source).agg(F.sum("balance_amt")).first()[0]
+    new = spark.read.parquet(f"{source}/transfer_operation.parquet").filter(
+        "account_id = 1 AND operation_code = 'REPLENISHMENT'").limit(1).withColumn("operation_id", F.lit(10 ** 9).cast("bigint"))
+    amount = new.first()["operation_amt"]
+    new.write.mode("append").parquet(f"{source}/transfer_operation.parquet")
+    assert q.replay_ledger(spark, source).agg(F.sum("balance_amt")).first()[0] == before[1] + amount
+
+
+def test_unreadable_history_fails_and_a_missing_one_is_empty(spark, scratch):
+    from cambio.streaming import jobs as streams
+
+    sink = _out(scratch, "history")
+    assert streams.history_as_of(spark, sink).count() == 0
+    os.makedirs(f"{sink}/history/batch_id=0")
+    with open(f"{sink}/history/batch_id=0/part-0.parquet", "w") as f:
+        f.write("not a table")  # made up: a damaged file
+    with pytest.raises(Exception):
+        streams.history_as_of(spark, sink).count()

@@ -50,8 +50,11 @@ def test_price_quartiles_exact(spark, folder):
         assert list(vals) == sorted(vals)
         for p, v in zip((0.25, 0.5, 0.75), vals):
             target = 1 + p * (n - 1)
+            if n <= 100:
+                assert np.isclose(v, np.percentile(s, 100 * p), rtol=1e-12)
+                continue
             positions = [i + 1 for i, x in enumerate(s) if x == v]
-            assert positions and min(abs(i - target) for i in positions) <= max(0.01 * n, 1)
+            assert positions and min(abs(i - target) for i in positions) <= 0.01 * n
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
