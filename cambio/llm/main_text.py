@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cambio.llm.sampling import hashed_sample
 from cambio.session import ship_library
 
-#: Most labelled pages that the weights are counted on.
+#: About the number of pages that the weights are counted on, or all of fewer.
 SAMPLE_PAGES = 5_000
 
 _TOKEN = re.compile(
@@ -96,15 +97,14 @@ def main_text(page: str | None, weights: RunWeights) -> str:
 
 
 def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> RunWeights:
-    """Count weights on at most ``sample_pages`` pages that have exactly one article element.
+    """Count weights on those of about ``sample_pages`` pages that have exactly one article element.
 
     Without such pages every word scores 1 and every tag -1.
     """
     ship_library(pages.sparkSession)
     low = F.lower("html")
-    marked = pages.select("html").filter(
+    sample = hashed_sample(pages.select("page_id", "html"), sample_pages, "page_id").select("html").filter(
         (F.regexp_count(low, F.lit("<article[ >]")) == 1) & (F.regexp_count(low, F.lit("</article>")) == 1))
-    sample = marked.orderBy(F.xxhash64("html")).limit(sample_pages)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
@@ -118,7 +118,8 @@ def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> RunWeight
                     inside = inside or edge and key[0] != "/"
         yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["key", "word", "inside", "n"])
 
-    rows = sample.mapInPandas(count, "key string, word boolean, inside boolean, n long").toPandas()
+    rows = sample.mapInPandas(count, "key string, word boolean, inside boolean, n long").groupBy(
+        "key", "word", "inside").agg(F.sum("n").alias("n")).toPandas()
     if rows.empty:
         return RunWeights({}, {})
     table = rows.pivot_table(index=["word", "key"], columns="inside", values="n", aggfunc="sum", fill_value=0)

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambio.llm.features import FEATURES, text_features
+from cambio.llm.sampling import hashed_sample
 from cambio.session import ship_library
 
-#: Most labelled rows that a model is fitted on; a random sample beyond that.
+#: About the number of labelled rows that a model is fitted on, or all of fewer.
 SAMPLE_ROWS = 20_000
 BINS, PAIR_BINS, ROUNDS, PAIR_ROUNDS, PAIRS, RATE = 32, 8, 120, 60, 10, 0.1
 #: Texts turned into features at a time.
@@ -127,14 +128,14 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AdditiveModel:
     """Fit a model to the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) marks 0 or 1.
 
-    At most ``sample_rows`` labelled rows are used, chosen by a hash of the id;
+    About ``sample_rows`` labelled rows are used, or all of fewer, chosen by a hash of the id;
     only their features reach the driver. Rows with a null id or label teach
     nothing. Without labels every score is 0.5.
     """
     ship_library(docs.sparkSession)
     known = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").select(
         "doc_id", F.col("quality").cast("double").alias("quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    chosen = hashed_sample(known, sample_rows, "doc_id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _slices(batches):
