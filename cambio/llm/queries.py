@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cambio.llm import (exact_copies, licences, main_text, mixing, near_copies, packing, personal_data, quality, secrets,
                         vector_search)
+from cambio.llm.sampling import hashed_sample
 
 #: Shares of the tokens that each language should have in a mixture.
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -52,10 +53,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def language_model(docs: DataFrame, labels: DataFrame) -> mixing.DomainModel:
-    """A classifier of languages, learned from the documents that the labelled table covers."""
-    known = labels.select("doc_id").filter("doc_id IS NOT NULL").distinct()
-    labelled = docs.select("doc_id", F.col("lang").alias("domain"), "text").join(known, "doc_id", "left_semi")
+def language_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> mixing.DomainModel:
+    """A classifier of languages, learned from about ``sample_rows`` documents that the labelled table covers.
+
+    The sample is small enough to be sent to the documents, so no text is shuffled.
+    """
+    known = hashed_sample(labels.select("doc_id").filter("doc_id IS NOT NULL").distinct(), sample_rows, "doc_id")
+    labelled = docs.select("doc_id", F.col("lang").alias("domain"), "text").join(F.broadcast(known), "doc_id", "left_semi")
     return mixing.fit_domains(labelled, list(LANGUAGE_TARGETS))
 
 
