@@ -17,7 +17,6 @@ from cambio.functions.money import BALANCE_TYPE, rate_2dp, round12
 from cambio.operators.counting import distinct_trades
 from cambio.operators.history import last_status
 from cambio.operators.scans import group_rank
-from cambio.operators.settlement import versions_in_force
 
 DEFAULT_START = "2024-03-01 00:00:00"
 DEFAULT_END = "2024-03-31 23:59:59"
@@ -91,14 +90,22 @@ def venue_revenue(trades: DataFrame, orders: DataFrame, account: DataFrame, clie
 
 
 def _as_of_rates(base: DataFrame, history: DataFrame, fee_rate: DataFrame) -> DataFrame:
-    """Attach r1 and r2, the fee rates in force at trade time; trades missing either drop out."""
-    fees = F.broadcast(fee_rate.select("status_code", "fee_rate"))
-    out = base
-    for client_col, rate_col in (("c1", "r1"), ("c2", "r2")):
-        ev = out.select("transaction_id", client_col, "transaction_dttm").distinct()
-        v = versions_in_force(ev, history, client_col=client_col).join(fees, "status_code").select(
-            "transaction_id", F.col("fee_rate").alias(rate_col))
-        out = out.join(v, "transaction_id")
+    """Attach r1 and r2, the fee rates in force at trade time; trades missing either drop out.
+
+    Each trade becomes a row for either side, which meets its client's versions
+    once; of several in force the one with the highest id counts.
+    """
+    sides = base.withColumn("_side", F.explode(F.array(*(
+        F.struct(F.lit(k).alias("k"), F.col(c).alias("client")) for k, c in ((1, "c1"), (2, "c2"))))))
+    h = history.select(F.col("client_id").alias("_client"), F.struct(
+        F.col("client_status_id").alias("id"), F.col("status_code").alias("status")).alias("_version"), "valid_from", "valid_to")
+    in_force = ((F.col("_side.client") == F.col("_client")) & (F.col("valid_from") <= F.col("transaction_dttm"))
+                & (F.col("valid_to").isNull() | (F.col("transaction_dttm") < F.col("valid_to"))))
+    out = sides.join(h, in_force).groupBy(*base.columns).agg(
+        *(F.max(F.when(F.col("_side.k") == k, F.col("_version"))).alias(f"_v{k}") for k in (1, 2)))
+    for k in (1, 2):
+        fees = fee_rate.select(F.col("status_code").alias(f"_s{k}"), F.col("fee_rate").alias(f"r{k}"))
+        out = out.join(F.broadcast(fees), F.col(f"_v{k}.status") == F.col(f"_s{k}")).drop(f"_v{k}", f"_s{k}")
     return out
 
 

@@ -44,3 +44,8 @@ def test_round_limit_is_applied_before_the_shuffle(spark):
     lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert any(line.rstrip().endswith("Partial") for line in lines)
     assert any(line.rstrip().endswith("Final") for line in lines)
+
+
+def test_revenue_as_of_reads_trades_once(spark):
+    plan = q.venue_revenue_as_of(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("transaction_id#" in line and "Relation" in line for line in plan.splitlines()) == 1
