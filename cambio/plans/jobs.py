@@ -1,8 +1,8 @@
 """Batch jobs that read an input folder and write snapshots to an output folder.
 
-Jobs never write into the folder they read, write each output table whole
-with overwrite (so a rerun after a stop rewrites the same rows), and partition
-fact tables by day. Query-style wrappers taking ``(spark, folder)`` write into
+Jobs never write into the folder they read and never replace a table that is
+already there: a rerun, also after a stop, takes a new output folder and writes
+the same rows. Fact tables are partitioned by day. Query-style wrappers taking ``(spark, folder)`` write into
 a fresh folder under the session's checkpoint folder, the shared location a
 cluster names in spark.checkpoint.dir.
 """
@@ -50,17 +50,17 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, folder: str, name: str, day_column: str | None = None) -> str:
-    """Write one table as Parquet, replacing any earlier copy; facts partitioned by day."""
+    """Write one table as Parquet, facts partitioned by day; fails if the path exists."""
     path = f"{folder.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if day_column:
         # files of one day are merged, and a busy day is split, to the session's advisory size
         df = df.withColumn("day", F.to_date(day_column)).hint("rebalance", "day")
-        writer = df.write.mode("overwrite").partitionBy("day")
+        writer = df.write.partitionBy("day")
     writer.parquet(path)
     if day_column and path_state(df.sparkSession, path)[0] == 0:
         # without a day there is no file either, and later reads would miss the columns
-        df.drop("day").limit(0).coalesce(1).write.mode("overwrite").parquet(path)
+        df.drop("day").limit(0).coalesce(1).write.mode("append").parquet(path)
     return path
 
 

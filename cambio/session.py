@@ -57,10 +57,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def _place(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern, in any store that Spark reads."""
+    place, store = _place(spark, pattern)
+    return bool(store.globStatus(place))
+
+
 def path_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
     """Size, number of files and last change of a path in any store that Spark reads; None if it doesn't exist."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    place, store = _place(spark, path)
     if not store.exists(place):
         return None
     held = store.getContentSummary(place)

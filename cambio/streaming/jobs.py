@@ -6,9 +6,9 @@ a late ledger row must never be dropped. Repeated deliveries are removed with
 a streaming dropDuplicates on the row id, whose state is restored with the
 checkpoint, so a row delivered again in a later file counts once.
 
-Outputs are written per micro-batch into ``<sink>/<table>/batch_id=<n>`` with
-overwrite, so a batch that is run again after a failure rewrites the same
-folder instead of adding rows. Readers merge the batch folders (the latest
+Outputs are written per micro-batch into ``<sink>/<table>/batch_id=<n>``. A
+batch that is run again after a failure keeps the folders it had completed and
+writes the missing ones, so it adds no row twice. Readers merge the batch folders (the latest
 batch wins for keyed upserts).
 """
 
@@ -31,7 +31,7 @@ from cambio.operators.counting import TRANSFER_CODES, named_in_trades
 from cambio.operators.history import CLIENT_STATUS_COLUMNS, merge_client_history
 from cambio.operators.ledger import order_reserve
 from cambio.operators.settlement import settle_trades
-from cambio.session import path_state, ship_library
+from cambio.session import has_files, path_state, ship_library
 from cambio.sources.schemas import SCHEMAS
 
 
@@ -47,7 +47,17 @@ def batch_path(sink: str, table: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, sink: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(sink, table, batch_id))
+    """Write one output of a batch unless an earlier attempt completed it.
+
+    Files appear when a write commits. A stop within that moment leaves files
+    without the success marker; they are never deleted here, so it fails.
+    """
+    spark, path = df.sparkSession, batch_path(sink, table, batch_id)
+    if path_state(spark, f"{path}/_SUCCESS") is not None:
+        return
+    if has_files(spark, f"{path}/part-*"):
+        raise RuntimeError(f"{path} is half written: move it away, then start the stream again")
+    df.write.mode("append").parquet(path)
 
 
 def read_batches(spark: SparkSession, sink: str, table: str, schema: str | None = None,

@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cambio.plans import jobs, queries as q
@@ -34,9 +35,27 @@ def test_load_raw_tables_counts_and_rerun(spark, scratch):
         assert [(f.name, f.dataType) for f in typed.schema.fields] == [(f.name, f.dataType) for f in SCHEMAS[name].fields]
     hist = jobs.read_table(spark, out, "client_status")
     assert hist.filter(F.col("valid_to") == F.lit("9999-01-01 00:00:00").cast("timestamp_ntz")).count() == 0
-    again = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in jobs.load_raw_tables(spark, src, out).collect()}
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        jobs.load_raw_tables(spark, src, out)
+    rerun = _out(scratch, "typed")
+    again = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in jobs.load_raw_tables(spark, src, rerun).collect()}
     assert again == first
-    assert jobs.read_table(spark, out, "trade").count() == first["trade"][1]
+    for name in SCHEMAS:
+        assert rows_of_spark(jobs.read_table(spark, rerun, name)) == rows_of_spark(jobs.read_table(spark, out, name))
+
+
+def test_a_repeated_stream_batch_adds_no_row(spark, scratch):
+    from cambio.streaming import jobs as streams
+
+    sink = _out(scratch, "sink")
+    for _ in range(2):
+        streams.write_batch(spark.range(3), sink, "rows", 0)
+    assert streams.read_batches(spark, sink, "rows").count() == 3
+    os.makedirs(f"{sink}/rows/batch_id=1")
+    with open(f"{sink}/rows/batch_id=1/part-0.parquet", "w") as f:
+        f.write("")  # made up: a write that stopped while it committed
+    with pytest.raises(RuntimeError, match="half written"):
+        streams.write_batch(spark.range(3), sink, "rows", 1)
 
 
 def test_jobs_refuse_to_write_over_input(spark):
