@@ -89,12 +89,16 @@ def _fold_client(key: tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Ite
         yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
 
 
-def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame) -> DataFrame:
-    """Counted orders with reserve, receiving and tested account and both opening balances."""
+def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame,
+                    own_funds_only: bool = False) -> DataFrame:
+    """Counted orders with reserve, receiving and tested account and both opening balances.
+
+    With ``own_funds_only`` a BUY, too, is tested on the account that pays.
+    """
     recv = receiving_accounts(account).withColumnRenamed("currency_id", "order_currency_id")
     o = reserved.join(recv, ["client_id", "order_currency_id"], "left")
-    tested = F.when(F.col("order_type_code") == "BUY", F.col("receiving_account_id")).otherwise(
-        F.col("account_id"))
+    tested = F.col("account_id") if own_funds_only else F.when(
+        F.col("order_type_code") == "BUY", F.col("receiving_account_id")).otherwise(F.col("account_id"))
     o = o.withColumn("tested_account_id", tested)
     own_bal = balances.select("account_id", F.col("balance_amt").alias("own_balance0"),
                               F.col("frozen_balance_amt").alias("own_frozen0"))
@@ -105,14 +109,14 @@ def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame
 
 
 def admit_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, own_funds_only: bool = False) -> DataFrame:
     """One decision row per counted order (see DECISION_SCHEMA).
 
     ``reserved`` comes from order_reserve; ``balances`` are the balances to
     start from (after transfers). Orders without a client cannot be reserved
     and are denied without entering the fold; their account never moves.
     """
-    rows = admission_input(reserved, account, balances).select(*_FOLD_COLUMNS)
+    rows = admission_input(reserved, account, balances, own_funds_only).select(*_FOLD_COLUMNS)
     spark = reserved.sparkSession
     ship_library(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -139,6 +143,20 @@ def balances_after_admission(balances: DataFrame, decisions: DataFrame) -> DataF
         (F.col("frozen_balance_amt") + moved).cast(BALANCE_TYPE).alias("frozen_balance_amt"))
 
 
+def compare_funds_checks(decisions: DataFrame, own_decisions: DataFrame) -> DataFrame:
+    """Each order's decision under the venue's check beside the one that tests only the paying account.
+
+    ``balance_after`` and ``frozen_after`` are the paying account's funds in the second run.
+    """
+    venue = decisions.select("order_id", F.col("decision").alias("source_decision"))
+    own = own_decisions.select(
+        "order_id", "order_type_code", "reserve_amt", F.col("decision").alias("own_decision"),
+        F.col("own_balance_after").alias("balance_after"), F.col("own_frozen_after").alias("frozen_after"))
+    return venue.join(own, "order_id").select(
+        "order_id", "order_type_code", "reserve_amt", "source_decision", "own_decision", "balance_after",
+        "frozen_after")
+
+
 def denied_orders(decisions: DataFrame) -> DataFrame:
     """order_id, client_id, order_type_code and the first reason that applied."""
     return decisions.filter(F.col("decision") == "DENIED").select(

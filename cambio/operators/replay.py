@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio.functions.money import BALANCE_TYPE, zero
@@ -131,3 +131,30 @@ def currency_totals(balances: DataFrame, account: DataFrame, currency: DataFrame
         "currency_cd", F.coalesce(F.col("accounts"), F.lit(0)).cast("bigint").alias("accounts"),
         F.coalesce(F.col("_b"), F.lit(0)).cast("decimal(32,12)").alias("total_balance"),
         F.coalesce(F.col("_f"), F.lit(0)).cast("decimal(32,12)").alias("total_frozen"))
+
+
+MONEY_FLOWS = ["opening", "deposits", "withdrawals", "credited", "released", "closing"]
+
+
+def ledger_reconciliation(account: DataFrame, currency: DataFrame, net_transfers: DataFrame, postings: DataFrame,
+                          balances: DataFrame) -> DataFrame:
+    """Where each currency's money came from and went; accounts without a known currency share a NULL row.
+
+    ``retained`` is what settlement released from frozen funds and credited to
+    no account. Every flow is summed per account before the one join.
+    """
+    def flows(df: DataFrame, **given: Column) -> DataFrame:
+        return df.select("account_id", *[given.get(c, zero()).cast("decimal(32,12)").alias(c) for c in MONEY_FLOWS])
+
+    funds = F.col("balance_amt") + F.col("frozen_balance_amt")
+    settled = postings.groupBy("account_id").agg(F.sum("balance_delta").alias("_in"), F.sum("frozen_delta").alias("_out"))
+    per_account = flows(account, opening=funds).unionByName(
+        flows(net_transfers, deposits=F.col("deposits"), withdrawals=F.col("withdrawals"))).unionByName(
+        flows(settled, credited=F.col("_in"), released=-F.col("_out"))).unionByName(flows(balances, closing=funds))
+    codes = currency.select("currency_id", "currency_cd")
+    owners = account.select("account_id", "currency_id").join(F.broadcast(codes), "currency_id", "left")
+    rows = per_account.join(owners, "account_id").select("currency_cd", *MONEY_FLOWS)
+    unused = codes.select("currency_cd", *[zero().cast("decimal(32,12)").alias(c) for c in MONEY_FLOWS])
+    totals = rows.unionByName(unused).groupBy("currency_cd").agg(
+        *[F.sum(c).cast("decimal(32,12)").alias(c) for c in MONEY_FLOWS])
+    return totals.withColumn("retained", (F.col("released") - F.col("credited")).cast("decimal(32,12)"))

@@ -16,9 +16,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.operators import quality
+from cambio.operators import accounts, matching, quality, session
 from cambio.operators.replay import LedgerState, replay
+from cambio.operators.settlement import settle_trades
+from cambio.plans.queries import Venue, venue as open_venue
 from cambio.session import path_state
+from cambio.sources import text_files
 from cambio.sources.schemas import EVENT_TIME, FACT_TABLES, KEYS, SCHEMAS, TABLE_NAMES
 from cambio.sources.tables import open_as_null, read_table as read_delivered
 
@@ -78,10 +81,12 @@ def load_raw_tables(spark: SparkSession, input_folder: str, output_folder: str)
     rows_read, rows_written), the latter counted in the tables just written.
     """
     ensure_separate(input_folder, output_folder)
-    raw = {}
-    for name in TABLE_NAMES:
-        raw[name] = read_delivered(spark, input_folder, name)
-    counts = []
+    return _write_typed({name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}, output_folder)
+
+
+def _write_typed(raw: dict[str, DataFrame], output_folder: str) -> DataFrame:
+    """Write every table with one row per id and open versions as NULL; count what was read and written."""
+    spark, counts = raw["account"].sparkSession, []
     for name in TABLE_NAMES:
         df, key = raw[name], KEYS[name]
         kept = df.dropDuplicates([key])
@@ -94,6 +99,18 @@ def load_raw_tables(spark: SparkSession, input_folder: str, output_folder: str)
     return reduce(DataFrame.unionByName, counts)
 
 
+def load_text_tables(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Load all tables from text files as ``load_raw_tables`` does from typed ones; return the loaded orders.
+
+    Every value is checked before anything is written.
+    """
+    ensure_separate(input_folder, output_folder)
+    texts = {name: text_files.read_text(spark, input_folder, name) for name in TABLE_NAMES}
+    text_files.check_readable(texts)
+    _write_typed({name: text_files.typed(text, name) for name, text in texts.items()}, output_folder)
+    return read_delivered(spark, output_folder, "trade_order")
+
+
 def load_raw_tables_query(spark: SparkSession, folder: str) -> DataFrame:
     return load_raw_tables(spark, folder, scratch_folder(spark, "typed"))
 
@@ -191,6 +208,58 @@ def incremental_ledger_batch_query(spark: SparkSession, folder: str) -> DataFram
                                     middle_cutoffs(spark, folder))
 
 
+# Accounts --------------------------------------------------------------------
+
+def repair_accounts_job(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Give every client one account per currency and carry transfers and orders over to it.
+
+    Writes ``account``, ``transfer_operation`` and ``trade_order`` as new
+    snapshots, ``account_changes``, and in ``orphaned_rows`` the transfers and
+    orders that still name a deleted account. Returns the accounts with their change.
+    """
+    ensure_separate(input_folder, output_folder)
+    account, client, currency = (read_delivered(spark, input_folder, n) for n in ("account", "client", "currency"))
+    repaired, replaced, invalid = accounts.repair_accounts(account, client, currency)
+    write_table(repaired, output_folder, "account_changes")
+    changes = read_table(spark, output_folder, "account_changes")
+    write_table(changes.drop("change"), output_folder, "account")
+    orphans = []
+    for name in ("transfer_operation", "trade_order"):
+        rows = read_delivered(spark, input_folder, name)
+        write_table(accounts.with_merged_accounts(rows, replaced), output_folder, name, EVENT_TIME[name])
+        orphans.append(rows.join(invalid, "account_id", "left_semi").select(
+            F.lit(name).alias("table_name"), F.col(KEYS[name]).alias("row_id"), "account_id").distinct())
+    write_table(orphans[0].unionByName(orphans[1]), output_folder, "orphaned_rows")
+    return changes
+
+
+def repair_accounts_query(spark: SparkSession, folder: str) -> DataFrame:
+    return repair_accounts_job(spark, folder, scratch_folder(spark, "accounts"))
+
+
+# Matching session --------------------------------------------------------------
+
+def matching_session_job(venue: Venue, output_folder: str, max_rounds: int | None = 10) -> DataFrame:
+    """Match the venue's open book, settle the new trades and return every account's balances.
+
+    Writes the new trades, their postings, the order status versions they
+    change and the account snapshot. Each step reads the trades just written.
+    """
+    spark, t = venue.t.spark, venue.t
+    proposed = matching.match_orders(venue.book, max_rounds)
+    write_table(session.number_trades(proposed, t.raw("trade")), output_folder, "trade")
+    trades = read_table(spark, output_folder, "trade")
+    write_table(settle_trades(trades, venue.book, t.account, venue.fees), output_folder, "postings")
+    write_table(session.complete_orders(venue.order_history, trades), output_folder, "order_status_changes")
+    write_table(session.balances_after_session(venue.state.balances, read_table(spark, output_folder, "postings"),
+                                               trades, venue.book), output_folder, "balances")
+    return read_table(spark, output_folder, "balances")
+
+
+def run_matching_session_query(spark: SparkSession, folder: str) -> DataFrame:
+    return matching_session_job(open_venue(spark, folder), scratch_folder(spark, "session"))
+
+
 # Fee tiers (insert, update, delete as new snapshots) -------------------------
 
 def insert_fee_tiers(fee_rate: DataFrame, tiers: list[tuple[str, float]]) -> DataFrame:

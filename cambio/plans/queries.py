@@ -124,6 +124,12 @@ def admit_orders(spark: SparkSession, folder: str) -> DataFrame:
         "order_id", "decision", "reserve_amt", "own_balance_after", "own_frozen_after")
 
 
+def compare_funds_checks(spark: SparkSession, folder: str) -> DataFrame:
+    v = venue(spark, folder)
+    own = admission.admit_orders(v.counted, v.t.account, apply_transfers(spark, folder), own_funds_only=True)
+    return admission.compare_funds_checks(v.state.decisions, own)
+
+
 def denied_orders(spark: SparkSession, folder: str) -> DataFrame:
     return admission.denied_orders(venue(spark, folder).state.decisions)
 
@@ -187,6 +193,12 @@ def currency_totals(spark: SparkSession, folder: str) -> DataFrame:
     return replay.currency_totals(v.state.balances, v.t.account, v.t.currency)
 
 
+def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    v = venue(spark, folder)
+    return replay.ledger_reconciliation(v.t.account, v.t.currency, net_transfers(spark, folder), v.state.postings,
+                                        v.state.balances)
+
+
 # Data quality -------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,14 +72,14 @@ class Ledger:
         base = o["order_amt"] * f
         return r12(base * o["price_rate"]) if o["order_type_code"] == "BUY" else r12(base)
 
-    def admit(self) -> dict[int, dict]:
+    def admit(self, own_funds_only: bool = False) -> dict[int, dict]:
         out = {}
         for oid in sorted(self.orders):
             o = self.orders[oid]
             res = self.reserve(o)
             own = o["account_id"]
             recv = self.receiving.get((o["client_id"], o["order_currency_id"]))
-            tested = recv if o["order_type_code"] == "BUY" else own
+            tested = recv if o["order_type_code"] == "BUY" and not own_funds_only else own
             reason = None
             if res is None:
                 reason = "no_status"
