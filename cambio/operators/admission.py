@@ -7,86 +7,97 @@ own account. The reserve then moves from the own account's balance to its
 frozen balance. Otherwise the order is DENIED and nothing moves, so a later,
 smaller order can still pass. This is a fold, not a running sum.
 
-Every account an order touches belongs to the order's client, so clients are
-independent: orders are shuffled by client, sorted by order_id inside each
-partition, and folded with a grouped Arrow function that receives each client's
-orders as a stream of record batches. Memory per task is one batch plus one
-client's account balances, however many orders a busy client places; the fold
-checks that order ids arrive increasing and fails otherwise.
+Most orders need no fold. Balances only fall during admission, so an order is
+surely denied if its reserve exceeds what the orders that surely passed before
+it leave, and surely active if it fits even when every undecided order before
+it passes as well. Both are running sums per account, which spread a busy
+account over many tasks. The few orders left are folded by client in order_id
+order, on top of the sure reserves, by a grouped Arrow function that streams
+record batches; the fold fails if order ids do not arrive increasing.
 """
 
 from __future__ import annotations
 
 import decimal
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio.functions.money import BALANCE_TYPE, zero
 from cambio.operators.counting import receiving_accounts
-from cambio.session import ship_library
+from cambio.operators.scans import prefix_scan
+from cambio.session import cut_lineage, ship_library
 
 DECISION_SCHEMA = (
     "order_id long, client_id long, account_id long, order_type_code string, "
     "reserve_amt decimal(22,12), decision string, reason string, "
     "own_balance_after decimal(22,12), own_frozen_after decimal(22,12)")
 
-_ARROW_SCHEMA = pa.schema([
-    ("order_id", pa.int64()), ("client_id", pa.int64()), ("account_id", pa.int64()),
-    ("order_type_code", pa.string()), ("reserve_amt", pa.decimal128(22, 12)),
-    ("decision", pa.string()), ("reason", pa.string()),
-    ("own_balance_after", pa.decimal128(22, 12)), ("own_frozen_after", pa.decimal128(22, 12)),
-])
-
-_FOLD_COLUMNS = ["client_id", "order_id", "account_id", "order_type_code", "reserve_amt",
-                 "receiving_account_id", "tested_account_id", "own_balance0", "own_frozen0",
-                 "tested_balance0", "tested_frozen0"]
+# The sums of sure reserves before an order, and of those still undecided, on the accounts it touches.
+_BEFORE = ["own_sure", "own_open", "tested_sure", "tested_open"]
+_SURE_PASSES = 2
 
 
 def _fold_client(key: tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decide one client's orders in order_id order, carrying its account balances."""
+    """Decide one client's undecided orders in order_id order.
+
+    ``own_funds`` and ``tested_funds`` are the balances that sure reserves
+    leave; what this fold freezes itself comes off them.
+    """
     ctx = decimal.Context(prec=60)
-    state: dict[int, list[decimal.Decimal]] = {}
+    frozen: dict[int, decimal.Decimal] = defaultdict(decimal.Decimal)
     last_id = None
     for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in _FOLD_COLUMNS}
-        out: dict[str, list] = {f.name: [] for f in _ARROW_SCHEMA}
-        for i, order_id in enumerate(cols["order_id"]):
+        cols = [batch.column(name).to_pylist() for name in _FOLD_COLUMNS]
+        ids, decisions = [], []
+        for order_id, own, tested, reserve, own_funds, tested_funds in zip(*cols):
             if last_id is not None and order_id <= last_id:
                 raise RuntimeError(f"orders of client {key} arrived out of order at {order_id}")
             last_id = order_id
-            own = cols["account_id"][i]
-            if own not in state:
-                state[own] = [cols["own_balance0"][i], cols["own_frozen0"][i]]
-            tested = cols["tested_account_id"][i]
-            if tested is not None and tested not in state:
-                state[tested] = [cols["tested_balance0"][i], cols["tested_frozen0"][i]]
-            reserve = cols["reserve_amt"][i]
-            reason = None
-            if reserve is None:
-                reason = "no_status"
-            elif cols["receiving_account_id"][i] is None:
-                reason = "no_receiving_account"
-            elif state[tested][0] is None or reserve > state[tested][0]:
-                reason = "insufficient"
-            elif state[own][0] is None or reserve > state[own][0]:
-                reason = "overdraft"
-            if reason is None:
-                state[own][0] = ctx.subtract(state[own][0], reserve)
-                state[own][1] = ctx.add(state[own][1], reserve)
-            out["order_id"].append(order_id)
-            out["client_id"].append(key[0].as_py() if hasattr(key[0], "as_py") else key[0])
-            out["account_id"].append(own)
-            out["order_type_code"].append(cols["order_type_code"][i])
-            out["reserve_amt"].append(reserve)
-            out["decision"].append("ACTIVE" if reason is None else "DENIED")
-            out["reason"].append(reason)
-            out["own_balance_after"].append(state[own][0])
-            out["own_frozen_after"].append(state[own][1])
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+            active = (ctx.add(reserve, frozen[tested]) <= tested_funds and ctx.add(reserve, frozen[own]) <= own_funds)
+            if active:
+                frozen[own] = ctx.add(frozen[own], reserve)
+            ids.append(order_id)
+            decisions.append("ACTIVE" if active else "DENIED")
+        yield pa.RecordBatch.from_pydict({"order_id": ids, "folded": decisions}, schema=_FOLDED)
+
+
+_FOLD_COLUMNS = ["order_id", "account_id", "tested_account_id", "reserve_amt", "own_funds", "tested_funds"]
+_FOLDED = pa.schema([("order_id", pa.int64()), ("folded", pa.string())])
+
+
+def reserves_before(orders: DataFrame) -> DataFrame:
+    """Add the sums in _BEFORE over the earlier orders that pay from the own and from the tested account."""
+    def paid(state: Column) -> Column:
+        return F.when(state, F.col("reserve_amt")).otherwise(zero()).cast(BALANCE_TYPE)
+
+    own, tested = F.col("account_id"), F.col("tested_account_id")
+    pays = F.struct(own.alias("_on"), paid(F.col("decision").eqNullSafe("ACTIVE")).alias("_sure"),
+                    paid(F.col("decision").isNull()).alias("_open"))
+    looks = F.struct(tested.alias("_on"), zero().alias("_sure"), zero().alias("_open"))
+    touched = orders.select("order_id", F.struct(*orders.columns).alias("_order"), F.inline(
+        F.when(tested != own, F.array(pays, looks)).otherwise(F.array(pays))))
+    scanned = prefix_scan(touched, ["_on"], "order_id", ["_sure", "_open"], ["_sure_before", "_open_before"],
+                          inclusive=False)
+    is_own = F.col("_on") == F.col("_order.account_id")
+    sums = scanned.groupBy("order_id").agg(F.any_value("_order").alias("_order"), *[
+        F.max(F.when(side, F.coalesce(value, zero()))).alias(name) for name, side, value in zip(
+            _BEFORE, [is_own, is_own, ~is_own, ~is_own], ["_sure_before", "_open_before"] * 2)])
+    return sums.select("_order.*", "own_sure", "own_open", F.coalesce("tested_sure", "own_sure").alias("tested_sure"),
+                       F.coalesce("tested_open", "own_open").alias("tested_open"))
+
+
+def decide_sure_orders(orders: DataFrame) -> DataFrame:
+    """Set the decision of undecided orders whose outcome no other undecided order can change."""
+    need = F.col("reserve_amt")
+    own, tested = F.col("own_balance0") - F.col("own_sure"), F.col("tested_balance0") - F.col("tested_sure")
+    decided = F.when((need > own) | (need > tested), "DENIED").when(
+        (need <= own - F.col("own_open")) & (need <= tested - F.col("tested_open")), "ACTIVE")
+    return reserves_before(orders).withColumn("decision", F.coalesce("decision", decided)).drop(*_BEFORE)
 
 
 def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame,
@@ -113,23 +124,43 @@ def admit_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
     """One decision row per counted order (see DECISION_SCHEMA).
 
     ``reserved`` comes from order_reserve; ``balances`` are the balances to
-    start from (after transfers). Orders without a client cannot be reserved
-    and are denied without entering the fold; their account never moves.
+    start from (after transfers).
     """
-    rows = admission_input(reserved, account, balances, own_funds_only).select(*_FOLD_COLUMNS)
     spark = reserved.sparkSession
     ship_library(spark)
+    need = F.col("reserve_amt")
+    hopeless = (need.isNull() | F.col("receiving_account_id").isNull() | F.col("tested_balance0").isNull()
+                | (need > F.col("tested_balance0")) | (need > F.col("own_balance0")))
+    orders = admission_input(reserved, account, balances, own_funds_only).select(
+        "order_id", "client_id", "account_id", "order_type_code", "reserve_amt", "receiving_account_id",
+        "tested_account_id", "own_balance0", "own_frozen0", "tested_balance0",
+        F.when(hopeless, "DENIED").alias("decision"))
+    for _ in range(_SURE_PASSES):
+        orders = cut_lineage(decide_sure_orders(orders))
+    orders = cut_lineage(reserves_before(orders))
+    rest = orders.filter(F.col("decision").isNull()).select(
+        "client_id", *_FOLD_COLUMNS[:4], (F.col("own_balance0") - F.col("own_sure")).alias("own_funds"),
+        (F.col("tested_balance0") - F.col("tested_sure")).alias("tested_funds"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with_client = rows.filter(F.col("client_id").isNotNull())
-    sorted_rows = with_client.repartition(n, "client_id").sortWithinPartitions("client_id", "order_id")
-    folded = sorted_rows.groupBy("client_id").applyInArrow(_fold_client, DECISION_SCHEMA)
-    orphan = rows.filter(F.col("client_id").isNull()).select(
-        "order_id", "client_id", "account_id", "order_type_code",
-        F.col("reserve_amt").cast(BALANCE_TYPE).alias("reserve_amt"),
-        F.lit("DENIED").alias("decision"), F.lit("no_status").alias("reason"),
-        F.col("own_balance0").cast(BALANCE_TYPE).alias("own_balance_after"),
-        F.col("own_frozen0").cast(BALANCE_TYPE).alias("own_frozen_after"))
-    return folded.unionByName(orphan)
+    folded = rest.repartition(n, "client_id").sortWithinPartitions("client_id", "order_id").groupBy(
+        "client_id").applyInArrow(_fold_client, "order_id long, folded string")
+    decided = orders.drop(*_BEFORE).join(folded, "order_id", "left").withColumn(
+        "decision", F.coalesce("decision", "folded")).drop("folded")
+    return _with_funds(decided)
+
+
+def _with_funds(decided: DataFrame) -> DataFrame:
+    """Add to decided orders the reason of a denial and the own account's funds after each."""
+    need, active = F.col("reserve_amt"), F.col("decision") == "ACTIVE"
+    reason = F.when(active, None).when(need.isNull(), "no_status").when(
+        F.col("receiving_account_id").isNull(), "no_receiving_account").when(
+        F.col("tested_balance0").isNull() | (need > F.col("tested_balance0") - F.col("tested_sure")),
+        "insufficient").otherwise("overdraft")
+    moved = F.col("own_sure") + F.when(active, need).otherwise(zero())
+    return reserves_before(decided).select(
+        "order_id", "client_id", "account_id", "order_type_code", need.cast(BALANCE_TYPE).alias("reserve_amt"),
+        "decision", reason.alias("reason"), (F.col("own_balance0") - moved).cast(BALANCE_TYPE).alias("own_balance_after"),
+        (F.col("own_frozen0") + moved).cast(BALANCE_TYPE).alias("own_frozen_after"))
 
 
 def balances_after_admission(balances: DataFrame, decisions: DataFrame) -> DataFrame:

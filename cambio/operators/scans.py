@@ -17,15 +17,17 @@ DEFAULT_BUCKET_IDS = 1 << 17
 
 
 
-def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str, out: str,
+def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str | list[str], out: str | list[str],
                 how: str = "sum", inclusive: bool = True,
                 bucket_ids: int = DEFAULT_BUCKET_IDS) -> DataFrame:
     """Add ``out`` = sum or max of ``value`` over earlier rows of the key in ``order``.
 
     ``order`` must be a unique integer column (an id). ``inclusive`` counts the
-    row itself. Keys may be None for a scan over the whole table.
+    row itself. Keys may be None for a scan over the whole table. Lists of
+    values and outputs are scanned together.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
+    values, outs = ([value], [out]) if isinstance(value, str) else (value, out)
     key_cols = list(keys or [])
     work = df.withColumn("_scan_bucket", F.floor(F.col(order) / F.lit(bucket_ids)))
     if not key_cols:
@@ -34,27 +36,28 @@ def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str, o
     upper = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*key_cols, "_scan_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, upper)
-    local = work.withColumn("_scan_local", agg(value).over(local_w))
-    totals = work.groupBy(*key_cols, "_scan_bucket").agg(agg(value).alias("_scan_total"))
+    local = work.select("*", *[agg(v).over(local_w).alias(f"_scan_local_{v}") for v in values])
+    totals = work.groupBy(*key_cols, "_scan_bucket").agg(*[agg(v).alias(f"_scan_total_{v}") for v in values])
     before_w = Window.partitionBy(*key_cols).orderBy("_scan_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_scan_offset", agg("_scan_total").over(before_w)).drop("_scan_total")
+    offsets = totals.select(*key_cols, "_scan_bucket", *[
+        agg(f"_scan_total_{v}").over(before_w).alias(f"_scan_offset_{v}") for v in values])
     joined = local.join(offsets, [*key_cols, "_scan_bucket"], "inner")
-    if how == "sum":
+
+    def combined(v: str) -> Column:
+        here, before, vtype = F.col(f"_scan_local_{v}"), F.col(f"_scan_offset_{v}"), df.schema[v].dataType
+        if how == "max":
+            return F.greatest(here, before).cast(vtype)
         # Both parts are cast to one exact type first: adding two wide decimals
         # would make Spark drop digits of scale.
-        vtype = df.schema[value].dataType
-        work = (T.DecimalType(min(38, vtype.precision + 10), vtype.scale)
-                if isinstance(vtype, T.DecimalType) else vtype)
-        combined = (F.coalesce(F.col("_scan_local").cast(work), F.lit(0).cast(work))
-                    + F.coalesce(F.col("_scan_offset").cast(work), F.lit(0).cast(work)))
+        exact = (T.DecimalType(min(38, vtype.precision + 10), vtype.scale)
+                 if isinstance(vtype, T.DecimalType) else vtype)
+        total = F.coalesce(here.cast(exact), F.lit(0).cast(exact)) + F.coalesce(before.cast(exact), F.lit(0).cast(exact))
         if not inclusive:
-            combined = F.when(F.col("_scan_local").isNull() & F.col("_scan_offset").isNull(),
-                              F.lit(None)).otherwise(combined)
-    else:
-        combined = F.greatest(F.col("_scan_local"), F.col("_scan_offset"))
-    result = joined.withColumn(out, combined.cast(df.schema[value].dataType))
-    return result.select(*df.columns, out)
+            total = F.when(here.isNotNull() | before.isNotNull(), total)
+        return total.cast(vtype)
+
+    return joined.select(*df.columns, *[combined(v).alias(o) for v, o in zip(values, outs)])
 
 
 def group_rank(df: DataFrame, group: list[str], order: list[Column], out: str = "rank",

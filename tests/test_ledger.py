@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cambio.operators.admission import decide_sure_orders
 from cambio.plans import queries as q
 from tests.brute import Ledger, match
 from tests.conftest import data_dir
@@ -102,3 +103,20 @@ def test_frozen_residue_is_reserve_minus_release(spark, folder):
     for r in q.frozen_residue(spark, path).collect():
         assert r["residue"] == r["reserve_amt"] - r["released_amt"]
         assert r["residue"] != Decimal(0)
+
+
+def test_a_busy_client_leaves_few_orders_to_the_fold(spark):
+    """One client places every order: running sums decide all but those that hang on one another."""
+    n = 2000
+    orders = spark.range(n).select(
+        F.col("id").alias("order_id"), F.lit(1).cast("bigint").alias("account_id"),
+        F.lit(1).cast("bigint").alias("tested_account_id"), F.lit(None).cast("string").alias("decision"),
+        ((F.col("id") % 7) + 1).cast("decimal(22,12)").alias("reserve_amt"),
+        F.lit(1000).cast("decimal(22,12)").alias("own_balance0"), F.lit(1000).cast("decimal(22,12)").alias("tested_balance0"))
+    once = decide_sure_orders(orders)
+    assert once.filter("decision = 'ACTIVE'").count() == 250  # 35 rounds of 28 and 1 + 2 + 3 + 4 + 5 pass within 1000
+    left, want, got = 1000, {}, {r["order_id"]: r["decision"] for r in decide_sure_orders(once).collect()}
+    for i in range(n):
+        want[i] = "ACTIVE" if i % 7 + 1 <= left else "DENIED"
+        left -= i % 7 + 1 if want[i] == "ACTIVE" else 0
+    assert all(got[i] in (None, want[i]) for i in want)
