@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.operators.counting import named_in_trades
@@ -32,21 +32,20 @@ def client_status_history(client_status: DataFrame) -> DataFrame:
     return rows.withColumn("valid_to", F.lead("valid_from").over(w)).select(*CLIENT_STATUS_COLUMNS)
 
 
-def merge_client_history(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge new status rows into an existing history.
-
-    Only the open versions of the clients that changed are re-dated; closed
-    versions pass through untouched, so a small batch does not rewrite the
-    history's ordering work.
-    """
+def changed_client_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The versions that new status rows add to a history, and the open ones that they close."""
     new = changes.filter(F.col("client_id").isNotNull()).dropDuplicates(["client_status_id"]).join(
         history.select("client_status_id"), "client_status_id", "left_anti")
-    touched = new.select("client_id").distinct()
-    open_rows = history.filter(F.col("valid_to").isNull()).join(touched, "client_id", "left_semi")
-    kept = history.join(open_rows.select("client_status_id"), "client_status_id", "left_anti")
-    redo = client_status_history(open_rows.select(*CLIENT_STATUS_COLUMNS).unionByName(
+    open_rows = history.filter(F.col("valid_to").isNull()).join(new.select("client_id"), "client_id", "left_semi")
+    return client_status_history(open_rows.select(*CLIENT_STATUS_COLUMNS).unionByName(
         new.select(*CLIENT_STATUS_COLUMNS)))
-    return kept.select(*CLIENT_STATUS_COLUMNS).unionByName(redo)
+
+
+def merge_client_history(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """A history with new status rows merged in; closed versions pass through untouched."""
+    changed = changed_client_versions(history, changes)
+    kept = history.join(changed.select("client_status_id"), "client_status_id", "left_anti")
+    return kept.select(*CLIENT_STATUS_COLUMNS).unionByName(changed)
 
 
 def order_status_events(orders: DataFrame, decisions: DataFrame, trades: DataFrame) -> DataFrame:
@@ -70,6 +69,39 @@ def order_status_events(orders: DataFrame, decisions: DataFrame, trades: DataFra
     return pending.unionByName(decided).unionByName(completed)
 
 
+VERSION_COLUMNS = ["order_id", "seq", "order_status_code", "valid_from", "valid_to"]
+
+
+def admission_versions(orders: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The PENDING version of every decided order and its ACTIVE or DENIED one, which is open."""
+    placed, decided = F.col("order_dttm"), F.col("order_dttm") + F.expr(ACTIVATION_DELAY)
+
+    def version(seq: int, code: Column, start: Column, end: Column) -> Column:
+        return F.struct(F.lit(seq).alias("seq"), code.alias("order_status_code"), start.alias("valid_from"),
+                        end.cast("timestamp_ntz").alias("valid_to"))
+
+    return orders.select("order_id", "order_dttm").join(decisions.select("order_id", "decision"), "order_id").select(
+        "order_id", F.inline(F.array(version(1, F.lit("PENDING"), placed, decided),
+                                     version(2, F.col("decision"), decided, F.lit(None)))))
+
+
+def completed_versions(history: DataFrame, trades: DataFrame) -> DataFrame:
+    """The versions that later trades change: each named order's last one, now closed, and one COMPLETED per trade.
+
+    Orders without a version in ``history`` are left out.
+    """
+    named = named_in_trades(trades)
+    last = history.join(named.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+        F.max(F.struct("seq", "order_status_code", "valid_from")).alias("_last"))
+    nth = F.row_number().over(Window.partitionBy("order_id").orderBy("transaction_id"))
+    completed = named.join(last, "order_id").select(
+        "order_id", (F.col("_last.seq") + nth).cast("int").alias("seq"), F.lit("COMPLETED").alias("order_status_code"),
+        F.col("transaction_dttm").alias("valid_from"))
+    following = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("seq"))
+    return last.select("order_id", "_last.*").unionByName(completed).withColumn("valid_to", following).select(
+        *VERSION_COLUMNS)
+
+
 def close_versions(events: DataFrame, first_status_id: int = 0) -> DataFrame:
     """Close each version at the next one's valid_from and number the versions.
 

@@ -8,32 +8,31 @@ checkpoint, so a row delivered again in a later file counts once.
 
 Outputs are written per micro-batch into ``<sink>/<table>/batch_id=<n>``. A
 batch that is run again after a failure keeps the folders it had completed and
-writes the missing ones, so it adds no row twice. Readers merge the batch folders (the latest
-batch wins for keyed upserts).
+writes the missing ones, so it adds no row twice. Keyed tables (balances, status
+versions) are upserted: a batch writes the rows it changes, and now and then the
+whole table, so that readers merge a bounded number of batches.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cambio.functions.money import BALANCE_TYPE, round12
 from cambio.operators import quality
-from cambio.operators.admission import DECISION_SCHEMA, admission_input
-from cambio.operators.counting import TRANSFER_CODES, named_in_trades
-from cambio.operators.history import CLIENT_STATUS_COLUMNS, merge_client_history
+from cambio.operators.admission import admit_orders
+from cambio.operators.counting import TRANSFER_CODES, valid_orders
+from cambio.operators.history import (
+    CLIENT_STATUS_COLUMNS, admission_versions, changed_client_versions, completed_versions)
 from cambio.operators.ledger import order_reserve
 from cambio.operators.settlement import settle_trades
-from cambio.session import has_files, path_state, ship_library
+from cambio.session import has_files, path_state
 from cambio.sources.schemas import SCHEMAS
 
+# Every so many batches an upserted table is written whole.
+WHOLE_EVERY = 50
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -76,6 +75,25 @@ def read_batches(spark: SparkSession, sink: str, table: str, schema: str | None
     return df
 
 
+def upsert_batch(changed: DataFrame, sink: str, table: str, batch_id: int, schema: str, keys: list[str]) -> None:
+    """Write the rows a batch adds to or changes in a keyed table; every WHOLE_EVERY batches, all its rows."""
+    if batch_id and batch_id % WHOLE_EVERY == 0:
+        rest = current_rows(changed.sparkSession, sink, table, schema, keys, before=batch_id)
+        changed = changed.unionByName(rest.join(changed.select(*keys), keys, "left_anti"))
+    write_batch(changed, sink, table, batch_id)
+
+
+def current_rows(spark: SparkSession, sink: str, table: str, schema: str, keys: list[str],
+                 before: int | None = None) -> DataFrame:
+    """An upserted table as it stands: for every key, its row from the latest batch (before ``before``, if given)."""
+    rows = read_batches(spark, sink, table, schema, before)
+    last = rows.agg(F.max("batch_id")).scalar() if before is None else F.lit(before - 1)
+    recent = rows.filter(F.col("batch_id") >= last - last % WHOLE_EVERY)
+    columns = [c for c in rows.columns if c != "batch_id"]
+    return recent.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.max_by(F.struct(*columns), "batch_id").alias("_row")).select("_row.*")
+
+
 def _start(df: DataFrame, handler, checkpoint: str, output_mode: str = "append",
            available_now: bool = True) -> StreamingQuery:
     w = df.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -87,7 +105,7 @@ def _start(df: DataFrame, handler, checkpoint: str, output_mode: str = "append",
 
 def stream_balances(spark: SparkSession, source: str, account: DataFrame, sink: str, checkpoint: str,
                     files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Running signed sum of counted transfers per account, upserted after each batch.
+    """Balance of every account that counted transfers moved, upserted after each batch.
 
     A stateful streaming aggregation in update mode: only accounts that moved
     in a batch are written, and the state holds one row per account.
@@ -98,19 +116,22 @@ def stream_balances(spark: SparkSession, source: str, account: DataFrame, sink:
     signed = F.when(F.col("operation_code") == "REPLENISHMENT", F.col("operation_amt")).otherwise(
         -F.col("operation_amt")).cast(BALANCE_TYPE)
     sums = counted.groupBy("account_id").agg(F.sum(signed).alias("moved"))
+    opening = account.select("account_id", "balance_amt")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, "moved", batch_id)
+        balances = batch.join(opening, "account_id").select(
+            "account_id", (F.col("balance_amt") + F.col("moved")).cast(BALANCE_TYPE).alias("balance_amt"))
+        upsert_batch(balances, sink, "balances", batch_id, MOVED_SCHEMA, ["account_id"])
 
     return _start(sums, upsert, checkpoint, "update", available_now)
 
 
-def current_balances(spark: SparkSession, sink: str, account: DataFrame) -> DataFrame:
-    """account_id, balance_amt: opening balance plus the latest running sum of each moved account."""
-    moved = read_batches(spark, sink, "moved", "account_id bigint, moved decimal(38,12)")
-    latest = moved.groupBy("account_id").agg(F.max_by("moved", "batch_id").alias("moved"))
-    return latest.join(account.select("account_id", "balance_amt"), "account_id").select(
-        "account_id", (F.col("balance_amt") + F.col("moved")).cast(BALANCE_TYPE).alias("balance_amt"))
+MOVED_SCHEMA = "account_id bigint, balance_amt decimal(22,12)"
+
+
+def current_balances(spark: SparkSession, sink: str) -> DataFrame:
+    """account_id, balance_amt of every account moved so far."""
+    return current_rows(spark, sink, "balances", MOVED_SCHEMA, ["account_id"])
 
 
 # Client status history --------------------------------------------------------
@@ -120,124 +141,92 @@ HISTORY_SCHEMA = ("client_status_id bigint, client_id bigint, verified_flg boole
 
 
 def history_as_of(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
-    """The merged history: for every client_status_id, its row from the latest batch."""
-    rows = read_batches(spark, sink, "history", HISTORY_SCHEMA, before)
-    latest = rows.groupBy("client_status_id").agg(F.max_by(F.struct(*CLIENT_STATUS_COLUMNS), "batch_id").alias("r"))
-    return latest.select("r.*")
+    """The merged history, after all batches or after those before ``before``."""
+    return current_rows(spark, sink, "history", HISTORY_SCHEMA, ["client_status_id"], before).select(
+        *CLIENT_STATUS_COLUMNS)
 
 
 def stream_client_history(spark: SparkSession, source: str, sink: str, checkpoint: str,
                           files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge arriving status rows: each closes its client's open version and becomes the open one.
 
-    A batch writes only the rows it adds or re-dates (new rows and the open
-    versions of the clients it touches), never the whole history.
+    A batch writes only new rows and the versions they close.
     """
     rows = read_stream(spark, source, "client_status", files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        history = history_as_of(spark, sink, before=batch_id)
-        merged = merge_client_history(history, batch)
-        before = history.select(*(F.col(c).alias(f"before_{c}") for c in CLIENT_STATUS_COLUMNS))
-        same = [F.col(c).eqNullSafe(F.col(f"before_{c}")) for c in CLIENT_STATUS_COLUMNS]
-        changed = merged.join(before, same, "left_anti")
-        write_batch(changed, sink, "history", batch_id)
+        changed = changed_client_versions(history_as_of(spark, sink, before=batch_id), batch)
+        upsert_batch(changed, sink, "history", batch_id, HISTORY_SCHEMA, ["client_status_id"])
 
     return _start(rows, merge, checkpoint, "append", available_now)
 
 
 # Order admission ---------------------------------------------------------------
 
-_STATE_SCHEMA = "balances string"
-_STREAM_FOLD_COLUMNS = ["client_id", "order_id", "account_id", "order_type_code", "reserve_amt",
-                        "receiving_account_id", "tested_account_id", "own_balance0", "own_frozen0",
-                        "tested_balance0", "tested_frozen0"]
-
-
-def _fold_with_state(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one client's orders of a micro-batch in order_id order against its carried balances."""
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("order_id", kind="stable")
-    balances = json.loads(state.get[0]) if state.exists else {}
-    out = []
-    for r in rows.itertuples(index=False):
-        own, tested = str(r.account_id), None if pd.isna(r.tested_account_id) else str(int(r.tested_account_id))
-        if own not in balances:
-            balances[own] = [str(r.own_balance0), str(r.own_frozen0)]
-        if tested is not None and tested not in balances:
-            balances[tested] = [str(r.tested_balance0), str(r.tested_frozen0)]
-        reserve = r.reserve_amt
-        reason = None
-        if reserve is None or (isinstance(reserve, float) and pd.isna(reserve)):
-            reserve, reason = None, "no_status"
-        elif pd.isna(r.receiving_account_id):
-            reason = "no_receiving_account"
-        elif reserve > Decimal(balances[tested][0]):
-            reason = "insufficient"
-        elif reserve > Decimal(balances[own][0]):
-            reason = "overdraft"
-        if reason is None:
-            balances[own] = [str(Decimal(balances[own][0]) - reserve), str(Decimal(balances[own][1]) + reserve)]
-        out.append((int(r.order_id), None if pd.isna(r.client_id) else int(r.client_id), int(r.account_id),
-                    r.order_type_code, reserve, "ACTIVE" if reason is None else "DENIED", reason,
-                    Decimal(balances[own][0]), Decimal(balances[own][1])))
-    state.update((json.dumps(balances),))
-    yield pd.DataFrame(out, columns=["order_id", "client_id", "account_id", "order_type_code", "reserve_amt",
-                                     "decision", "reason", "own_balance_after", "own_frozen_after"])
+FUNDS_SCHEMA = "account_id bigint, balance_amt decimal(22,12), frozen_balance_amt decimal(22,12)"
+VERSION_SCHEMA = ("order_id bigint, seq int, order_status_code string, valid_from timestamp_ntz, "
+                  "valid_to timestamp_ntz")
 
 
 def stream_order_admission(spark: SparkSession, source: str, account: DataFrame, client_status: DataFrame,
                            fee_rate: DataFrame, balances: DataFrame, sink: str, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Admit arriving orders against each client's running balances kept as streaming state.
+    """Admit arriving orders against balances carried from batch to batch.
 
-    ``balances`` are the balances after transfers (static). Orders are
-    deduplicated by id across batches; within a batch a client's orders are
-    decided in order_id order. Each batch writes its decisions and the
-    PENDING and ACTIVE or DENIED versions of its orders.
+    ``balances`` are the balances after transfers (static). Each batch stores
+    its new orders, decides them as ``admit_orders`` does, so that a busy client
+    is spread over many tasks, and writes their decisions, their PENDING and
+    ACTIVE or DENIED versions, and the funds of the accounts they were paid from.
     """
-    ship_library(spark)
-    orders = read_stream(spark, source, "trade_order", files_per_batch).dropDuplicates(["order_id"])
-    reserved = order_reserve(orders, account, client_status, fee_rate)
-    rows = admission_input(reserved, account, balances).select(*_STREAM_FOLD_COLUMNS, "order_dttm")
-    decided = rows.groupBy("client_id").applyInPandasWithState(
-        _fold_with_state, DECISION_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, "decisions", batch_id)
-
-    return _start(decided, write, checkpoint, "append", available_now)
-
-
-def admission_versions(decisions: DataFrame, orders: DataFrame) -> DataFrame:
-    """PENDING and ACTIVE/DENIED versions of decided orders."""
-    o = orders.dropDuplicates(["order_id"]).select("order_id", "order_dttm")
-    d = decisions.join(o, "order_id")
-    five = F.expr("INTERVAL 5 SECONDS")
-    return d.select("order_id", F.inline(F.array(
-        F.struct(F.lit(1).alias("seq"), F.lit("PENDING").alias("order_status_code"),
-                 F.col("order_dttm").alias("valid_from"), (F.col("order_dttm") + five).alias("valid_to")),
-        F.struct(F.lit(2).alias("seq"), F.col("decision").alias("order_status_code"),
-                 (F.col("order_dttm") + five).alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to")))))
+    orders = valid_orders(read_stream(spark, source, "trade_order", files_per_batch))
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        # Stored rows are read in the caller's session: a micro-batch's own can't adapt its plans.
+        write_batch(batch, sink, "orders", batch_id)
+        new = spark.read.schema(SCHEMAS["trade_order"]).parquet(batch_path(sink, "orders", batch_id))
+        moved = current_rows(spark, sink, "funds", FUNDS_SCHEMA, ["account_id"], before=batch_id)
+        funds = balances.join(moved, "account_id", "left_anti").unionByName(moved)
+        write_batch(admit_orders(order_reserve(new, account, client_status, fee_rate), account, funds),
+                    sink, "decisions", batch_id)
+        decided = spark.read.parquet(batch_path(sink, "decisions", batch_id))
+        write_batch(admission_versions(new, decided), sink, "order_versions", batch_id)
+        after = decided.groupBy("account_id").agg(F.max_by(F.struct(
+            F.col("own_balance_after").alias("balance_amt"),
+            F.col("own_frozen_after").alias("frozen_balance_amt")), "order_id").alias("_f"))
+        upsert_batch(after.select("account_id", "_f.*"), sink, "funds", batch_id, FUNDS_SCHEMA, ["account_id"])
+
+    return _start(orders, admit, checkpoint, "append", available_now)
 
 
 # Settlement -----------------------------------------------------------------
 
 def stream_settlement(spark: SparkSession, source: str, counted: DataFrame, account: DataFrame, fees: DataFrame,
-                      sink: str, checkpoint: str, files_per_batch: int | None = None,
+                      order_versions: DataFrame, sink: str, checkpoint: str, files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Postings and COMPLETED markers of arriving trades, written per batch."""
+    """Postings of arriving trades, and the status versions that they close and open.
+
+    ``order_versions`` are the versions that admission wrote (static); a batch
+    continues them and those of earlier batches.
+    """
     trades = read_stream(spark, source, "trade", files_per_batch).dropDuplicates(["transaction_id"])
-    ids = counted.select("order_id")
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(settle_trades(batch, counted, account, fees), sink, "postings", batch_id)
-        write_batch(named_in_trades(batch).join(ids, "order_id", "left_semi"), sink, "completed", batch_id)
-        batch.unpersist()
+        write_batch(batch, sink, "trades", batch_id)
+        new = spark.read.schema(SCHEMAS["trade"]).parquet(batch_path(sink, "trades", batch_id))
+        write_batch(settle_trades(new, counted, account, fees), sink, "postings", batch_id)
+        earlier = current_rows(spark, sink, "order_versions", VERSION_SCHEMA, ["order_id", "seq"], before=batch_id)
+        upsert_batch(completed_versions(order_versions.unionByName(earlier), new), sink, "order_versions", batch_id,
+                     VERSION_SCHEMA, ["order_id", "seq"])
 
     return _start(trades, settle, checkpoint, "append", available_now)
 
 
+def settled_order_versions(spark: SparkSession, sink: str, order_versions: DataFrame) -> DataFrame:
+    """All status versions after settlement: those that admission wrote, as the streamed trades changed them."""
+    changed = current_rows(spark, sink, "order_versions", VERSION_SCHEMA, ["order_id", "seq"])
+    return order_versions.join(changed, ["order_id", "seq"], "left_anti").unionByName(changed)
+
+
 # Revenue --------------------------------------------------------------------
 
 def stream_venue_revenue(spark: SparkSession, source: str, orders: DataFrame, account: DataFrame,
