@@ -11,16 +11,18 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio.operators import accounts, matching, quality, session
+from cambio.operators.changes import delete_where, insert_rows, update_where
 from cambio.operators.replay import LedgerState, replay
 from cambio.operators.settlement import settle_trades
 from cambio.plans.queries import Venue, venue as open_venue
-from cambio.session import path_state
+from cambio.session import checkpoint_dir, path_state
 from cambio.sources import text_files
 from cambio.sources.schemas import EVENT_TIME, FACT_TABLES, KEYS, SCHEMAS, TABLE_NAMES
 from cambio.sources.tables import open_as_null, read_table as read_delivered
@@ -46,10 +48,7 @@ def ensure_separate(input_folder: str, output_folder: str) -> None:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the session's checkpoint folder for a job's output."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an output folder explicitly")
-    return f"{base.rstrip('/')}/cambio-{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/cambio-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, folder: str, name: str, day_column: str | None = None) -> str:
@@ -260,27 +259,29 @@ def run_matching_session_query(spark: SparkSession, folder: str) -> DataFrame:
     return matching_session_job(open_venue(spark, folder), scratch_folder(spark, "session"))
 
 
-# Fee tiers (insert, update, delete as new snapshots) -------------------------
+# Changes to tables (insert, update, delete as new snapshots) ------------------
+
+def change_table_job(spark: SparkSession, input_folder: str, output_folder: str, name: str,
+                     change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a change (see ``operators.changes``) to one table and write the result as a new snapshot."""
+    ensure_separate(input_folder, output_folder)
+    write_table(change(read_delivered(spark, input_folder, name)), output_folder, name, EVENT_TIME.get(name))
+    return read_table(spark, output_folder, name)
+
 
 def insert_fee_tiers(fee_rate: DataFrame, tiers: list[tuple[str, float]]) -> DataFrame:
     """Append tiers with consecutive codes after the largest existing one, in the order given."""
-    top = fee_rate.agg(F.coalesce(F.max("status_code"), F.lit(0)).alias("_top"))
-    new = top.select(F.inline(F.array(*[
-        F.struct((F.col("_top") + i + 1).cast("bigint").alias("status_code"), F.lit(name).alias("status_nm"),
-                 F.lit(float(rate)).cast("double").alias("fee_rate"))
-        for i, (name, rate) in enumerate(tiers)])))
-    return fee_rate.select("status_code", "status_nm", "fee_rate").unionByName(new)
+    return insert_rows(fee_rate, [{"status_nm": name, "fee_rate": float(rate)} for name, rate in tiers])
 
 
 def update_fee_tier(fee_rate: DataFrame, name: str, rate: float) -> DataFrame:
     """Set fee_rate on rows whose status_nm equals name exactly; other rows unchanged."""
-    hit = F.coalesce(F.col("status_nm") == F.lit(name), F.lit(False))
-    return fee_rate.withColumn("fee_rate", F.when(hit, F.lit(float(rate))).otherwise(F.col("fee_rate")))
+    return update_where(fee_rate, F.col("status_nm") == name, {"fee_rate": F.lit(float(rate))})
 
 
 def delete_fee_tier(fee_rate: DataFrame, name: str) -> DataFrame:
     """Drop rows whose status_nm equals name; rows where the test is NULL stay."""
-    return fee_rate.filter(~F.coalesce(F.col("status_nm") == F.lit(name), F.lit(False)))
+    return delete_where(fee_rate, F.col("status_nm") == name)
 
 
 def orphaned_status_rows(client_status: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

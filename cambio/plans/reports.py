@@ -188,24 +188,18 @@ def order_book(book: DataFrame, currency: DataFrame, base_cd: str = "trq", quote
         "order_id", "order_type_code", "order_amt", "order_dttm")
 
 
-def _moving_average(series: DataFrame, keys: list[str]) -> DataFrame:
+def _moving_average(series: DataFrame, keys: list[str], block: int = 1 << 17) -> DataFrame:
     """Number each series by (order_dttm, order_id) and add the mean of this and two earlier prices.
 
-    Series are few and may be huge, so positions come from group_rank and the
-    two earlier prices from equi-joins on the position, not from a window.
+    Series are few and may be huge, so each is cut into blocks of positions.
+    The last two rows of a block go to the next one as well.
     """
     ranked = group_rank(series, keys, [F.col("order_dttm").asc(), F.col("order_id").asc()], "rn")
-    prev = ranked.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "rn", "price_rate")
-    j = ranked
-    for lag, name in ((1, "_p1"), (2, "_p2")):
-        p = prev.select(*[F.col(f"_k{i}").alias(f"{name}_k{i}") for i in range(len(keys))],
-                        (F.col("rn") + lag).alias(f"{name}_rn"), F.col("price_rate").alias(name))
-        cond = [F.col(k).eqNullSafe(F.col(f"{name}_k{i}")) for i, k in enumerate(keys)] + [
-            F.col("rn") == F.col(f"{name}_rn")]
-        j = j.join(p, cond, "left").drop(*[f"{name}_k{i}" for i in range(len(keys))], f"{name}_rn")
-    n = 1 + F.col("_p1").isNotNull().cast("int") + F.col("_p2").isNotNull().cast("int")
-    total = F.col("price_rate") + F.coalesce(F.col("_p1"), F.lit(0)) + F.coalesce(F.col("_p2"), F.lit(0))
-    return j.withColumn("moving_avg", (total / n).cast("double")).drop("_p1", "_p2")
+    own, needed = F.floor(F.col("rn") / block), F.floor((F.col("rn") + 2) / block)
+    rows = ranked.withColumn("_block", F.explode(F.array_distinct(F.array(own, needed))))
+    three = Window.partitionBy(*keys, "_block").orderBy("rn").rowsBetween(-2, Window.currentRow)
+    mean = F.sum("price_rate").over(three) / F.count("price_rate").over(three)
+    return rows.withColumn("moving_avg", mean.cast("double")).filter(F.col("_block") == own).drop("_block")
 
 
 def _buy_series(counted: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI arithmetic off for decimals is not needed,
@@ -40,21 +43,20 @@ def build_session(master: str | None = None, app_name: str = "cambio",
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    A fallback is applied only when the setting is unset (local runs and tests).
+    A local session that names none gets a new temporary folder; on a cluster
+    that is an error, since executors can't read the driver's own folders.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if fallback is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="cambio-")
+        context.setCheckpointDir(current)
+    return current
 
 
 def _place(spark: SparkSession, path: str):
@@ -102,7 +104,6 @@ def ship_library(spark: SparkSession) -> None:
     """
     import os
     import shutil
-    import tempfile
 
     import cambio
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from cambio.functions.masks import mask_email, mask_text
 from cambio.functions.money import fee_factor
 from cambio.operators.scans import group_rank, prefix_scan
+from cambio.plans.reports import _moving_average
+from tests.helpers import same_rows
 
 
 def _mask(spark, values, fn):
@@ -71,3 +73,13 @@ def test_group_rank_equals_window_on_a_hot_group(spark):
     got = group_rank(df, ["k"], order, "rk", partitions=7)
     want = df.withColumn("rk", F.row_number().over(Window.partitionBy("k").orderBy(*order)).cast("bigint"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_moving_average_over_short_blocks_equals_one_window(spark):
+    df = _skewed(spark).select("k", "id", (F.col("id") % 17).alias("order_dttm"), F.col("id").alias("order_id"),
+                               F.col("v").cast("decimal(15,12)").alias("price_rate")).filter("price_rate IS NOT NULL")
+    got = _moving_average(df, ["k"], block=3).select("order_id", "rn", "moving_avg")
+    w = Window.partitionBy("k").orderBy("order_dttm", "order_id")
+    want = df.select("order_id", F.row_number().over(w).cast("bigint"),
+                     F.avg("price_rate").over(w.rowsBetween(-2, 0)).cast("double"))
+    assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
