@@ -8,6 +8,7 @@ the distributed operators with it.
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pyarrow.parquet as pq
@@ -96,6 +97,19 @@ class Ledger:
                         "own_balance_after": self.balance[own][0], "own_frozen_after": self.balance[own][1]}
         return out
 
+    def order_versions(self) -> list[tuple]:
+        """(order_id, seq, status, valid_from, valid_to) of every order's versions."""
+        decisions, traded, out = self.admit(), defaultdict(list), []
+        for t in sorted(self.trades, key=lambda t: t["transaction_id"]):
+            for oid in {t["order_a_id"], t["order_b_id"]}:
+                traded[oid].append(("COMPLETED", t["transaction_dttm"]))
+        for oid, o in self.orders.items():
+            placed = o["order_dttm"]
+            starts = [("PENDING", placed), (decisions[oid]["decision"], placed and placed + timedelta(seconds=5)), *traded[oid]]
+            ends = [start for _, start in starts[1:]] + [None]
+            out += [(oid, seq, code, start, end) for seq, ((code, start), end) in enumerate(zip(starts, ends), 1)]
+        return out
+
     def settle(self) -> list[tuple]:
         postings = []
         for t in sorted(self.trades, key=lambda t: t["transaction_id"]):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cambio.operators.admission import decide_sure_orders
+from cambio.operators.history import VERSION_COLUMNS
 from cambio.plans import queries as q
 from tests.brute import Ledger, match
 from tests.conftest import data_dir
@@ -97,6 +98,15 @@ def test_order_status_history_shape(spark, folder):
     assert views.count() == counted == views.select("order_id").distinct().count()
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_order_versions_equal_the_sequential_model(spark, folder):
+    path = data_dir(folder)
+    want = Ledger(path).order_versions()
+    assert {tuple(r) for r in q.order_status_history(spark, path).select(*VERSION_COLUMNS).collect()} == set(want)
+    inverted = {(*v, int((v[3] - v[4]).total_seconds())) for v in want if v[3] and v[4] and v[4] < v[3]}
+    assert {tuple(r) for r in q.inverted_status_intervals(spark, path).collect()} == inverted
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_frozen_residue_is_reserve_minus_release(spark, folder):
     path = data_dir(folder)
