@@ -35,22 +35,35 @@ _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q
 _START = "<start>"
 
 
+def element(key: str) -> str:
+    """A tag's name, with a slash before it if the tag ends its element."""
+    return key.partition(".")[0]
+
+
+def is_inline(key: str) -> bool:
+    return element(key).removeprefix("/") in _INLINE
+
+
 def tokens(page: str) -> Iterator[tuple[int, int, str, int]]:
     """Start, end, key and number of words (0: a tag) for each tag and each stretch of words between tags.
 
     Words of a stretch score alike, so a run never needs to part them. Scripts,
-    menus, forms and comments are one tag each.
+    menus, forms and comments are one tag each. Words after the end of a link or
+    another inline element count as words of the block around it.
     """
-    context = _START
+    context = block = _START
     for m in _TOKEN.finditer(page):
         text = m[0]
         if m[2]:
             mark = _CLASS.search(m[3])
-            context = ("/" if text[1] == "/" else "") + m[2].lower() + (f".{mark[1].lower()}" if mark else "")
-            yield m.start(), m.end(), context, 0
+            key = ("/" if text[1] == "/" else "") + m[2].lower() + (f".{mark[1].lower()}" if mark else "")
+            if not is_inline(key):
+                block = key
+            context = block if key[0] == "/" else key
+            yield m.start(), m.end(), key, 0
         elif text[0] == "<" and len(text) > 1:
             if m[1]:
-                context = f"/{m[1].lower()}"
+                context = block = f"/{m[1].lower()}"
             yield m.start(), m.end(), f"<{(m[1] or '!').lower()}>", 0
         elif words := len(text.split()):
             yield m.start(), m.end(), context, words
@@ -77,6 +90,20 @@ def best_run(scores: list[float]) -> tuple[int, int]:
     return bounds
 
 
+def whole_run(found: list[tuple[int, int, str, int]], a: int, b: int) -> tuple[int, int]:
+    """The run widened to the article element around it, or without one to the ends of its first and last block."""
+    edges = ("article", "/article")
+    before = next((i for i in range(a, -1, -1) if not found[i][3] and element(found[i][2]) in edges), None)
+    after = next((i for i in range(b - 1, len(found)) if not found[i][3] and element(found[i][2]) in edges), None)
+    if before is not None and after is not None and element(found[before][2]) == "article" and element(found[after][2]) == "/article":
+        return before, after + 1
+    while a and (found[a - 1][3] or is_inline(found[a - 1][2])):
+        a -= 1
+    while b < len(found) and (found[b][3] or is_inline(found[b][2])):
+        b += 1
+    return a, b
+
+
 def visible_text(part: str) -> str:
     """Text of a piece of markup: references decoded, white space and block ends turned into one space."""
     def gap(m: re.Match) -> str:
@@ -93,7 +120,10 @@ def main_text(page: str | None, weights: RunWeights) -> str:
         return ""
     found = list(tokens(page))
     a, b = best_run([weights.score(key, words) for _, _, key, words in found])
-    return visible_text(page[found[a][0]:found[b - 1][1]]) if b else ""
+    if not b:
+        return ""
+    a, b = whole_run(found, a, b)
+    return visible_text(page[found[a][0]:found[b - 1][1]])
 
 
 def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> RunWeights:
@@ -112,7 +142,7 @@ def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> RunWeight
             for page in frame["html"]:
                 inside = False
                 for _, _, key, words in tokens(page):
-                    edge = not words and key.partition(".")[0] in ("article", "/article")
+                    edge = not words and element(key) in ("article", "/article")
                     inside = inside and not edge
                     seen[key, words > 0, inside] += max(words, 1)
                     inside = inside or edge and key[0] != "/"
@@ -127,8 +157,9 @@ def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> RunWeight
     odds = np.log((table[True] + 0.01) / (table[False] + 0.01))
     scores = {True: {}, False: {}}
     for (word, key), value in odds.items():
-        # a tag never speaks for content; one that only stands outside outweighs any number of words
-        scores[word][key] = float(value) if word else (-0.01 if value > 0 else float(value) * 1000)
+        # a tag never speaks for content; a block's tag that only stands outside outweighs any number of words
+        wall = not table[True][word, key] and not is_inline(key)
+        scores[word][key] = float(value) if word else float(value) * 1000 if wall else min(float(value), -0.01)
     return RunWeights(scores[True], scores[False])
 
 
