@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,8 +27,13 @@ from cambio.session import ship_library
 SAMPLE_PAGES = 5_000
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|nav|aside|form|footer|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|</?([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|</?([a-z][^\s/>\"'<]*+)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+#: Elements without main text, each taken as one tag.
+_ASIDE = set("noscript template svg nav aside form footer select button".split())
+_HAS_ASIDE = re.compile(rf"<(?:{'|'.join(sorted(_ASIDE))})[\s/>]", re.I)
+#: Elements that have no end tag.
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([\w-]+)", re.I)
 #: Elements that don't end a word or a block.
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
@@ -44,6 +50,68 @@ def is_inline(key: str) -> bool:
     return element(key).removeprefix("/") in _INLINE
 
 
+def _asides(found: list[re.Match]) -> dict[int, int]:
+    """Where each menu, form or other element without main text starts, and where it ends, as places in ``found``.
+
+    An element without an end tag ends with its parent, or before the next
+    article tag. A form, or an element without an end tag, that holds an article
+    or most of the page's words is left out: its text is judged like any other.
+    """
+    asides: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    count: Counter = Counter()
+    articles: list[int] = []
+    words = [0]
+
+    def close(name: str, start: int, end: int, ended: bool) -> None:
+        count[name] -= 1
+        if name not in _ASIDE:
+            return
+        k = bisect_left(articles, start)
+        article = articles[k] if k < len(articles) and articles[k] < end else None
+        if name == "form" and ended and article is not None:
+            return
+        if not ended and article is not None:
+            end = article
+        if (name == "form" or not ended) and 2 * (words[end] - words[start]) > total:
+            return
+        asides[start] = end
+
+    for m in found:
+        words.append(words[-1] + (len(m[0].split()) if m[0][0] != "<" else 0))
+    total = words[-1]
+    for i, m in enumerate(found):
+        if not m[2]:
+            continue
+        name = m[2].lower()
+        if name == "article":
+            articles.append(i)
+        if m[0][1] != "/":
+            if name not in _VOID and not m[3].endswith("/"):
+                opened.append((name, i))
+                count[name] += 1
+        elif count[name]:
+            while opened[-1][0] != name:
+                close(*opened.pop(), i, False)
+            close(*opened.pop(), i + 1, True)
+    while opened:
+        close(*opened.pop(), len(found), False)
+    return asides
+
+
+def _pieces(page: str) -> Iterator[tuple[re.Match, int, str]]:
+    """Each tag, stretch of words or element without main text: its first match, its end, and that element's name or ''."""
+    if not _HAS_ASIDE.search(page):
+        yield from ((m, m.end(), (m[1] or "").lower()) for m in _TOKEN.finditer(page))
+        return
+    found = list(_TOKEN.finditer(page))
+    asides, i = _asides(found), 0
+    while i < len(found):
+        m, end = found[i], asides.get(i, i + 1)
+        yield m, found[end - 1].end(), (m[2] if i in asides else m[1] or "").lower()
+        i = end
+
+
 def tokens(page: str) -> Iterator[tuple[int, int, str, int]]:
     """Start, end, key and number of words (0: a tag) for each tag and each stretch of words between tags.
 
@@ -51,22 +119,26 @@ def tokens(page: str) -> Iterator[tuple[int, int, str, int]]:
     menus, forms and comments are one tag each. Words after the end of a link or
     another inline element count as words of the block around it.
     """
+    return _tokens(_pieces(page))
+
+
+def _tokens(pieces: Iterable[tuple[re.Match, int, str]]) -> Iterator[tuple[int, int, str, int]]:
     context = block = _START
-    for m in _TOKEN.finditer(page):
+    for m, end, aside in pieces:
         text = m[0]
-        if m[2]:
+        if m[2] and not aside:
             mark = _CLASS.search(m[3])
             key = ("/" if text[1] == "/" else "") + m[2].lower() + (f".{mark[1].lower()}" if mark else "")
             if not is_inline(key):
                 block = key
             context = block if key[0] == "/" else key
-            yield m.start(), m.end(), key, 0
+            yield m.start(), end, key, 0
         elif text[0] == "<" and len(text) > 1:
-            if m[1]:
-                context = block = f"/{m[1].lower()}"
-            yield m.start(), m.end(), f"<{(m[1] or '!').lower()}>", 0
+            if aside:
+                context = block = f"/{aside}"
+            yield m.start(), end, f"<{aside or '!'}>", 0
         elif words := len(text.split()):
-            yield m.start(), m.end(), context, words
+            yield m.start(), end, context, words
 
 
 @dataclass(frozen=True)
@@ -106,24 +178,30 @@ def whole_run(found: list[tuple[int, int, str, int]], a: int, b: int) -> tuple[i
 
 def visible_text(part: str) -> str:
     """Text of a piece of markup: references decoded, white space and block ends turned into one space."""
-    def gap(m: re.Match) -> str:
-        if m[2]:
-            return "" if m[2].lower() in _INLINE else " "
-        return " " if m[1] or m[0][:2] in ("<!", "<?") else m[0]
+    return _text(_pieces(part))
+
 
-    return " ".join(html.unescape(_TOKEN.sub(gap, part)).split())
+def _text(pieces: Iterable[tuple[re.Match, int, str]]) -> str:
+    out = []
+    for m, _, aside in pieces:
+        if m[2] and not aside:
+            out.append("" if m[2].lower() in _INLINE else " ")
+        else:
+            out.append(" " if aside or m[0][:2] in ("<!", "<?") else m[0])
+    return " ".join(html.unescape("".join(out)).split())
 
 
 def main_text(page: str | None, weights: RunWeights) -> str:
     """The page's main text; empty for null, empty or wordless pages."""
     if not page:
         return ""
-    found = list(tokens(page))
+    pieces = list(_pieces(page))
+    found = list(_tokens(pieces))
     a, b = best_run([weights.score(key, words) for _, _, key, words in found])
     if not b:
         return ""
     a, b = whole_run(found, a, b)
-    return visible_text(page[found[a][0]:found[b - 1][1]])
+    return _text(p for p in pieces if found[a][0] <= p[0].start() < found[b - 1][1])
 
 
 def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> RunWeights:
