@@ -205,14 +205,15 @@ def main_text(page: str | None, weights: RunWeights) -> str:
 
 
 def fit_weights(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> RunWeights:
-    """Count weights on those of about ``sample_pages`` pages that have exactly one article element.
+    """Count weights on about ``sample_pages`` of the pages that have exactly one article element, or all of fewer.
 
     Without such pages every word scores 1 and every tag -1.
     """
     ship_library(pages.sparkSession)
     low = F.lower("html")
-    sample = hashed_sample(pages.select("page_id", "html"), sample_pages, "page_id").select("html").filter(
+    marked = pages.select("page_id", "html").filter(
         (F.regexp_count(low, F.lit("<article[ >]")) == 1) & (F.regexp_count(low, F.lit("</article>")) == 1))
+    sample = hashed_sample(marked, sample_pages, "page_id").select("html")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
