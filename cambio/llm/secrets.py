@@ -26,8 +26,14 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)KEY-----([A-Za-z0-9+/=\s]+)-----END \1KEY-----")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|AAAA|b3BlbnNzaC)[A-Za-z0-9+/]{40,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
+#: Line breaks in keys can be escaped, as in JSON and in settings files; so can slashes.
+_ESCAPE = r"\\++[nrt/]"
+_BLOCK = re.compile(rf"-----BEGIN ([A-Z ]*)KEY-----((?:[A-Za-z0-9+/=\s]++|{_ESCAPE})++)-----END \1KEY-----")
+_NEXT_LINE = re.compile(r"[\x20\t]*(?:\\+[nr]|[\r\n])(?:\\+[nrt]|\s)*([A-Za-z0-9+/]+={0,2})")
+_ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|AAAA|b3BlbnNzaC)[A-Za-z0-9+/]{40,}={0,2}|(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
+#: Parts of certificates and other signed statements, which are public.
+_SIGNED = [0x30, 0x30, 3]
+_SSH = b"openssh-key-v1\0"
 
 
 def _value(data: bytes, at: int) -> tuple[int, int, int]:
@@ -45,9 +51,31 @@ def _value(data: bytes, at: int) -> tuple[int, int, int]:
     return data[at], start, start + size
 
 
+def _strings_end(data: bytes, at: int, count: int) -> int:
+    """Where ``count`` strings with their lengths before them end, or a place after the data if it is cut short."""
+    for _ in range(count):
+        if at + 4 > len(data):
+            return at + 4
+        at += 4 + int.from_bytes(data[at:at + 4], "big")
+    return at
+
+
+def key_size(data: bytes) -> int:
+    """Bytes that a key takes by the lengths at its start; more than there are if it is cut short, 0 if it is no key."""
+    if data.startswith(_SSH):
+        at = _strings_end(data, len(_SSH), 3)
+        if at + 4 > len(data):
+            return at + 4
+        return _strings_end(data, at + 4, int.from_bytes(data[at:at + 4], "big") + 1)
+    if data[:1] != b"\x30" or len(data) < 6:
+        return 0
+    n = data[1] & 127 if data[1] > 127 else 0
+    return 2 + n + int.from_bytes(data[2:2 + n], "big") if 1 <= n <= 4 else 2 + data[1] if data[1] < 128 else 0
+
+
 def is_key(data: bytes) -> bool:
     """True for an SSH key, or a sequence whose parts fill it exactly and which holds an integer or a key's bits."""
-    if data.startswith(b"openssh-key-v1\0") or data[:4] == b"\0\0\0\x07" and data[4:8] == b"ssh-":
+    if data.startswith(_SSH) or data[:4] == b"\0\0\0\x07" and data[4:8] == b"ssh-":
         return True
     try:
         tag, at, end = _value(data, 0)
@@ -55,7 +83,7 @@ def is_key(data: bytes) -> bool:
         while at < end:
             part, _, at = _value(data, at)
             inner.append(part)
-        return tag == 0x30 and end == len(data) and len(inner) > 1 and bool({2, 3, 4} & set(inner))
+        return tag == 0x30 and end == len(data) and len(inner) > 1 and bool({2, 3, 4} & set(inner)) and inner != _SIGNED
     except ValueError:
         return False
 
@@ -77,16 +105,35 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _key_end(text: str, first: re.Match) -> int:
+    """Where the key that starts with the line ``first`` ends, there or on a later line; 0 if it is no key."""
+    chars, end = first[0], first.end()
+    while chars[0] != "3" and chars[-1] != "=":
+        needed = -(-4 * key_size(_decoded(chars[:len(chars) // 4 * 4])) // 3)
+        lines, have, at = [chars], len(chars), end
+        while have < needed and (line := _NEXT_LINE.match(text, at)):
+            lines.append(line[1])
+            have, at = have + len(line[1]), line.end()
+        if len(lines) == 1 or have < needed:
+            break
+        chars, end = "".join(lines), at
+    if is_key(_decoded(chars)) and len(chars) > len(first[0]):
+        return end
+    return first.end() if is_key(_decoded(first[0])) else 0
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """Spans as (start, place in KINDS, end), sorted."""
     out = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     out += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     out += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if "-----BEGIN " in text:
-        out += [(m.start(), 3, m.end()) for m in _BLOCK.finditer(text) if is_key(_decoded(re.sub(r"\s", "", m[2])))]
+        out += [(m.start(), 3, m.end()) for m in _BLOCK.finditer(text) if is_key(_decoded(re.sub(r"\\+[nrt]?|\s", "", m[2])))]
     blocks = [(a, b) for a, k, b in out if k == 3]
-    out += [(m.start(), 3, m.end()) for m in _ENCODED.finditer(text)
-            if not any(a <= m.start() < b for a, b in blocks) and is_key(_decoded(m[0]))]
+    for m in _ENCODED.finditer(text):
+        if not any(a <= m.start() < b for a, b in blocks) and (end := _key_end(text, m)):
+            out.append((m.start(), 3, end))
+            blocks.append((m.start(), end))
     if "eyJ" in text:
         out += [(m.start(), 4, m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
     return sorted(out)
