@@ -4,7 +4,8 @@ Fixed phrases name a licence wherever their words stand together. Longer
 statements are templates: the words of the templates that are rarest in the
 corpus are looked up in each text, every occurrence votes for the place where
 its template would start, and templates whose rare words agree on a place are
-verified by their mandatory phrase at exactly that place.
+verified by their mandatory phrase at exactly that place. Titles of licences are
+templates that are all phrase. Identifier lines are read by their own grammar.
 
 All of it runs as DataFrame functions. Only document frequencies of the
 templates' own words, a fixed number of rows, reach the driver.
@@ -33,10 +34,20 @@ TEMPLATES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use"),
     ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    *((label, title, title) for label, title in [
+        ("mit", "mit license"), ("apache", "apache license"), ("apache", "apache 2 0"), ("lgpl", "lesser general public license"),
+        ("cc-by", "creative commons attribution"), ("cc-by-nc", "cc by nc"), ("cc-by-nc", "creative commons attribution noncommercial"),
+        ("cc-by-sa", "cc by sa"), ("cc-by-sa", "creative commons attribution sharealike"), ("bsd", "bsd license"),
+        ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("mpl", "mozilla public license")]),
 ]
-#: Rare words looked up for each template; so many of them, or all but one of fewer, must agree on a place.
+#: Rare words looked up for each template. As many as its mandatory phrase has, or all but one if it has more, must agree on a place.
 RARE_WORDS = 4
 
+_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+#: The expression of an identifier line: identifiers joined by operators, some in brackets.
+_EXPRESSION = (rf"""(?i:SPDX-License-Identifier)["']?[ \t]*[:=][ \t]*["']?((?:\([ \t]*)*{_ID}"""
+               rf"""(?:[ \t)]*[ \t)](?:OR|AND|WITH)[ \t(]+{_ID})*)""")
+
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -53,6 +64,16 @@ def document_frequencies(texts: DataFrame) -> dict[str, int]:
     return dict.fromkeys(words, 0) | {r["word"]: r["n"] for r in found.groupBy("word").agg(F.count("*").alias("n")).collect()}
 
 
+def identified(text: Column) -> Column:
+    """Labels of the licences in a text's identifier lines: their identifiers in lower case without versions."""
+    def labels(expression: Column) -> Column:
+        names = F.regexp_extract_all(F.regexp_replace(expression, rf"[ \t)]WITH[ \t(]+{_ID}", " "), F.lit(_ID), F.lit(0))
+        return F.transform(F.filter(names, lambda n: ~n.isin("OR", "AND")),
+                           lambda n: F.regexp_replace(ascii_lower(n), r"(-[0-9].*|\+)$", ""))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_EXPRESSION), F.lit(1)), labels))
+
+
 def _places(words: Column, phrase: str) -> Column:
     """All positions where the phrase's words stand in a row."""
     parts = phrase.split()
@@ -67,10 +88,10 @@ def find_licences(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_words; n_base, the places of fixed phrases, first_word and
     last_word, where the first and last of them start (null without any);
     base_labels and labels, those of phrases and all, sorted and joined by
-    commas; and score: 1 with a phrase, else the largest share of a verified
+    commas; and score: 1 with a phrase or an identifier line, else the largest share of a verified
     template's rare words that agree, 0 without any.
     """
-    texts = docs.select("doc_id", spaced_words(F.col("text")).alias("spaced"))
+    texts = docs.select("doc_id", "text", spaced_words(F.col("text")).alias("spaced"))
     seen = document_frequencies(texts)
 
     postings, rules = [], []
@@ -80,27 +101,30 @@ def find_licences(docs: DataFrame) -> DataFrame:
         postings += [(parts[i], k, i) for i in rare]
         at = next(i for i in range(len(parts)) if parts[i:i + len(phrase.split())] == phrase.split())
         rules.append((label, phrase.split(), at, len(rare)))
-    needed = RARE_WORDS - 1
+    needed = F.array(*(F.lit(min(len(phrase), RARE_WORDS - 1)) for _, phrase, _, _ in rules))
     by_word = {w: [(k, i) for v, k, i in postings if v == w] for w in sorted({p[0] for p in postings})}
     index = F.create_map(*(x for w, v in by_word.items() for x in (
         F.lit(w), F.array(*(F.struct(F.lit(k).alias("template"), F.lit(i).alias("offset")) for k, i in v)))))
-    phrases = [F.col("spaced").contains(f" {p} ") for p in [*PHRASES, *{p for _, _, p in TEMPLATES}]]
-    suspect = reduce(lambda a, b: a | b, phrases)
+    phrases = {f" {p} " for p in [*PHRASES, *(p for _, _, p in TEMPLATES)]}
+    shortest = sorted(p for p in phrases if not any(q in p for q in phrases - {p}))
+    suspect = reduce(lambda a, b: a | b, (F.col("spaced").contains(p) for p in shortest))
 
     words = F.filter(F.split("spaced", " "), lambda w: w != "")
     rows = texts.select("doc_id", (F.char_length("spaced") - F.char_length(F.replace("spaced", F.lit(" "), F.lit("")))
-                                   - 1).cast("bigint").alias("n_words"), F.when(suspect, words).alias("words"))
+                                   - 1).cast("bigint").alias("n_words"), F.when(suspect, words).alias("words"),
+                        F.when(F.col("spaced").contains(" spdx license identifier "), identified(F.col("text"))).alias("identified"))
 
     hits = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("w"), i.alias("i"))),
                     lambda x: x["w"].isin(list(by_word)))
     votes = F.array_sort(F.flatten(F.transform(hits, lambda x: F.transform(F.element_at(index, x["w"]), lambda p: F.struct(
         p["template"].alias("template"), (x["i"] - p["offset"]).alias("start"))))))
     rows = rows.withColumn("votes", F.when(F.col("words").isNotNull(), votes))
-    # votes are sorted, so as many equal ones as needed stand next to each other
+    # votes are sorted, so equal ones stand next to each other
     agreed = F.filter(F.transform("votes", lambda v, i: F.struct(
         v["template"].alias("template"), v["start"].alias("start"),
-        F.when(F.get(F.col("votes"), i + needed) == v, needed + 1).when(F.get(F.col("votes"), i + needed - 1) == v, needed)
-        .alias("n"))), lambda v: v["n"].isNotNull())
+        reduce(lambda case, n: case.when(F.get(F.col("votes"), i + n - 1) == v, n), range(RARE_WORDS - 1, 1, -1),
+               F.when(F.get(F.col("votes"), i + RARE_WORDS - 1) == v, RARE_WORDS)).otherwise(1).alias("n"))),
+        lambda v: v["n"] >= F.get(needed, v["template"]))
     rows = rows.withColumn("agreed", agreed)
 
     def verified(v: Column) -> Column:
@@ -115,7 +139,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     found = F.filter(F.transform("agreed", lambda v: F.struct(
         verified(v).alias("label"), (v["n"] / F.get(shares, v["template"])).alias("share"))), lambda x: x["label"].isNotNull())
     places = [_places(F.col("words"), p) for p in PHRASES]
-    rows = rows.select("doc_id", "n_words", F.coalesce(found, F.array().cast("array<struct<label:string,share:double>>")).alias("found"),
+    none = F.array().cast("array<struct<label:string,share:double>>")
+    named = F.transform("identified", lambda x: F.struct(x.alias("label"), F.lit(1.0).alias("share")))
+    rows = rows.select("doc_id", "n_words", F.concat(F.coalesce(found, none), F.coalesce(named, none)).alias("found"),
                        *(F.coalesce(p, F.array().cast("array<int>")).alias(f"p{k}") for k, p in enumerate(places)))
     own = [f"p{k}" for k in range(len(places))]
     base = F.filter(F.array(*(F.when(F.size(p) > 0, F.lit(label)) for p, label in zip(own, PHRASES.values()))), lambda x: x.isNotNull())
