@@ -5,8 +5,8 @@ strict forms and looser ones. Labelers vote on each span: its form, gazetteers
 of endings, issuers and area codes, and words around it. Expectation
 maximisation estimates from all votes of the corpus how reliable each labeler
 is, with no labels given, and a logistic span classifier is trained on the
-outcome. Strict forms are always reported, looser ones if the classifier
-accepts them.
+outcome. Strict forms are always reported, looser ones if they are well formed
+and the classifier accepts them.
 
 Texts are processed with DataFrame functions only. The votes of all spans are
 counted by pattern, of which there are at most 32 for each kind; only these
@@ -34,9 +34,11 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _SPELLED = r"\b[A-Za-z0-9._%+-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\x20?[(\[]dot[)\]]\x20?[A-Za-z0-9-]{1,63}){1,8}"
 _NATIONAL = r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9.-])"
 
-#: Gazetteers: usual endings of addresses, first digits of card issuers, codes of countries and free numbers.
+#: Gazetteers: usual endings of addresses, first digits of card issuers, codes of countries and areas.
 _KNOWN = [r"(?i)(?:\.|dot[)\]]\x20?)(?:com|org|net|edu|gov|io|info|de|fr|es|uk|eu)$", r"^(?:10|127|172|192|8|1)\.",
-          r"^(?:4|5[1-5]|3[47]|6011|2[2-7])", r"^(?:\+(?:1|33|34|44|49)\b|\(?(?:800|888|877|866|212|415|555))"]
+          r"^(?:4|5[1-5]|3[47]|6011|2[2-7])", r"^(?:\+(?:1|33|34|44|49)\b|\(?[2-9](?!11)[0-8][0-9])"]
+#: What a well-formed span of each kind has, in strict and looser forms alike: an ending in letters, or a number that can be dialled.
+_FORM = [r"[A-Za-z]{2,}$", r"^[1-9]", r"^[1-9]", r"^(?:\+[1-9]|\(?[2-9][0-9]{2}[).-]\x20?[2-9](?!11))"]
 #: Words before a span that speak for its kind.
 _CONTEXT = [r"(?i)\b(?:e-?mail|mail|contact|write)\b", r"(?i)\b(?:ip|host|server|address)\b",
             r"(?i)\b(?:card|visa|mastercard|credit|payment)\b", r"(?i)\b(?:phone|tel|call|mobile|fax)\b"]
@@ -80,7 +82,7 @@ def _spans(text: Column, kind: int, pattern: str, worth: Column, valid, strict:
         end = m["start"] + F.char_length(m["text"])
         before = F.substring(text, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT_CHARS)))
         return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), end.alias("end"),
-                        F.lit(strict).alias("strict"), F.lit(strict).alias("form"), m["text"].rlike(_KNOWN[kind]).alias("known"),
+                        F.lit(strict).alias("strict"), m["text"].rlike(_FORM[kind]).alias("form"), m["text"].rlike(_KNOWN[kind]).alias("known"),
                         before.rlike(_CONTEXT[kind]).alias("context"), (~before.rlike(r"[\p{L}\p{N}]$")).alias("alone"))
 
     return F.when(worth, F.transform(F.filter(matches(text, pattern), lambda m: valid(m["text"])), judge)).otherwise(
@@ -178,4 +180,4 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return proposed.select(
         "doc_id", *(number(k).alias(f"n_{name}") for k, name in enumerate(KINDS)),
         F.sha2(listed(F.col("strict")).cast("binary"), 256).alias("base_sha256"),
-        listed(F.concat("strict", F.filter("loose", lambda x: logit(x) > 0))).alias("spans"))
+        listed(F.concat("strict", F.filter("loose", lambda x: x["form"] & (logit(x) > 0)))).alias("spans"))
