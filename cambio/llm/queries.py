@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.llm import (exact_copies, licences, main_text, mixing, near_copies, packing, personal_data, quality, secrets,
-                        vector_search)
+from cambio.llm import (exact_copies, licences, main_text, mixing, near_copies, packing, periodic_runs, personal_data, phrases,
+                        quality, secrets, sharding, vector_search)
 from cambio.llm.sampling import hashed_sample
 
 #: Shares of the tokens that each language should have in a mixture.
@@ -96,3 +96,25 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents."""
     return personal_data.find_personal_data(read(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in forty shards whose row counts differ by one at most."""
+    return sharding.shard_documents(read(spark, folder, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The repeated stretches of all texts: how many, the one with the most periods, and digests of all and of the text without them."""
+    found = periodic_runs.find_periodic_runs(docs).withColumn("best", periodic_runs.strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that stick together most in each language."""
+    return phrases.mine_phrases(read(spark, folder, "documents"))

@@ -59,15 +59,22 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a column in order, and the n + 1 word offsets of its rows.
-
-    Words are runs of bytes other than space and 0x09-0x0D.
-    """
-    raw, bounds = text_bytes(column)
+def slices_by_bytes(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces whose texts have about ``size`` bytes; a longer text is a piece of its own."""
+    for batch in batches:
+        bounds = text_bytes(batch.column(column))[1]
+        first = 0
+        while first < len(batch):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
+def word_bounds(raw: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in the bytes of texts, which ``bounds`` separates; ``space`` flags the bytes between words."""
     if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    inside = ~_SPACE[raw]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    inside = ~space[raw]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -75,17 +82,31 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inner = inner[(inner > 0) & (inner < len(raw))]
     opens[inner] = inside[inner]
     closes[inner - 1] = inside[inner - 1]
-    start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def hash_words(raw: np.ndarray, start: np.ndarray, end: np.ndarray, fold: np.ndarray = _LOWER) -> np.ndarray:
+    """Hashes of the words between the given bytes, each byte read as ``fold`` says."""
     out = np.empty(len(start), np.uint64)
     for lo in range(0, len(start), _WINDOW):
         hi = min(lo + _WINDOW, len(start))
         first, last = start[lo], end[hi - 1]
         up, down = _powers(last - first + 1)
         total = np.zeros(last - first + 1, np.uint64)
-        np.cumsum(_BYTES[_LOWER[raw[first:last]]] * up[:last - first], out=total[1:])
+        np.cumsum(_BYTES[fold[raw[first:last]]] * up[:last - first], out=total[1:])
         a = start[lo:hi] - first
         out[lo:hi] = mix((total[end[lo:hi] - first] - total[a]) * down[a])
-    return out, np.searchsorted(start, bounds)
+    return out
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column in order, and the n + 1 word offsets of its rows.
+
+    Words are runs of bytes other than space and 0x09-0x0D.
+    """
+    raw, bounds = text_bytes(column)
+    start, end = word_bounds(raw, bounds)
+    return hash_words(raw, start, end), np.searchsorted(start, bounds)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
