@@ -15,6 +15,7 @@ exact. Counts are added up where the words lie before they are shuffled.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -111,8 +112,9 @@ def _has(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _count(often: np.ndarray, finished: np.ndarray, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Count the phrases both of whose parts are in ``often``, unless both are in ``finished``."""
+    packed = [zlib.compress(bitmap, 1) for bitmap in (often, finished)]
 
-    def in_line(line: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def in_line(line: np.ndarray, often: np.ndarray, finished: np.ndarray) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(line)
         part = line[at]
         kept = _has(often, part)
@@ -137,6 +139,7 @@ def _count(often: np.ndarray, finished: np.ndarray, longest: int) -> Callable[[I
             done = _has(finished, part)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmaps = [np.frombuffer(zlib.decompress(p), np.uint8) for p in packed]
         for batch in batches:
             lists = batch.column("ids")
             line, ends = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
@@ -144,7 +147,7 @@ def _count(often: np.ndarray, finished: np.ndarray, longest: int) -> Callable[[I
             first = 0
             while first < len(line):
                 last = ends[min(np.searchsorted(ends, first + _PIECE), len(ends) - 1)]
-                yield from in_line(line[first:last])
+                yield from in_line(line[first:last], *bitmaps)
                 first = last
 
     return count
