@@ -225,7 +225,7 @@ def _scored(phrases: DataFrame, words: DataFrame, totals: DataFrame) -> DataFram
         "id", "lang", "words", "a", "weakest.l", "weakest.r", "n", "weakest.score")
 
 
-def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, shards: int = 4, bits: int = 26) -> DataFrame:
+def mine_phrases(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, shards: int = 2, bits: int = 26) -> DataFrame:
     """The phrases of 2 to ``longest`` words that stick together most, for each language of ``docs`` (lang, text).
 
     A-Z count as a-z, a null language as ``und``. Phrases don't reach across
