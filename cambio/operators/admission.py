@@ -11,9 +11,12 @@ Most orders need no fold. Balances only fall during admission, so an order is
 surely denied if its reserve exceeds what the orders that surely passed before
 it leave, and surely active if it fits even when every undecided order before
 it passes as well. Both are running sums per account, which spread a busy
-account over many tasks. The few orders left are folded by client in order_id
-order, on top of the sure reserves, by a grouped Arrow function that streams
-record batches; the fold fails if order ids do not arrive increasing.
+account over many tasks. Passes repeat that while they decide most of what is
+open. Only undecided orders go on to the next pass, with the funds left to them;
+what others froze goes along once, as a sum where no undecided order of the
+account is near. The few orders left are folded by client in order_id order by a
+grouped Arrow function that streams record batches; the fold fails if order ids
+do not arrive increasing.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from __future__ import annotations
 import decimal
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 
 from cambio.functions.money import BALANCE_TYPE, zero
 from cambio.operators.counting import receiving_accounts
-from cambio.operators.scans import prefix_scan
+from cambio.operators.scans import id_bucket, prefix_scan
 from cambio.session import cut_lineage, ship_library
 
 DECISION_SCHEMA = (
@@ -37,9 +41,9 @@ DECISION_SCHEMA = (
     "reserve_amt decimal(22,12), decision string, reason string, "
     "own_balance_after decimal(22,12), own_frozen_after decimal(22,12)")
 
-# The sums of sure reserves before an order, and of those still undecided, on the accounts it touches.
-_BEFORE = ["own_sure", "own_open", "tested_sure", "tested_open"]
-_SURE_PASSES = 2
+#: What a pass knows of an undecided order; funds are what the orders that passed before it leave.
+OPEN_COLUMNS = ["order_id", "client_id", "account_id", "tested_account_id", "reserve_amt", "own_funds", "tested_funds"]
+_MOST_PASSES = 6
 
 
 def _fold_client(key: tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,41 +67,71 @@ def _fold_client(key: tuple[Any, ...], batches: Iterator[pa.RecordBatch]) -> Ite
                 frozen[own] = ctx.add(frozen[own], reserve)
             ids.append(order_id)
             decisions.append("ACTIVE" if active else "DENIED")
-        yield pa.RecordBatch.from_pydict({"order_id": ids, "folded": decisions}, schema=_FOLDED)
+        yield pa.RecordBatch.from_pydict({"order_id": ids, "decision": decisions}, schema=_FOLDED)
 
 
-_FOLD_COLUMNS = ["order_id", "account_id", "tested_account_id", "reserve_amt", "own_funds", "tested_funds"]
-_FOLDED = pa.schema([("order_id", pa.int64()), ("folded", pa.string())])
+_FOLD_COLUMNS = [c for c in OPEN_COLUMNS if c != "client_id"]
+_FOLDED = pa.schema([("order_id", pa.int64()), ("decision", pa.string())])
 
 
-def reserves_before(orders: DataFrame) -> DataFrame:
-    """Add the sums in _BEFORE over the earlier orders that pay from the own and from the tested account."""
-    def paid(state: Column) -> Column:
-        return F.when(state, F.col("reserve_amt")).otherwise(zero()).cast(BALANCE_TYPE)
+def _frozen_near(passed: DataFrame, undecided: DataFrame) -> DataFrame:
+    """What passed orders froze on the accounts that undecided orders touch: account_id, order_id, reserve_amt.
 
+    Orders in a range of ids that holds no undecided order of the account are summed up.
+    """
+    touched = undecided.select("order_id", F.explode(F.array("account_id", "tested_account_id")).alias("account_id"))
+    near = touched.select("account_id", id_bucket("order_id").alias("_bucket"), F.lit(True).alias("_near")).distinct()
+    kept = passed.join(touched.select("account_id").distinct(), "account_id", "left_semi").withColumn(
+        "_bucket", id_bucket("order_id")).join(near, ["account_id", "_bucket"], "left")
+    alone = F.when(F.col("_near"), F.col("order_id"))
+    return kept.groupBy("account_id", "_bucket", alone.alias("_alone")).agg(
+        F.min("order_id").alias("order_id"), F.sum("reserve_amt").cast(BALANCE_TYPE).alias("reserve_amt")).select(
+        "account_id", "order_id", "reserve_amt")
+
+
+def with_funds_left(undecided: DataFrame, passed: DataFrame | None) -> DataFrame:
+    """Take what ``passed`` orders froze before each undecided order off its funds.
+
+    Adds own_open and tested_open, the reserves of the undecided orders before it on either account.
+    """
     own, tested = F.col("account_id"), F.col("tested_account_id")
-    pays = F.struct(own.alias("_on"), paid(F.col("decision").eqNullSafe("ACTIVE")).alias("_sure"),
-                    paid(F.col("decision").isNull()).alias("_open"))
-    looks = F.struct(tested.alias("_on"), zero().alias("_sure"), zero().alias("_open"))
-    touched = orders.select("order_id", F.struct(*orders.columns).alias("_order"), F.inline(
-        F.when(tested != own, F.array(pays, looks)).otherwise(F.array(pays))))
-    scanned = prefix_scan(touched, ["_on"], "order_id", ["_sure", "_open"], ["_sure_before", "_open_before"],
-                          inclusive=False)
-    is_own = F.col("_on") == F.col("_order.account_id")
-    sums = scanned.groupBy("order_id").agg(F.any_value("_order").alias("_order"), *[
-        F.max(F.when(side, F.coalesce(value, zero()))).alias(name) for name, side, value in zip(
-            _BEFORE, [is_own, is_own, ~is_own, ~is_own], ["_sure_before", "_open_before"] * 2)])
-    return sums.select("_order.*", "own_sure", "own_open", F.coalesce("tested_sure", "own_sure").alias("tested_sure"),
+
+    def row(account: Column, side: str, waiting: Column) -> Column:
+        return F.struct(account.alias("_on"), F.lit(side).alias("_side"), zero().cast(BALANCE_TYPE).alias("_sure"),
+                        waiting.cast(BALANCE_TYPE).alias("_open"))
+
+    pays, looks = row(own, "own", F.col("reserve_amt")), row(tested, "tested", zero())
+    rows = undecided.select(*OPEN_COLUMNS, F.inline(F.when(tested != own, F.array(pays, looks)).otherwise(F.array(pays))))
+    if passed is not None:
+        frozen = _frozen_near(passed, undecided).select(
+            "order_id", F.col("account_id").alias("_on"), F.col("reserve_amt").alias("_sure"), zero().cast(BALANCE_TYPE).alias("_open"))
+        rows = rows.unionByName(frozen, allowMissingColumns=True)
+    scanned = prefix_scan(rows, ["_on"], "order_id", ["_sure", "_open"], ["_sure_before", "_open_before"], inclusive=False)
+    scanned = scanned.filter(F.col("_side").isNotNull()).fillna(0, ["_sure_before", "_open_before"])
+    on = lambda side, value: F.max(F.when(F.col("_side") == side, F.col(value)))
+    sums = scanned.groupBy(*OPEN_COLUMNS).agg(
+        *[on(side, f"_{what}_before").alias(f"{side}_{what}") for side in ("own", "tested") for what in ("sure", "open")])
+    left = lambda side: (F.col(f"{side}_funds") - F.coalesce(f"{side}_sure", "own_sure")).cast(BALANCE_TYPE)
+    return sums.select(*OPEN_COLUMNS[:5], left("own").alias("own_funds"), left("tested").alias("tested_funds"), "own_open",
                        F.coalesce("tested_open", "own_open").alias("tested_open"))
 
 
-def decide_sure_orders(orders: DataFrame) -> DataFrame:
-    """Set the decision of undecided orders whose outcome no other undecided order can change."""
+def decide_sure_orders(undecided: DataFrame, passed: DataFrame | None = None) -> DataFrame:
+    """Decide the orders whose outcome no other undecided order can change; ``decision`` stays NULL for the rest."""
     need = F.col("reserve_amt")
-    own, tested = F.col("own_balance0") - F.col("own_sure"), F.col("tested_balance0") - F.col("tested_sure")
-    decided = F.when((need > own) | (need > tested), "DENIED").when(
-        (need <= own - F.col("own_open")) & (need <= tested - F.col("tested_open")), "ACTIVE")
-    return reserves_before(orders).withColumn("decision", F.coalesce("decision", decided)).drop(*_BEFORE)
+    decided = F.when((need > F.col("own_funds")) | (need > F.col("tested_funds")), "DENIED").when(
+        (need <= F.col("own_funds") - F.col("own_open")) & (need <= F.col("tested_funds") - F.col("tested_open")), "ACTIVE")
+    return with_funds_left(undecided, passed).select(*OPEN_COLUMNS, decided.alias("decision"))
+
+
+def decide_by_totals(undecided: DataFrame) -> DataFrame:
+    """Decide the orders that fit even if every order on the accounts they touch passes; no order in time is needed."""
+    totals = undecided.groupBy("account_id").agg(F.sum("reserve_amt").alias("_total"))
+    tested = totals.select(F.col("account_id").alias("tested_account_id"), F.col("_total").alias("_tested"))
+    elsewhere = F.when(F.col("tested_account_id") != F.col("account_id"), F.coalesce("_tested", zero()) + F.col("reserve_amt"))
+    fits = (F.col("_total") <= F.col("own_funds")) & (F.coalesce(elsewhere, "_total") <= F.col("tested_funds"))
+    return undecided.join(totals, "account_id").join(tested, "tested_account_id", "left").select(
+        *OPEN_COLUMNS, F.when(fits, "ACTIVE").alias("decision"))
 
 
 def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame,
@@ -119,12 +153,13 @@ def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame
     return o.join(own_bal, "account_id", "left").join(tested_bal, "tested_account_id", "left")
 
 
-def admit_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
-                 partitions: int | None = None, own_funds_only: bool = False) -> DataFrame:
-    """One decision row per counted order (see DECISION_SCHEMA).
+def decide_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame, partitions: int | None = None,
+                  own_funds_only: bool = False, fold_rows: int = 100_000) -> DataFrame:
+    """Counted orders with their decision, the accounts they touch and the funds these opened with.
 
     ``reserved`` comes from order_reserve; ``balances`` are the balances to
-    start from (after transfers).
+    start from (after transfers). Once ``fold_rows`` orders or fewer are open, they
+    are folded, since another pass would cost more.
     """
     spark = reserved.sparkSession
     ship_library(spark)
@@ -135,29 +170,55 @@ def admit_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
         "order_id", "client_id", "account_id", "order_type_code", "reserve_amt", "receiving_account_id",
         "tested_account_id", "own_balance0", "own_frozen0", "tested_balance0",
         F.when(hopeless, "DENIED").alias("decision"))
-    for _ in range(_SURE_PASSES):
-        orders = cut_lineage(decide_sure_orders(orders))
-    orders = cut_lineage(reserves_before(orders))
+    orders = cut_lineage(orders)
     rest = orders.filter(F.col("decision").isNull()).select(
-        "client_id", *_FOLD_COLUMNS[:4], (F.col("own_balance0") - F.col("own_sure")).alias("own_funds"),
-        (F.col("tested_balance0") - F.col("tested_sure")).alias("tested_funds"))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folded = rest.repartition(n, "client_id").sortWithinPartitions("client_id", "order_id").groupBy(
-        "client_id").applyInArrow(_fold_client, "order_id long, folded string")
-    decided = orders.drop(*_BEFORE).join(folded, "order_id", "left").withColumn(
-        "decision", F.coalesce("decision", "folded")).drop("folded")
-    return _with_funds(decided)
-
-
-def _with_funds(decided: DataFrame) -> DataFrame:
-    """Add to decided orders the reason of a denial and the own account's funds after each."""
+        *OPEN_COLUMNS[:5], F.col("own_balance0").alias("own_funds"), F.col("tested_balance0").alias("tested_funds"))
+    done = cut_lineage(decide_by_totals(rest))
+    decisions, before = [done], None
+    for _ in range(_MOST_PASSES):
+        rest, passed = done.filter(F.col("decision").isNull()).drop("decision"), done.filter(F.col("decision") == "ACTIVE")
+        waiting = rest.count()
+        if waiting <= fold_rows or (before and 2 * waiting > before):
+            break
+        done, before = cut_lineage(decide_sure_orders(rest, passed)), waiting
+        decisions.append(done)
+    else:
+        rest, passed = done.filter(F.col("decision").isNull()).drop("decision"), done.filter(F.col("decision") == "ACTIVE")
+    decisions = [d.filter(F.col("decision").isNotNull()).select("order_id", "decision") for d in decisions]
+    if waiting:
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        decisions.append(with_funds_left(rest, passed).select(*OPEN_COLUMNS).repartition(n, "client_id").sortWithinPartitions(
+            "client_id", "order_id").groupBy("client_id").applyInArrow(_fold_client, "order_id long, decision string"))
+    found = reduce(DataFrame.unionByName, decisions).withColumnRenamed("decision", "_found")
+    return orders.join(found, "order_id", "left").withColumn("decision", F.coalesce("decision", "_found")).drop("_found")
+
+
+def admit_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
+                 partitions: int | None = None, own_funds_only: bool = False) -> DataFrame:
+    """One decision row per counted order, with the funds it leaves (see DECISION_SCHEMA)."""
+    return with_funds(cut_lineage(decide_orders(reserved, account, balances, partitions, own_funds_only)))
+
+
+def with_funds(decided: DataFrame) -> DataFrame:
+    """Add to decided orders the reason of a denial and the own account's funds after each.
+
+    One running sum of what passed orders froze; only orders denied for want of funds also look at the tested account.
+    """
     need, active = F.col("reserve_amt"), F.col("decision") == "ACTIVE"
+    own, tested = F.col("account_id"), F.col("tested_account_id")
+    paid = F.when(active, need).otherwise(zero()).cast(BALANCE_TYPE)
+    unsure = ~active & (need <= F.col("tested_balance0")) & (tested != own) & F.col("receiving_account_id").isNotNull()
+    row = lambda account, amount, looks: F.struct(account.alias("_on"), amount.alias("_paid"), F.lit(looks).alias("_looks"))
+    rows = decided.select("*", F.inline(F.when(unsure, F.array(
+        row(own, paid, False), row(tested, zero().cast(BALANCE_TYPE), True))).otherwise(F.array(row(own, paid, False)))))
+    scanned = prefix_scan(rows, ["_on"], "order_id", "_paid", "_before", inclusive=False).fillna(0, ["_before"])
+    looked = scanned.filter("_looks").select("order_id", F.col("_before").alias("_tested"))
+    left = F.col("tested_balance0") - F.coalesce("_tested", F.when(tested == own, F.col("_before")).otherwise(zero()))
     reason = F.when(active, None).when(need.isNull(), "no_status").when(
         F.col("receiving_account_id").isNull(), "no_receiving_account").when(
-        F.col("tested_balance0").isNull() | (need > F.col("tested_balance0") - F.col("tested_sure")),
-        "insufficient").otherwise("overdraft")
-    moved = F.col("own_sure") + F.when(active, need).otherwise(zero())
-    return reserves_before(decided).select(
+        F.col("tested_balance0").isNull() | (need > left), "insufficient").otherwise("overdraft")
+    moved = F.col("_before") + paid
+    return scanned.filter("NOT _looks").join(looked, "order_id", "left").select(
         "order_id", "client_id", "account_id", "order_type_code", need.cast(BALANCE_TYPE).alias("reserve_amt"),
         "decision", reason.alias("reason"), (F.col("own_balance0") - moved).cast(BALANCE_TYPE).alias("own_balance_after"),
         (F.col("own_frozen0") + moved).cast(BALANCE_TYPE).alias("own_frozen_after"))

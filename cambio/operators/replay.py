@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio.functions.money import BALANCE_TYPE, zero
-from cambio.operators.admission import admit_orders, balances_after_admission
+from cambio.operators.admission import balances_after_admission, decide_orders, with_funds
 from cambio.operators.counting import client_fees
 from cambio.operators.history import (
     client_status_history, close_versions, merge_client_history, order_status_events)
@@ -37,6 +37,8 @@ ORDER_COLUMNS = ["order_id", "client_id", "account_id", "order_type_code", "orde
                  "order_dttm", "expiration_dttm", "order_currency_id", "account_currency_id",
                  "base_currency_id", "quote_currency_id", "fee_rate", "reserve_amt"]
 
+DECIDED_COLUMNS = ["order_id", "account_id", "reserve_amt", "decision"]
+
 
 @dataclass
 class LedgerState:
@@ -45,7 +47,8 @@ class LedgerState:
     balances: DataFrame          # account_id, balance_amt, frozen_balance_amt after settlement
     client_history: DataFrame    # client status versions
     orders: DataFrame            # counted orders (ORDER_COLUMNS)
-    decisions: DataFrame         # admission decisions
+    decided: DataFrame           # order_id, account_id, reserve_amt, decision
+    decisions: DataFrame         # the same with the reason of a denial and the funds left
     order_events: DataFrame      # order status versions before closing
     postings: DataFrame          # settlement postings of this run
     admitted: DataFrame          # balances right after admission
@@ -80,20 +83,22 @@ def replay(account: DataFrame, fee_rate: DataFrame, client_status: DataFrame, tr
     if previous is not None:
         reserved = reserved.join(previous.orders.select("order_id"), "order_id", "left_anti")
     reserved = cut_lineage(reserved.select(*ORDER_COLUMNS))
-    decisions = cut_lineage(admit_orders(reserved, account, after_transfers))
-    admitted = balances_after_admission(after_transfers, decisions)
+    decided = cut_lineage(decide_orders(reserved, account, after_transfers))
+    decisions = with_funds(decided)
+    decided = decided.select(*DECIDED_COLUMNS)
+    admitted = balances_after_admission(after_transfers, decided)
     known = reserved if previous is None else previous.orders.unionByName(reserved)
     fees = client_fees(history, fee_rate)
     settled_before = None if previous is None else previous.postings.select("transaction_id").distinct()
     batch_trades = trades if settled_before is None else trades.join(settled_before, "transaction_id", "left_anti")
     postings = settle_trades(batch_trades, known, account, fees)
     balances = apply_postings(admitted, postings)
-    events = order_status_events(reserved, decisions, batch_trades)
+    events = order_status_events(reserved, decided, batch_trades)
     if previous is not None:
         events = _continue_events(previous.order_events, events, batch_trades, known)
-        decisions = previous.decisions.unionByName(decisions)
+        decisions, decided = previous.decisions.unionByName(decisions), previous.decided.unionByName(decided)
         postings = previous.postings.unionByName(postings)
-    return LedgerState(balances=balances, client_history=history, orders=known, decisions=decisions,
+    return LedgerState(balances=balances, client_history=history, orders=known, decided=decided, decisions=decisions,
                        order_events=events, postings=postings, admitted=admitted)
 
 

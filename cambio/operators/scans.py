@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 DEFAULT_BUCKET_IDS = 1 << 17
 
 
+def id_bucket(order: str, bucket_ids: int = DEFAULT_BUCKET_IDS) -> Column:
+    """The range of ids in which ``prefix_scan`` scans a row."""
+    return F.floor(F.col(order) / F.lit(bucket_ids))
+
 
 def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str | list[str], out: str | list[str],
                 how: str = "sum", inclusive: bool = True,
@@ -29,10 +33,12 @@ def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str |
     agg = {"sum": F.sum, "max": F.max}[how]
     values, outs = ([value], [out]) if isinstance(value, str) else (value, out)
     key_cols = list(keys or [])
-    work = df.withColumn("_scan_bucket", F.floor(F.col(order) / F.lit(bucket_ids)))
+    work = df.withColumn("_scan_bucket", id_bucket(order, bucket_ids))
     if not key_cols:
         work = work.withColumn("_scan_key", F.lit(0))
         key_cols = ["_scan_key"]
+    # dealt out once: rows and bucket totals are read from the same shuffle
+    work = work.repartition(*key_cols, "_scan_bucket")
     upper = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*key_cols, "_scan_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, upper)

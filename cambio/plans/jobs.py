@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cambio.operators import accounts, matching, quality, session
 from cambio.operators.changes import delete_where, insert_rows, update_where
-from cambio.operators.replay import LedgerState, replay
+from cambio.operators.replay import DECIDED_COLUMNS, LedgerState, replay
 from cambio.operators.settlement import settle_trades
 from cambio.plans.queries import Venue, venue as open_venue
 from cambio.session import checkpoint_dir, path_state
@@ -148,7 +148,7 @@ def write_state(state: LedgerState, folder: str) -> None:
 
 def read_state(spark: SparkSession, folder: str) -> LedgerState:
     parts = {name: read_table(spark, folder, name) for name in STATE_TABLES}
-    return LedgerState(admitted=parts["balances"], **parts)
+    return LedgerState(admitted=parts["balances"], decided=parts["decisions"].select(*DECIDED_COLUMNS), **parts)
 
 
 def replay_job(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> DataFrame:

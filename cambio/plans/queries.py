@@ -44,6 +44,10 @@ class Venue:
     def client_history(self) -> DataFrame:
         return history.client_status_history(self.t.raw("client_status"))
 
+    @cached_property
+    def decisions(self) -> DataFrame:
+        return cut_lineage(self.state.decisions)
+
     @cached_property
     def order_history(self) -> DataFrame:
         return cut_lineage(self.state.order_history)
@@ -120,18 +124,18 @@ def order_reserve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def admit_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return venue(spark, folder).state.decisions.select(
+    return venue(spark, folder).decisions.select(
         "order_id", "decision", "reserve_amt", "own_balance_after", "own_frozen_after")
 
 
 def compare_funds_checks(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
     own = admission.admit_orders(v.counted, v.t.account, apply_transfers(spark, folder), own_funds_only=True)
-    return admission.compare_funds_checks(v.state.decisions, own)
+    return admission.compare_funds_checks(v.decisions, own)
 
 
 def denied_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return admission.denied_orders(venue(spark, folder).state.decisions)
+    return admission.denied_orders(venue(spark, folder).decisions)
 
 
 def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +169,7 @@ def settle_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def settlement_violations(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
-    return settlement.settlement_violations(v.t.raw("trade"), v.counted, v.state.decisions, v.t.account, v.fees)
+    return settlement.settlement_violations(v.t.raw("trade"), v.counted, v.state.decided, v.t.account, v.fees)
 
 
 def replay_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +178,7 @@ def replay_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def frozen_residue(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
-    return settlement.frozen_residue(v.state.decisions, v.state.postings, v.t.raw("trade"))
+    return settlement.frozen_residue(v.state.decided, v.state.postings, v.t.raw("trade"))
 
 
 def self_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +348,7 @@ def expired_open_orders(spark: SparkSession, folder: str, as_of: str = "2024-07-
 
 def account_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
-    return reports.account_daily_balances(v.t.account, v.t.raw("transfer_operation"), v.state.decisions,
+    return reports.account_daily_balances(v.t.account, v.t.raw("transfer_operation"), v.state.decided,
                                           v.counted, v.state.postings, v.t.raw("trade"))
 
 

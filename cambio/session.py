@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,16 +81,15 @@ def path_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
+    """Write ``df`` to the session's checkpoint folder and go on from the files.
 
     Used for results that several later steps share and that are costly to
-    recompute (the admission fold). Fails if the session names no folder.
+    recompute. Later steps read only the columns they need, and a lost executor
+    costs only its own tasks.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/step-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()

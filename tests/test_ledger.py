@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cambio.operators.admission import decide_sure_orders
+from cambio.operators.admission import decide_orders, decide_sure_orders
 from cambio.operators.history import VERSION_COLUMNS
 from cambio.plans import queries as q
 from tests.brute import Ledger, match
@@ -32,6 +32,16 @@ def test_admission_matches_sequential_model(spark, folder):
     assert reasons == {oid: w["reason"] for oid, w in want.items() if w["decision"] == "DENIED"}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_decisions_do_not_depend_on_the_number_of_passes(spark, folder):
+    """Running sums decide the same as the fold of all open orders."""
+    v = q.venue(spark, data_dir(folder))
+    funds = q.apply_transfers(spark, data_dir(folder))
+    passes = decide_orders(v.counted, v.t.account, funds, fold_rows=0).select("order_id", "decision")
+    want = {k: w["decision"] for k, w in Ledger(data_dir(folder)).admit().items()}
+    assert {r["order_id"]: r["decision"] for r in passes.collect()} == want
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_settlement_matches_sequential_model(spark, folder):
     path = data_dir(folder)
@@ -120,12 +130,15 @@ def test_a_busy_client_leaves_few_orders_to_the_fold(spark):
     n = 2000
     orders = spark.range(n).select(
         F.col("id").alias("order_id"), F.lit(1).cast("bigint").alias("account_id"),
-        F.lit(1).cast("bigint").alias("tested_account_id"), F.lit(None).cast("string").alias("decision"),
+        F.lit(1).cast("bigint").alias("tested_account_id"), F.lit(1).cast("bigint").alias("client_id"),
         ((F.col("id") % 7) + 1).cast("decimal(22,12)").alias("reserve_amt"),
-        F.lit(1000).cast("decimal(22,12)").alias("own_balance0"), F.lit(1000).cast("decimal(22,12)").alias("tested_balance0"))
+        F.lit(1000).cast("decimal(22,12)").alias("own_funds"), F.lit(1000).cast("decimal(22,12)").alias("tested_funds"))
     once = decide_sure_orders(orders)
     assert once.filter("decision = 'ACTIVE'").count() == 250  # 35 rounds of 28 and 1 + 2 + 3 + 4 + 5 pass within 1000
-    left, want, got = 1000, {}, {r["order_id"]: r["decision"] for r in decide_sure_orders(once).collect()}
+    left, want, got = 1000, {}, {r["order_id"]: r["decision"] for r in once.collect()}
+    rest, passed = once.filter("decision IS NULL").drop("decision"), once.filter("decision = 'ACTIVE'")
+    again = {r["order_id"]: r["decision"] for r in decide_sure_orders(rest, passed).collect()}
+    got |= again
     for i in range(n):
         want[i] = "ACTIVE" if i % 7 + 1 <= left else "DENIED"
         left -= i % 7 + 1 if want[i] == "ACTIVE" else 0
