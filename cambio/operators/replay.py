@@ -16,7 +16,7 @@ session names a checkpoint folder, so the Python fold runs once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from cambio.functions.money import BALANCE_TYPE, zero
 from cambio.operators.admission import balances_after_admission, decide_orders, with_funds
 from cambio.operators.counting import client_fees
 from cambio.operators.history import (
-    client_status_history, close_versions, merge_client_history, order_status_events)
+    changed_client_versions, client_status_history, close_versions, merge_client_history, order_status_events)
 from cambio.operators.ledger import apply_transfers, order_reserve
 from cambio.operators.settlement import settle_trades
 from cambio.session import cut_lineage
@@ -52,6 +52,7 @@ class LedgerState:
     order_events: DataFrame      # order status versions before closing
     postings: DataFrame          # settlement postings of this run
     admitted: DataFrame          # balances right after admission
+    changes: LedgerState | None = None   # only what this batch added or changed
 
     @property
     def order_history(self) -> DataFrame:
@@ -76,6 +77,7 @@ def replay(account: DataFrame, fee_rate: DataFrame, client_status: DataFrame, tr
         history = client_status_history(client_status)
         start = account.select(*BALANCE_COLUMNS)
     else:
+        versions = changed_client_versions(previous.client_history, client_status)
         history = merge_client_history(previous.client_history, client_status)
         start = previous.balances
     after_transfers = apply_transfers(start, transfers)
@@ -94,16 +96,19 @@ def replay(account: DataFrame, fee_rate: DataFrame, client_status: DataFrame, tr
     postings = settle_trades(batch_trades, known, account, fees)
     balances = apply_postings(admitted, postings)
     events = order_status_events(reserved, decided, batch_trades)
-    if previous is not None:
-        events = _continue_events(previous.order_events, events, batch_trades, known)
-        decisions, decided = previous.decisions.unionByName(decisions), previous.decided.unionByName(decided)
-        postings = previous.postings.unionByName(postings)
-    return LedgerState(balances=balances, client_history=history, orders=known, decided=decided, decisions=decisions,
-                       order_events=events, postings=postings, admitted=admitted)
+    state = LedgerState(balances=balances, client_history=history, orders=reserved, decided=decided, decisions=decisions,
+                        order_events=events, postings=postings, admitted=admitted)
+    if previous is None:
+        return state
+    state.order_events = _continued_events(previous.order_events, events, batch_trades, known)
+    added = {name: getattr(previous, name).unionByName(getattr(state, name))
+             for name in ("orders", "decided", "decisions", "order_events", "postings")}
+    moved = balances.join(previous.balances, BALANCE_COLUMNS, "left_anti")
+    return replace(state, **added, changes=replace(state, balances=moved, client_history=versions))
 
 
-def _continue_events(old: DataFrame, new: DataFrame, batch_trades: DataFrame, known: DataFrame) -> DataFrame:
-    """Append a later batch's versions: COMPLETED versions of earlier orders continue their seq."""
+def _continued_events(old: DataFrame, new: DataFrame, batch_trades: DataFrame, known: DataFrame) -> DataFrame:
+    """The versions that a later batch adds: COMPLETED versions of earlier orders continue their seq."""
     from cambio.operators.counting import named_in_trades
 
     last_seq = old.groupBy("order_id").agg(F.max("seq").alias("_last"))
@@ -117,7 +122,7 @@ def _continue_events(old: DataFrame, new: DataFrame, batch_trades: DataFrame, kn
         "order_id", (F.row_number().over(w) + F.col("_last")).cast("int").alias("seq"),
         F.lit("COMPLETED").alias("order_status_code"), F.col("transaction_dttm").alias("valid_from"))
     fresh_completed = new.filter(F.col("seq") > 2).join(last_seq, "order_id", "left_anti")
-    return old.unionByName(new_orders).unionByName(fresh_completed).unionByName(continued)
+    return new_orders.unionByName(fresh_completed).unionByName(continued)
 
 
 def replay_ledger(account: DataFrame, fee_rate: DataFrame, client_status: DataFrame, transfers: DataFrame,

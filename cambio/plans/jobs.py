@@ -1,10 +1,12 @@
 """Batch jobs that read an input folder and write snapshots to an output folder.
 
-Jobs never write into the folder they read and never replace a table that is
-already there: a rerun, also after a stop, takes a new output folder and writes
-the same rows. Fact tables are partitioned by day. Query-style wrappers taking ``(spark, folder)`` write into
-a fresh folder under the session's checkpoint folder, the shared location a
-cluster names in spark.checkpoint.dir.
+Jobs never write into the folder they read and never replace a table. A job that
+stopped half way is run again with the same folders: it keeps the tables it had
+finished and writes the missing ones; once all are there, a rerun changes nothing.
+An output folder notes what it was written from and refuses other input. Fact
+tables are partitioned by day. Query-style wrappers taking ``(spark, folder)``
+write into a fresh folder under the session's checkpoint folder, the shared
+location a cluster names in spark.checkpoint.dir.
 """
 
 from __future__ import annotations
@@ -19,15 +21,21 @@ from pyspark.sql import functions as F
 
 from cambio.operators import accounts, matching, quality, session
 from cambio.operators.changes import delete_where, insert_rows, update_where
-from cambio.operators.replay import DECIDED_COLUMNS, LedgerState, replay
+from cambio.operators.replay import LedgerState, replay
 from cambio.operators.settlement import settle_trades
+from cambio.plans.ledger_store import read_ledger, seen_ids, unseen, write_ledger
 from cambio.plans.queries import Venue, venue as open_venue
-from cambio.session import checkpoint_dir, path_state
+from cambio.session import checkpoint_dir
 from cambio.sources import text_files
+from cambio.sources.outputs import claim_folder, read_table, write_table
 from cambio.sources.schemas import EVENT_TIME, FACT_TABLES, KEYS, SCHEMAS, TABLE_NAMES
 from cambio.sources.tables import open_as_null, read_table as read_delivered
 
 
+#: Tables whose rows arrive in batches.
+FACTS = ("client_status", "transfer_operation", "trade_order", "trade")
+
+
 class OverlappingFolders(ValueError):
     """The output folder is the input folder, or inside it, or contains it."""
 
@@ -51,26 +59,6 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/cambio-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, folder: str, name: str, day_column: str | None = None) -> str:
-    """Write one table as Parquet, facts partitioned by day; fails if the path exists."""
-    path = f"{folder.rstrip('/')}/{name}"
-    writer = df.write
-    if day_column:
-        # files of one day are merged, and a busy day is split, to the session's advisory size
-        df = df.withColumn("day", F.to_date(day_column)).hint("rebalance", "day")
-        writer = df.write.partitionBy("day")
-    writer.parquet(path)
-    if day_column and path_state(df.sparkSession, path)[0] == 0:
-        # without a day there is no file either, and later reads would miss the columns
-        df.drop("day").limit(0).coalesce(1).write.mode("append").parquet(path)
-    return path
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}")
-    return df.drop("day") if "day" in df.columns else df
-
-
 # Loading -------------------------------------------------------------------
 
 def load_raw_tables(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -80,7 +68,9 @@ def load_raw_tables(spark: SparkSession, input_folder: str, output_folder: str)
     rows_read, rows_written), the latter counted in the tables just written.
     """
     ensure_separate(input_folder, output_folder)
-    return _write_typed({name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}, output_folder)
+    tables = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
+    claim_folder(spark, "load", output_folder, input_folder)
+    return _write_typed(tables, output_folder)
 
 
 def _write_typed(raw: dict[str, DataFrame], output_folder: str) -> DataFrame:
@@ -106,6 +96,7 @@ def load_text_tables(spark: SparkSession, input_folder: str, output_folder: str)
     ensure_separate(input_folder, output_folder)
     texts = {name: text_files.read_text(spark, input_folder, name) for name in TABLE_NAMES}
     text_files.check_readable(texts)
+    claim_folder(spark, "text", output_folder, input_folder)
     _write_typed({name: text_files.typed(text, name) for name, text in texts.items()}, output_folder)
     return read_delivered(spark, output_folder, "trade_order")
 
@@ -123,6 +114,7 @@ def validate_job(spark: SparkSession, input_folder: str, output_folder: str, str
     violations = quality.validate_tables(frames)
     if strict and violations.limit(1).count() > 0:
         raise ValidationFailed("violations found; nothing written")
+    claim_folder(spark, "validate", output_folder, input_folder)
     write_table(violations, output_folder, "violations")
     violations = read_table(spark, output_folder, "violations")
     for name, df in frames.items():
@@ -138,17 +130,33 @@ def validate_job(spark: SparkSession, input_folder: str, output_folder: str, str
 
 # Ledger replay -------------------------------------------------------------
 
-STATE_TABLES = ("balances", "client_history", "orders", "decisions", "order_events", "postings")
+def _replay(frames: dict[str, DataFrame], previous: LedgerState | None = None) -> LedgerState:
+    return replay(frames["account"], frames["fee_rate"], frames["client_status"], frames["transfer_operation"],
+                  frames["trade_order"], frames["trade"], previous=previous)
+
+
+def _delivered(frames: dict[str, DataFrame], state: LedgerState) -> DataFrame:
+    """The ids that a later batch must not count again."""
+    return seen_ids({"client_status": state.client_history.select("client_status_id"), "trade_order": state.orders.select("order_id"),
+                     "transfer_operation": frames["transfer_operation"].select("operation_id"),
+                     "trade": frames["trade"].select("transaction_id")})
 
 
-def write_state(state: LedgerState, folder: str) -> None:
-    for name in STATE_TABLES:
-        write_table(getattr(state, name), folder, name)
+def _write_base(frames: dict[str, DataFrame], folder: str) -> LedgerState:
+    """Replay the whole ledger and write it as a base snapshot."""
+    state = _replay(frames)
+    write_ledger(state, _delivered(frames, state), folder)
+    return state
 
 
-def read_state(spark: SparkSession, folder: str) -> LedgerState:
-    parts = {name: read_table(spark, folder, name) for name in STATE_TABLES}
-    return LedgerState(admitted=parts["balances"], decided=parts["decisions"].select(*DECIDED_COLUMNS), **parts)
+def _write_batch(spark: SparkSession, frames: dict[str, DataFrame], previous_folder: str, folder: str) -> DataFrame:
+    """Apply the facts not seen before on top of a ledger and write what they add or change; return all balances."""
+    previous, seen = read_ledger(spark, previous_folder)
+    new = {name: unseen(df, KEYS[name], seen.filter(F.col("table_name") == name)) if name in FACTS else df
+           for name, df in frames.items()}
+    changes = _replay(new, previous).changes
+    write_ledger(changes, _delivered(new, changes), folder, previous_folder)
+    return read_ledger(spark, folder)[0].balances
 
 
 def replay_job(spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False) -> DataFrame:
@@ -156,12 +164,8 @@ def replay_job(spark: SparkSession, input_folder: str, output_folder: str, stric
     ensure_separate(input_folder, output_folder)
     validate_job(spark, input_folder, f"{output_folder.rstrip('/')}/quality", strict)
     frames = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
-    state = replay(frames["account"], frames["fee_rate"], frames["client_status"], frames["transfer_operation"],
-                   frames["trade_order"], frames["trade"])
-    write_state(state, output_folder)
+    state = _write_base(frames, output_folder)
     write_table(state.order_history, output_folder, "order_history")
-    write_table(frames["transfer_operation"].select("operation_id").distinct(), output_folder, "transfer_ids")
-    write_table(frames["trade"].select("transaction_id").distinct(), output_folder, "trade_ids")
     return read_table(spark, output_folder, "balances")
 
 
@@ -175,27 +179,18 @@ def _batch(frames: dict[str, DataFrame], cutoffs: dict[str, int], later: bool) -
 
 def incremental_ledger_batch(spark: SparkSession, input_folder: str, output_folder: str,
                              cutoffs: dict[str, int]) -> DataFrame:
-    """Run 1 replays ids up to the cutoffs and writes its state; run 2 reads that state and the later rows."""
+    """Run 1 replays ids up to the cutoffs and writes its ledger; run 2 reads that and the later rows and writes what changes."""
     ensure_separate(input_folder, output_folder)
     frames = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
-    first = _batch(frames, cutoffs, later=False)
-    run1 = replay(first["account"], first["fee_rate"], first["client_status"], first["transfer_operation"],
-                  first["trade_order"], first["trade"])
-    run1_folder = f"{output_folder.rstrip('/')}/run1"
-    write_state(run1, run1_folder)
-    previous = read_state(spark, run1_folder)
-    second = _batch(frames, cutoffs, later=True)
-    run2 = replay(second["account"], second["fee_rate"], second["client_status"], second["transfer_operation"],
-                  second["trade_order"], second["trade"], previous=previous)
-    run2_folder = f"{output_folder.rstrip('/')}/run2"
-    write_state(run2, run2_folder)
-    return read_table(spark, run2_folder, "balances")
+    base = f"{output_folder.rstrip('/')}/run1"
+    _write_base(_batch(frames, cutoffs, later=False), base)
+    return _write_batch(spark, _batch(frames, cutoffs, later=True), base, f"{output_folder.rstrip('/')}/run2")
 
 
 def middle_cutoffs(spark: SparkSession, folder: str) -> dict[str, int]:
     """Cutoffs halfway through each fact table's id range (one small aggregate per table)."""
     out = {}
-    for name in ("client_status", "transfer_operation", "trade_order", "trade"):
+    for name in FACTS:
         key = KEYS[name]
         row = read_delivered(spark, folder, name).agg(F.min(key), F.max(key)).first()
         out[name] = int((row[0] + row[1]) // 2)
@@ -324,31 +319,15 @@ def delete_fee_tier_query(spark: SparkSession, folder: str, name: str = "PLATINU
 
 
 def apply_batch_job(spark: SparkSession, previous_folder: str, input_folder: str, output_folder: str) -> DataFrame:
-    """Apply the fact rows of ``input_folder`` on top of the state a previous replay wrote.
+    """Apply the fact rows of ``input_folder`` on top of the ledger that a replay or an earlier batch wrote.
 
-    Status rows, transfers, orders and trades whose ids the previous run
-    already saw are skipped, so a batch that overlaps the previous one changes
-    nothing twice.
+    Status rows, transfers, orders and trades that were already seen are
+    skipped, so a batch that overlaps an earlier one changes nothing twice.
+    Writes only what the batch adds or changes (see ``ledger_store``), and
+    returns the balances of all accounts.
     """
     ensure_separate(input_folder, output_folder)
     ensure_separate(previous_folder, output_folder)
-    previous = read_state(spark, previous_folder)
     frames = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
-    done_ids = {
-        "client_status": previous.client_history.select("client_status_id"),
-        "trade_order": previous.orders.select("order_id"),
-    }
-    seen_transfers = read_table(spark, previous_folder, "transfer_ids")
-    seen_trades = read_table(spark, previous_folder, "trade_ids")
-    done_ids["transfer_operation"] = seen_transfers
-    done_ids["trade"] = seen_trades
-    for name, ids in done_ids.items():
-        frames[name] = frames[name].join(ids, KEYS[name], "left_anti")
-    state = replay(frames["account"], frames["fee_rate"], frames["client_status"], frames["transfer_operation"],
-                   frames["trade_order"], frames["trade"], previous=previous)
-    write_state(state, output_folder)
-    write_table(state.order_history, output_folder, "order_history")
-    write_table(seen_transfers.unionByName(frames["transfer_operation"].select("operation_id")).distinct(),
-                output_folder, "transfer_ids")
-    write_table(seen_trades.unionByName(frames["trade"].select("transaction_id")).distinct(), output_folder, "trade_ids")
-    return read_table(spark, output_folder, "balances")
+    claim_folder(spark, f"batch on {previous_folder}", output_folder, input_folder)
+    return _write_batch(spark, frames, previous_folder, output_folder)

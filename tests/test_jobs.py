@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import uuid
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cambio.plans import jobs, queries as q
-from cambio.sources import catalog
+from cambio.plans import jobs, ledger_store, queries as q
+from cambio.sources import catalog, outputs
+from cambio.sources.outputs import OtherRun
 from cambio.sources.schemas import SCHEMAS
 from tests.brute import replay_batches
 from tests.conftest import data_dir
@@ -35,8 +36,11 @@ def test_load_raw_tables_counts_and_rerun(spark, scratch):
         assert [(f.name, f.dataType) for f in typed.schema.fields] == [(f.name, f.dataType) for f in SCHEMAS[name].fields]
     hist = jobs.read_table(spark, out, "client_status")
     assert hist.filter(F.col("valid_to") == F.lit("9999-01-01 00:00:00").cast("timestamp_ntz")).count() == 0
-    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
-        jobs.load_raw_tables(spark, src, out)
+    files = sorted(spark.read.parquet(f"{out}/trade").inputFiles())
+    assert {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in jobs.load_raw_tables(spark, src, out).collect()} == first
+    assert sorted(spark.read.parquet(f"{out}/trade").inputFiles()) == files
+    with pytest.raises(OtherRun):
+        jobs.load_raw_tables(spark, data_dir("sf0.001"), out)
     rerun = _out(scratch, "typed")
     again = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in jobs.load_raw_tables(spark, src, rerun).collect()}
     assert again == first
@@ -44,6 +48,29 @@ def test_load_raw_tables_counts_and_rerun(spark, scratch):
         assert rows_of_spark(jobs.read_table(spark, rerun, name)) == rows_of_spark(jobs.read_table(spark, out, name))
 
 
+@pytest.mark.parametrize("job", [jobs.load_raw_tables, jobs.replay_job])
+def test_a_job_that_stopped_goes_on(spark, scratch, monkeypatch, job):
+    """A write fails after three tables; the same call then keeps these and gives the full result."""
+    src, out = data_dir("sf0.001"), _out(scratch, "stopped")
+    written = []
+
+    def stopping(df, folder, name, *rest):
+        if len(written) == 3:
+            raise InterruptedError
+        written.append(name)
+        return outputs.write_table(df, folder, name, *rest)
+
+    for module in (jobs, ledger_store):
+        monkeypatch.setattr(module, "write_table", stopping)
+    with pytest.raises(InterruptedError):
+        job(spark, src, out)
+    monkeypatch.undo()
+    marks = {f: os.path.getmtime(f) for f in glob.glob(f"{out}/**/*.parquet", recursive=True)}
+    got = rows_of_spark(job(spark, src, out))
+    assert got == rows_of_spark(job(spark, src, _out(scratch, "whole")))
+    assert len(marks) > 3 and all(os.path.getmtime(f) == t for f, t in marks.items())
+
+
 def test_a_repeated_stream_batch_adds_no_row(spark, scratch):
     from cambio.streaming import jobs as streams
 
@@ -144,9 +171,27 @@ def test_replay_job_then_later_batch(spark, scratch):
             df.write.parquet(f"{second}/{name}.parquet")
     state = _out(scratch, "state")
     jobs.replay_job(spark, first, state)
-    got = rows_of_spark(jobs.apply_batch_job(spark, state, second, _out(scratch, "after")))
+    after, again = _out(scratch, "after"), _out(scratch, "again")
+    got = rows_of_spark(jobs.apply_batch_job(spark, state, second, after))
     want = rows_of_spark(jobs.incremental_ledger_batch(spark, src, _out(scratch, "inc"), cutoffs))
     assert got == want
+    assert rows_of_spark(jobs.apply_batch_job(spark, state, second, after)) == want
+    # the same rows once more change nothing and write nothing
+    assert rows_of_spark(jobs.apply_batch_job(spark, after, second, again)) == want
+    for name in (*ledger_store.ADDED, *ledger_store.REPLACED, "seen_ids"):
+        assert jobs.read_table(spark, again, name).count() == 0, name
+    new_orders = jobs.read_table(spark, second, "trade_order.parquet").filter(f"order_id > {cutoffs['trade_order']}")
+    assert 0 < jobs.read_table(spark, after, "orders").count() <= new_orders.count()
+    ledger_store.compact(spark, again, _out(scratch, "base"))
+
+
+def test_seen_ids_are_exact(spark):
+    """Ids around the ends of bitmaps, missing and negative ones."""
+    ids = [0, 1, 7, 8, 9, 32767, 32768, 32769, 65536, 65537, 10 ** 12, -1, -32768, None]
+    table = lambda values: spark.createDataFrame([(i,) for i in values], "id long")
+    seen = ledger_store.seen_ids({"t": table(ids[::2])})
+    left = [r.id for r in ledger_store.unseen(table(ids), "id", seen).collect()]
+    assert sorted(left, key=str) == sorted(ids[1::2], key=str)
 
 
 def test_loaded_tables_serve_the_queries(spark, scratch):
