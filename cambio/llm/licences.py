@@ -44,9 +44,11 @@ TEMPLATES = [
 RARE_WORDS = 4
 
 _ID = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
-#: The expression of an identifier line: identifiers joined by operators, some in brackets.
-_EXPRESSION = (rf"""(?i:SPDX-License-Identifier)["']?[ \t]*[:=][ \t]*["']?((?:\([ \t]*)*{_ID}"""
-               rf"""(?:[ \t)]*[ \t)](?:OR|AND|WITH)[ \t(]+{_ID})*)""")
+#: What an identifier line may hold after the colon, taken in one go however long it is.
+_LINE = r"""(?i:SPDX-License-Identifier)["']?[ \t]*+[:=][ \t]*+["']?([A-Za-z0-9.+() \t-]*+)"""
+_OPERATORS = ["OR", "AND", "WITH"]
+#: Identifiers that say that there is no licence, or that none was looked for.
+_NO_LICENCE = ["none", "noassertion"]
 
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -65,13 +67,19 @@ def document_frequencies(texts: DataFrame) -> dict[str, int]:
 
 
 def identified(text: Column) -> Column:
-    """Labels of the licences in a text's identifier lines: their identifiers in lower case without versions."""
-    def labels(expression: Column) -> Column:
-        names = F.regexp_extract_all(F.regexp_replace(expression, rf"[ \t)]WITH[ \t(]+{_ID}", " "), F.lit(_ID), F.lit(0))
-        return F.transform(F.filter(names, lambda n: ~n.isin("OR", "AND")),
-                           lambda n: F.regexp_replace(ascii_lower(n), r"(-[0-9].*|\+)$", ""))
+    """Labels of the licences in a text's identifier lines: their identifiers in lower case without versions.
 
-    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_EXPRESSION), F.lit(1)), labels))
+    A line holds identifiers joined by operators; what follows them is other text, and an exception after WITH is no licence.
+    """
+    def labels(words: Column) -> Column:
+        other = F.filter(F.transform(words, lambda w, i: F.when((i % 2 == 1) & ~w.isin(_OPERATORS), i)), lambda i: i.isNotNull())
+        expression = F.slice(words, F.lit(1), F.coalesce(F.get(other, F.lit(0)), F.size(words)))
+        names = F.filter(expression, lambda w, i: (i % 2 == 0) & ~F.coalesce(F.get(words, i - 1) == "WITH", F.lit(False)))
+        return F.filter(F.transform(names, lambda n: F.regexp_replace(ascii_lower(n), r"(-[0-9].*|\+)$", "")),
+                        lambda n: ~n.isin(_NO_LICENCE))
+
+    words = F.transform(F.regexp_extract_all(text, F.lit(_LINE), F.lit(1)), lambda line: F.regexp_extract_all(line, F.lit(_ID), F.lit(0)))
+    return F.flatten(F.transform(words, labels))
 
 
 def _places(words: Column, phrase: str) -> Column:

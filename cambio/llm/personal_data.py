@@ -16,6 +16,7 @@ counts reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,22 +44,44 @@ _FORM = [r"[A-Za-z]{2,}$", r"^[1-9]", r"^[1-9]", r"^(?:\+[1-9]|\(?[2-9][0-9]{2}[
 _CONTEXT = [r"(?i)\b(?:e-?mail|mail|contact|write)\b", r"(?i)\b(?:ip|host|server|address)\b",
             r"(?i)\b(?:card|visa|mastercard|credit|payment)\b", r"(?i)\b(?:phone|tel|call|mobile|fax)\b"]
 CONTEXT_CHARS = 40
+#: Matches placed before their list is put aside; lists are copied as they grow.
+_BLOCK = 256
 VOTES = ["form", "known", "context", "alone"]
 #: Votes that a labeler is taken to get right before any are counted, and for how many spans.
 PRIOR, PRIOR_SPANS = 0.7, 10.0
 _SPAN = "array<struct<kind:int,start:int,end:int,strict:boolean,form:boolean,known:boolean,context:boolean,alone:boolean>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, not once for each element that ``use`` visits."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Start (code points) and text of all matches, from the pieces that the pattern leaves between them."""
-    gaps = F.split(text, pattern, -1)
-    pairs = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m, i: F.struct(
-        F.char_length(F.get(gaps, i)).alias("gap"), m.alias("text")))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,text:string>>").alias("out"))
-    step = lambda a, x: F.struct(
-        (a["at"] + x["gap"] + F.char_length(x["text"])).alias("at"),
-        F.array_append(a["out"], F.struct((a["at"] + x["gap"]).alias("start"), x["text"].alias("text"))).alias("out"))
-    return F.aggregate(pairs, none, step, lambda a: a["out"])
+    """All matches with their start (code points), text and up to CONTEXT_CHARS characters before them.
+
+    They are placed by the pieces that the pattern leaves between them, in blocks, so that the time grows with the text.
+    """
+    pairs = _once(F.split(text, pattern, -1), lambda gaps: F.transform(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("text"))))
+    blocks = _once(pairs, lambda p: F.transform(
+        F.sequence(F.lit(0), F.size(p), F.lit(_BLOCK)), lambda first: F.slice(p, first + 1, F.lit(_BLOCK))))
+    item = "struct<start:int,text:string,before:string>"
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT_CHARS))
+
+    def state(at: Column, tail: Column, out: Column) -> Column:
+        return F.struct(at.alias("at"), tail.alias("tail"), out.alias("out"))
+
+    def place(a: Column, x: Column) -> Column:
+        start, before = a["at"] + F.char_length(x["gap"]), last(a["tail"], x["gap"])
+        return state(start + F.char_length(x["text"]), last(before, x["text"]), F.array_append(
+            a["out"], F.struct(start.alias("start"), x["text"].alias("text"), before.alias("before"))))
+
+    def place_block(a: Column, block: Column) -> Column:
+        return _once(F.aggregate(block, state(a["at"], a["tail"], F.array().cast(f"array<{item}>")), place),
+                     lambda b: state(b["at"], b["tail"], F.array_append(a["out"], b["out"])))
+
+    return F.flatten(F.aggregate(blocks, state(F.lit(0), F.lit(""), F.array().cast(f"array<array<{item}>>")), place_block, lambda a: a["out"]))
 
 
 def _digits(text: Column) -> Column:
@@ -80,7 +103,7 @@ def _spans(text: Column, kind: int, pattern: str, worth: Column, valid, strict:
     """Matches of one pattern with their votes; ``worth`` is a cheap test that a text can match at all."""
     def judge(m: Column) -> Column:
         end = m["start"] + F.char_length(m["text"])
-        before = F.substring(text, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT_CHARS)))
+        before = m["before"]
         return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), end.alias("end"),
                         F.lit(strict).alias("strict"), m["text"].rlike(_FORM[kind]).alias("form"), m["text"].rlike(_KNOWN[kind]).alias("known"),
                         before.rlike(_CONTEXT[kind]).alias("context"), (~before.rlike(r"[\p{L}\p{N}]$")).alias("alone"))
