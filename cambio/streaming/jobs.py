@@ -69,7 +69,9 @@ def read_batches(spark: SparkSession, sink: str, table: str, schema: str | None
     path = f"{sink.rstrip('/')}/{table}"
     if schema is not None and path_state(spark, path) is None:
         return spark.createDataFrame([], f"{schema}, batch_id int")
-    df = spark.read.parquet(path)
+    # with its schema, a folder in which a first write stopped is empty
+    reader = spark.read if schema is None else spark.read.schema(f"{schema}, batch_id int")
+    df = reader.parquet(path)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df
@@ -264,7 +266,9 @@ def stream_quarantine(spark: SparkSession, source: str, table: str, account: Dat
                       available_now: bool = True) -> StreamingQuery:
     """Route each arriving row of transfer_operation or trade_order to clean or quarantine."""
     key = SCHEMAS[table].fields[0].name
-    rows = read_stream(spark, source, table, files_per_batch).dropDuplicates([key])
+    rows = read_stream(spark, source, table, files_per_batch)
+    # rows without an id are no repeats of one another
+    rows = rows.filter(F.col(key).isNotNull()).dropDuplicates([key]).union(rows.filter(F.col(key).isNull()))
     refs = [r for r in quality.FOREIGN_KEYS if r[0] == table]
     parents = {"account": account, "currency": currency}
 

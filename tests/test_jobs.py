@@ -229,7 +229,9 @@ def test_unreadable_history_fails_and_a_missing_one_is_empty(spark, scratch):
 
     sink = _out(scratch, "history")
     assert streams.history_as_of(spark, sink).count() == 0
-    os.makedirs(f"{sink}/history/batch_id=0")
+    os.makedirs(f"{sink}/history/batch_id=0/_temporary/0")  # what a stop in the first write leaves
+    assert streams.history_as_of(spark, sink).count() == 0
+    assert streams.history_as_of(spark, sink, before=0).count() == 0
     with open(f"{sink}/history/batch_id=0/part-0.parquet", "w") as f:
         f.write("not a table")  # made up: a damaged file
     with pytest.raises(Exception):

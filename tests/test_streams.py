@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cambio.operators.history import VERSION_COLUMNS
 from cambio.plans import queries as q
 from cambio.streaming import jobs as streams
+from cambio.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 from tests.helpers import rows_of_spark
 
@@ -76,3 +77,22 @@ def test_a_keyed_table_is_written_whole_now_and_then(spark, scratch, monkeypatch
     assert rows_of_spark(streams.read_batches(spark, sink, "t").filter("batch_id = 2").select("id", "v")) == [(1, 11), (2, 20)]
     assert rows_of_spark(streams.current_rows(spark, sink, "t", schema, ["id"])) == [(1, 11), (2, 20), (3, 30)]
     assert rows_of_spark(streams.current_rows(spark, sink, "t", schema, ["id"], before=2)) == [(1, 10), (2, 20)]
+
+
+def test_rows_without_an_id_are_all_checked(spark, tmp_path):
+    """Two made-up transfers without an id: the second one's unknown code is reported as well."""
+    from cambio.streaming import jobs as streams
+
+    schema = SCHEMAS["transfer_operation"]
+    rows = [(None, 1, code, 1, "w", None) for code in ("REPLENISHMENT", "REFUND")] + [(5, 1, "REFUND", 1, "w", None)] * 2
+    names = ["operation_id", "account_id", "operation_code", "operation_amt", "external_wallet_no", "operation_dttm"]
+    df = spark.createDataFrame(rows, "operation_id long, account_id long, operation_code string, operation_amt int, "
+                                     "external_wallet_no string, operation_dttm timestamp_ntz").toDF(*names)
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.parquet(f"{tmp_path}/in")
+    accounts = spark.createDataFrame([(1, 1)], "account_id long, currency_id long")
+    streams.stream_quarantine(spark, f"{tmp_path}/in", "transfer_operation", accounts, accounts.select("currency_id"),
+                              f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+    found = streams.read_batches(spark, f"{tmp_path}/out", "violations").filter("rule LIKE '%code%'")
+    assert sorted((r.row_id or 0 for r in found.collect())) == [0, 5]
+    kept = streams.read_batches(spark, f"{tmp_path}/out", "quarantine_transfer_operation")
+    assert kept.count() == 3
