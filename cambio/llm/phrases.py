@@ -178,9 +178,10 @@ def _frequent_phrases(words: DataFrame, corpus: DataFrame, least: int, longest:
         counts = ids.mapInArrow(_count(often[scan], finished, longest), "size int, part bigint, word bigint, n bigint")
         counts = counts.withColumn("since", F.lit(scan))
         if totals is not None:
-            # a phrase that has seen every shard and is still rare stays rare
-            counts = counts.union(totals.filter(f"n >= {least} OR since > {scan - shards}"))
-        totals = stored(counts.groupBy("size", "part", "word").agg(F.sum("n").alias("n"), F.min("since").alias("since")), "phrase-counts")
+            counts = counts.union(totals)
+        totals = counts.groupBy("size", "part", "word").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+        # a phrase that has seen every shard and is still rare stays rare
+        totals = stored(totals.filter(f"n >= {least} OR since > {scan - shards + 1}"), "phrase-counts")
         reached = totals.filter((F.col("n") >= least) & (F.col("size") < longest))
         often.append(often[scan] | _bitmap(reached.select(F.xxhash64("part", "word").alias("id")), bits))
         often[:max(0, len(often) - shards - 1)] = [none] * max(0, len(often) - shards - 1)
