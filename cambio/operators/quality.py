@@ -67,13 +67,16 @@ FOREIGN_KEYS = [
 ]
 
 
+def broken_rules(rules: list[tuple[str, Column]]) -> Column:
+    """Names of the rules whose condition holds, as an array."""
+    return F.array_compact(F.array(*[F.when(F.coalesce(broken, F.lit(False)), F.lit(name)) for name, broken in rules]))
+
+
 def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
     """One violation per row and broken rule, from a single scan of the table."""
     if not rules:
         return _empty(df)
-    key = df.columns[0]
-    flagged = F.array_compact(F.array(*[F.when(F.coalesce(broken, F.lit(False)), F.lit(name))
-                                        for name, broken in rules]))
+    key, flagged = df.columns[0], broken_rules(rules)
     return df.select(F.lit(table).alias("table_name"), F.col(key).cast("bigint").alias("row_id"),
                      F.explode(flagged).alias("rule")).distinct()
 
@@ -99,6 +102,11 @@ def width_rules(table: str) -> list[tuple[str, Column]]:
     return [(f"width:{c}", F.char_length(F.col(c)) > n) for c, n in WIDTHS.get(table, {}).items()]
 
 
+def row_rules(df: DataFrame, table: str) -> list[tuple[str, Column]]:
+    """Every rule that a row of the table can break by itself."""
+    return not_null_rules(df, table) + range_rules(table) + allowed_rules(table) + width_rules(table)
+
+
 def check_not_null(frames: dict[str, DataFrame]) -> DataFrame:
     return _union([_row_rules(df, t, not_null_rules(df, t)) for t, df in frames.items()])
 
@@ -118,11 +126,7 @@ def check_width(frames: dict[str, DataFrame]) -> DataFrame:
 
 def row_checks(frames: dict[str, DataFrame]) -> DataFrame:
     """Not NULL, range, allowed values and width, one scan per table."""
-    parts = []
-    for t, df in frames.items():
-        rules = not_null_rules(df, t) + range_rules(t) + allowed_rules(t) + width_rules(t)
-        parts.append(_row_rules(df, t, rules))
-    return _union(parts)
+    return _union([_row_rules(df, t, row_rules(df, t)) for t, df in frames.items()])
 
 
 def check_primary_key(frames: dict[str, DataFrame]) -> DataFrame:

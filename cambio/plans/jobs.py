@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cambio.operators import accounts, matching, quality, session
 from cambio.operators.changes import delete_where, insert_rows, update_where
+from cambio.operators.constraints import Change, refused
 from cambio.operators.replay import LedgerState, replay
 from cambio.operators.settlement import settle_trades
 from cambio.plans.ledger_store import read_ledger, seen_ids, unseen, write_ledger
@@ -264,6 +265,29 @@ def change_table_job(spark: SparkSession, input_folder: str, output_folder: str,
     return read_table(spark, output_folder, name)
 
 
+def checked_changes_job(spark: SparkSession, input_folder: str, output_folder: str, changes: list[Change]) -> DataFrame:
+    """Apply changes to any tables in the order given and refuse each that breaks a key, reference, range or other rule.
+
+    Writes what every change did (``changes``), the refused ones with the rules
+    they break (``refused_changes``, which is returned), and the changed tables
+    as new snapshots. Each change sees the tables as the earlier ones left them.
+    """
+    ensure_separate(input_folder, output_folder)
+    frames = {name: read_delivered(spark, input_folder, name) for name in TABLE_NAMES}
+    claim_folder(spark, " ".join(f"{c.action}:{c.table}" for c in changes), output_folder, input_folder)
+    parts = []
+    for i, change in enumerate(changes):
+        name = f"changes/{i:03}_{change.action}_{change.table}"
+        write_table(change.judge(frames), output_folder, name)
+        judged = read_table(spark, output_folder, name)
+        frames[change.table] = change.apply(frames[change.table], judged)
+        parts.append(refused(change, judged))
+    for name in sorted({change.table for change in changes}):
+        write_table(frames[name], output_folder, name, EVENT_TIME.get(name))
+    write_table(reduce(DataFrame.unionByName, parts), output_folder, "refused_changes")
+    return read_table(spark, output_folder, "refused_changes")
+
+
 def insert_fee_tiers(fee_rate: DataFrame, tiers: list[tuple[str, float]]) -> DataFrame:
     """Append tiers with consecutive codes after the largest existing one, in the order given."""
     return insert_rows(fee_rate, [{"status_nm": name, "fee_rate": float(rate)} for name, rate in tiers])
