@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cambio.llm.stored import new_path, stored
+from cambio.session import path_state
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -38,12 +39,18 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """Digests of the texts kept so far, at ``path``.
 
-    Opening the same path again, also in another session, continues the index;
-    ``buckets`` must then be the number it was made with.
+    Opening the same path again, also in another session, continues the index.
+    ``buckets`` must then be the number it was made with, which is kept beside
+    it at ``path`` + "_buckets": with another one, known texts would not be found.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int) -> None:
         self.spark = spark
+        note = f"{path.rstrip('/')}_buckets"
+        if path_state(spark, f"{note}/_SUCCESS") is None:
+            spark.range(buckets, buckets + 1).toDF("buckets").coalesce(1).write.mode("append").parquet(note)
+        if others := {row[0] for row in spark.read.parquet(note).distinct().limit(2).collect()} - {buckets}:
+            raise ValueError(f"the index at {path} has {others.pop()} buckets, not {buckets}")
         self.name = "digest_index_" + md5(path.encode()).hexdigest()
         place = path.replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT) USING parquet "

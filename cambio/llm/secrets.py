@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 from hashlib import sha256
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cambio.session import ship_library
@@ -143,6 +143,10 @@ def listed(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
 
 
+_FOUND = pa.schema({"n_assign": pa.int64(), "n_access": pa.int64(), "n_hex": pa.int64(), "base_sha256": pa.string(),
+                    "spans": pa.string()})
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of every row of ``docs`` (doc_id, text).
 
@@ -152,16 +156,16 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """
     ship_library(docs.sparkSession)
 
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for text in frame["text"]:
-                spans = find_secrets(text) if text else []
+            for text in batch["text"]:
+                spans = find_secrets(text.as_py() or "")
                 base = [s for s in spans if s[1] < 3]
-                rows.append((*(sum(s[1] == k for s in base) for k in range(3)),
-                             sha256(listed(base).encode()).hexdigest(), listed(spans)))
-            found = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-            yield pd.concat([frame[["doc_id"]].reset_index(drop=True).astype("Int64"), found], axis=1)
+                rows.append({**{name: sum(s[1] == k for s in base) for k, name in enumerate(("n_assign", "n_access", "n_hex"))},
+                             "base_sha256": sha256(listed(base).encode()).hexdigest(), "spans": listed(spans)})
+            found = pa.RecordBatch.from_pylist(rows, _FOUND)
+            yield pa.record_batch([batch["doc_id"].cast(pa.int64()), *found.columns], ["doc_id", *_FOUND.names])
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")

@@ -48,6 +48,11 @@ def _blocks(rows: int):
     return block
 
 
+def _largest(points: np.ndarray) -> np.ndarray:
+    """The largest absolute value of each term."""
+    return np.abs(points.astype(float)).max(axis=0)
+
+
 def best_of_block(query: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int,
                   bounds: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The rows and scores of the k best vectors for a query, ties to smaller ids. ``bounds``: least and most by term."""
@@ -55,7 +60,7 @@ def best_of_block(query: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
     order = np.argsort(-(most - np.minimum(query * bounds[0], query * bounds[1])), kind="stable")
     rest = np.concatenate([np.cumsum(most[order][::-1])[::-1], [0]])
     rows, at, floor = np.arange(len(ids)), 0, -np.inf
-    score = np.zeros(len(ids))
+    score = np.zeros(len(ids), points.dtype)
     if len(ids) > 4 * k:
         tried = np.linspace(0, len(ids) - 1, 4 * k).astype(int)
         floor = np.partition(points[tried] @ query, -k)[-k]
@@ -83,7 +88,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     rows with its own id. Vectors that are null or hold null or non-finite
     components take no part, nor do rows without an id. Returns query_id, rank
     from 1, vec_id and score; ties go to the smaller vec_id. Fewer than k
-    candidates give fewer rows, empty tables none.
+    candidates give fewer rows, empty tables none. Scores are exact as long as
+    the absolute values that they add up fit a long.
     """
     spark = vectors.sparkSession
     ship_library(spark)
@@ -105,8 +111,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 q_ids, q_points, q_width, ids, points, width = (c[r].as_py() for c in batch.columns)
                 q_ids, ids = np.frombuffer(q_ids, "<i8"), np.frombuffer(ids, "<i8")
                 common = min(q_width, width)
-                asked = np.frombuffer(q_points, "<i8").reshape(len(q_ids), q_width)[:, :common].astype(float)
-                have = np.frombuffer(points, "<i8").reshape(len(ids), width)[:, :common].astype(float)
+                asked = np.frombuffer(q_points, "<i8").reshape(len(q_ids), q_width)[:, :common]
+                have = np.frombuffer(points, "<i8").reshape(len(ids), width)[:, :common]
+                # doubles are faster, and exact as long as no sum can pass 2^53
+                most = sum(float(a) * float(b) for a, b in zip(_largest(asked), _largest(have)))
+                number = float if most < 2**53 else np.int64
+                asked, have = asked.astype(number), have.astype(number)
                 bounds = have.min(axis=0), have.max(axis=0)
                 order = np.argsort(ids, kind="stable")
                 for own, query in zip(q_ids, asked):

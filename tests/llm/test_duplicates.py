@@ -6,8 +6,11 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from cambio.llm import exact_copies, near_copies
 from cambio.llm.components import connected_components
+from cambio.llm.stored import new_path
 
 SCHEMA = "doc_id long, text string, keep_id string, node long"
 
@@ -57,6 +60,14 @@ def test_later_loads_keep_the_first_row(spark):
     assert index.entries().count() == 3
 
 
+def test_an_index_keeps_its_number_of_buckets(spark):
+    path = new_path(spark, "four")
+    index = exact_copies.DigestIndex(spark, path, 4)
+    assert exact_copies.find_exact_copies(table(spark, []), index).count() == 0
+    with pytest.raises(ValueError, match="has 4 buckets, not 8"):
+        exact_copies.DigestIndex(spark, path, 8)
+
+
 def test_repeated_rows_and_missing_ids_stay_once(spark):
     docs = table(spark, [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (None, "a"), (5, None)])
     kept = exact_copies.drop_exact_copies(docs, exact_copies.new_index(spark))
