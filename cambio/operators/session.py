@@ -30,20 +30,26 @@ def filled_orders(trades: DataFrame) -> DataFrame:
     return trades.select("transaction_dttm", F.explode(F.array("order_a_id", "order_b_id")).alias("order_id"))
 
 
-def complete_orders(history: DataFrame, trades: DataFrame) -> DataFrame:
-    """The status versions a session changes: both orders' open version, now closed, and their COMPLETED one.
+def end_orders(history: DataFrame, ended: DataFrame, status: str) -> DataFrame:
+    """The status versions that change when orders end: their open version, now closed, and one with the new status.
 
-    New versions take status ids after the largest in the history, in order of order_id.
+    ``ended`` has order_id and valid_to, the moment. New versions take status
+    ids after the largest in the history, in order of order_id.
     """
     last = history.agg(F.coalesce(F.max("order_status_id"), F.lit(0))).scalar()
     open_versions = history.filter(F.col("valid_to").isNull()).drop("valid_to")
-    closed = open_versions.join(filled_orders(trades), "order_id").withColumnRenamed("transaction_dttm", "valid_to")
+    closed = open_versions.join(ended, "order_id")
     counted = prefix_scan(closed.withColumn("_one", F.lit(1).cast("bigint")), None, "order_id", "_one", "_nth")
-    completed = counted.select(
+    final = counted.select(
         (last + F.col("_nth")).cast("bigint").alias("order_status_id"), "order_id",
-        (F.col("seq") + 1).cast("int").alias("seq"), F.lit("COMPLETED").alias("order_status_code"),
+        (F.col("seq") + 1).cast("int").alias("seq"), F.lit(status).alias("order_status_code"),
         F.col("valid_to").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    return closed.select(*completed.columns).unionByName(completed)
+    return closed.select(*final.columns).unionByName(final)
+
+
+def complete_orders(history: DataFrame, trades: DataFrame) -> DataFrame:
+    """The status versions a session changes: both orders of every trade end as COMPLETED."""
+    return end_orders(history, filled_orders(trades).withColumnRenamed("transaction_dttm", "valid_to"), "COMPLETED")
 
 
 def balances_after_session(balances: DataFrame, postings: DataFrame, trades: DataFrame, book: DataFrame) -> DataFrame:

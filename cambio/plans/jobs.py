@@ -19,11 +19,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.operators import accounts, matching, quality, session
+from cambio.operators import accounts, expiry, matching, quality, session
 from cambio.operators.changes import delete_where, insert_rows, update_where
 from cambio.operators.constraints import Change, refused
 from cambio.operators.replay import LedgerState, replay
 from cambio.operators.settlement import settle_trades
+from cambio.plans import reports
 from cambio.plans.ledger_store import read_ledger, seen_ids, unseen, write_ledger
 from cambio.plans.queries import Venue, venue as open_venue
 from cambio.session import checkpoint_dir
@@ -255,6 +256,41 @@ def run_matching_session_query(spark: SparkSession, folder: str) -> DataFrame:
     return matching_session_job(open_venue(spark, folder), scratch_folder(spark, "session"))
 
 
+def release_expired_job(venue: Venue, output_folder: str, as_of: str) -> DataFrame:
+    """End the open orders that expired before ``as_of``, give their reserves back and return every account's balances.
+
+    Writes the ended orders with their reserves, the status versions they
+    change and the account snapshot. Decisions made earlier stay as they are.
+    """
+    spark = venue.t.spark
+    claim_folder(spark, f"expiry as of {as_of}", output_folder)
+    expired = reports.expired_open_orders(venue.book, as_of)
+    write_table(expiry.expired_reserves(expired, venue.decisions), output_folder, "expired_orders")
+    expired = read_table(spark, output_folder, "expired_orders")
+    write_table(expiry.expire_orders(venue.order_history, expired, as_of), output_folder, "order_status_changes")
+    write_table(expiry.balances_after_release(venue.state.balances, expired), output_folder, "balances")
+    return read_table(spark, output_folder, "balances")
+
+
+def release_expired_orders_query(spark: SparkSession, folder: str, as_of: str = "2024-07-01 00:00:00") -> DataFrame:
+    return release_expired_job(open_venue(spark, folder), scratch_folder(spark, "expiry"), as_of)
+
+
+# Price sketches ------------------------------------------------------------------
+
+def price_sketches_job(venue: Venue, output_folder: str) -> DataFrame:
+    """Write a sketch of the prices of each trading pair and day; ``reports.quartiles_of_days`` answers from them."""
+    write_table(reports.daily_price_sketches(venue.counted, venue.order_history, venue.t.currency), output_folder,
+                "price_sketches")
+    return venue.t.spark.read.parquet(f"{output_folder.rstrip('/')}/price_sketches")
+
+
+def price_quartiles_of_days_query(spark: SparkSession, folder: str, first_day: str = "2024-03-01",
+                                  last_day: str = "2024-03-31") -> DataFrame:
+    sketches = price_sketches_job(open_venue(spark, folder), scratch_folder(spark, "sketches"))
+    return reports.quartiles_of_days(sketches, first_day, last_day)
+
+
 # Changes to tables (insert, update, delete as new snapshots) ------------------
 
 def change_table_job(spark: SparkSession, input_folder: str, output_folder: str, name: str,

@@ -230,13 +230,13 @@ def price_correlation(counted: DataFrame, currency: DataFrame, cur_a: str = "nmb
     return pairs.agg(F.round(corr, 3).cast("decimal(5,3)").alias("pearson_corr"))
 
 
-def _quartile_rows(counted: DataFrame, history: DataFrame, currency: DataFrame) -> DataFrame:
+def _quartile_rows(counted: DataFrame, history: DataFrame, currency: DataFrame, *more: Column) -> DataFrame:
     not_denied = last_status(history).filter(F.col("order_status_code") != "DENIED").select("order_id")
     o = counted.filter(F.col("order_type_code") == "BUY").join(not_denied, "order_id", "left_semi")
     o = o.join(_codes(currency, "account_currency_id", "_acc_nm", "currency_nm"), "account_currency_id").join(
         _codes(currency, "order_currency_id", "_ord_nm", "currency_nm"), "order_currency_id")
     return o.select("order_id", F.concat(F.col("_acc_nm"), F.lit("/"), F.col("_ord_nm")).alias("trading_pair"),
-                    F.col("price_rate").cast("double").alias("price"))
+                    F.col("price_rate").cast("double").alias("price"), *more)
 
 
 #: Orders of a trading pair up to which approximate quartiles are exact.
@@ -285,6 +285,26 @@ def price_quartiles_approx(counted: DataFrame, history: DataFrame, currency: Dat
     return out.select("trading_pair", *[F.col("_q")[i].alias(name) for i, (_, name) in enumerate(QUARTILES)])
 
 
+#: Size of a price sketch: ranks are within 1 % of the number of prices.
+SKETCH_SIZE = 800
+
+
+def daily_price_sketches(counted: DataFrame, history: DataFrame, currency: DataFrame) -> DataFrame:
+    """A mergeable sketch of the buy prices of each trading pair and order day, over orders not denied."""
+    rows = _quartile_rows(counted, history, currency, F.to_date("order_dttm").alias("day"))
+    return rows.groupBy("trading_pair", "day").agg(
+        F.kll_sketch_agg_double("price", SKETCH_SIZE).alias("prices"), F.count(F.lit(1)).alias("orders"))
+
+
+def quartiles_of_days(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Approximate price quartiles per trading pair over a range of days, merged from daily sketches alone."""
+    days = sketches.filter(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    merged = days.groupBy("trading_pair").agg(F.kll_merge_agg_double("prices", SKETCH_SIZE).alias("_all"),
+                                              F.sum("orders").alias("orders"))
+    return merged.select("trading_pair", "orders", *[
+        F.kll_sketch_get_quantile_double("_all", F.lit(p).cast("double")).alias(name) for p, name in QUARTILES])
+
+
 def latest_prices(counted: DataFrame, history: DataFrame, currency: DataFrame, numeraire: str = "vxc") -> DataFrame:
     """Per account currency, the latest non-denied BUY priced in the numeraire; ties all kept."""
     not_denied = last_status(history).filter(F.col("order_status_code") != "DENIED").select("order_id")
