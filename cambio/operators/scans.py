@@ -55,8 +55,8 @@ def prefix_scan(df: DataFrame, keys: list[str] | None, order: str, value: str |
         if how == "max":
             return F.greatest(here, before).cast(vtype)
         # Both parts are cast to one exact type first: adding two wide decimals
-        # would make Spark drop digits of scale.
-        exact = (T.DecimalType(min(38, vtype.precision + 10), vtype.scale)
+        # would make Spark drop digits of scale, as would a sum beyond 38 digits.
+        exact = (T.DecimalType(min(37, vtype.precision + 10), vtype.scale)
                  if isinstance(vtype, T.DecimalType) else vtype)
         total = F.coalesce(here.cast(exact), F.lit(0).cast(exact)) + F.coalesce(before.cast(exact), F.lit(0).cast(exact))
         if not inclusive:

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cambio.operators import admission, history, ledger, matching, quality, replay, settlement
+from cambio.operators import admission, gains, history, ledger, matching, quality, replay, settlement
 from cambio.operators.counting import client_fees, counted_orders
 from cambio.plans import reports, views
 from cambio.session import cut_lineage, path_state
@@ -337,6 +337,10 @@ def client_trades(spark: SparkSession, folder: str) -> DataFrame:
     return reports.client_trades(sides, t.currency)
 
 
+def realised_gains(spark: SparkSession, folder: str) -> DataFrame:
+    return gains.realised_gains(client_trades(spark, folder))
+
+
 def approx_active_traders(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
     return reports.approx_active_traders(v.counted_only, v.t.currency)
