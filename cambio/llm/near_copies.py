@@ -8,12 +8,17 @@ least 0.75. The join
 2. deals representatives into neighbourhoods by MinHash keys. 64 keys of four
    minima each miss a pair at the threshold with a probability of 3e-11, less
    for closer ones;
-3. cuts large neighbourhoods into tiles and searches each tile with an R-tree:
-   shingles are hashed into groups, the counts per group are the point of a
-   document, and the summed coordinate minima of two boxes or points bound
-   their overlap from above. Pairs that survive are verified on their sets;
-4. keeps only links that join two parts of a tile, never all pairs, and takes
-   connected components.
+3. compares each member of a neighbourhood with its centre, the member with the
+   smallest id, and takes connected components. Large groups of near copies are
+   complete after this step, whose work grows with their size, not its square;
+4. goes on with neighbourhoods whose members still lie in several components.
+   Only pairs across components count, so the largest component is cut into tiles
+   with the others, but never with itself. An R-tree searches each tile: shingles
+   are hashed into groups, the counts per group are the point of a document, and
+   the summed coordinate minima of two boxes or points bound their overlap from
+   above. Pairs that survive are verified on their sets;
+5. keeps only links that join two components, never all pairs, and takes
+   connected components again.
 
 A set is stored with 40 bits a shingle; two different shingles of a pair
 coincide with a probability of size x size / 2^40.
@@ -25,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio.llm.components import connected_components
@@ -38,6 +43,8 @@ OVERLAP, SIZES = 7, 3
 KEYS, MINIMA = 64, 4
 #: Most documents, and about the most shingles, in each side of a tile.
 TILE_ROWS, TILE_SHINGLES = 400, 2_000_000
+#: Members that one task compares with a centre before the centre is sent to another task.
+STAR_ROWS = 2000
 NODE = 16
 _BYTES = 5
 
@@ -87,10 +94,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_a", "set_b", "keys", "shingles"])
 
 
-def _candidate_pairs(counts: np.ndarray, sizes: np.ndarray, side: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of points that the R-tree can't rule out, by position; only across sides if there are two."""
+def _candidate_pairs(counts: np.ndarray, sizes: np.ndarray, side: np.ndarray, part: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of points of different parts that the R-tree can't rule out, by position; only across sides if there are two."""
     order = np.lexsort((*counts[:, :3].T, sizes))
-    counts, sizes, side = counts[order], sizes[order], side[order]
+    counts, sizes, side, part = counts[order], sizes[order], side[order], part[order]
     starts = np.arange(0, len(order), NODE)
     box = np.maximum.reduceat(counts, starts, axis=0)
     small = sizes[starts]
@@ -100,7 +107,7 @@ def _candidate_pairs(counts: np.ndarray, sizes: np.ndarray, side: np.ndarray) ->
         for other in starts[k:][OVERLAP * bound >= SIZES * (small[k] + small[k:])]:
             a, b = slice(at, at + NODE), slice(other, other + NODE)
             most = np.stack([np.minimum(row, counts[b]).sum(axis=1, dtype=np.int64) for row in counts[a]])
-            near = OVERLAP * most >= SIZES * (sizes[a][:, None] + sizes[b])
+            near = (OVERLAP * most >= SIZES * (sizes[a][:, None] + sizes[b])) & (part[a][:, None] != part[b])
             if two:
                 near &= side[a][:, None] != side[b]
             for i, j in np.argwhere(near):
@@ -108,16 +115,20 @@ def _candidate_pairs(counts: np.ndarray, sizes: np.ndarray, side: np.ndarray) ->
                     yield order[at + i], order[other + j]
 
 
-def join_tile(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
-    """Links between members of a tile that join its parts: a spanning forest of its similarity graph."""
+def similar(a: np.ndarray, b: np.ndarray) -> bool:
+    return OVERLAP * len(np.intersect1d(a, b, assume_unique=True)) >= SIZES * (len(a) + len(b))
+
+
+def join_tile(sets: list[np.ndarray], side: np.ndarray, part: np.ndarray) -> list[tuple[int, int]]:
+    """Links between members of a tile that join its parts: a spanning forest of what is similar across them."""
     sizes = np.array([len(s) for s in sets], np.int64)
     groups = 1 << int(np.clip(int(sizes.max() - 1).bit_length(), 6, 13))
     if len(sets) > 2:
         counts = np.stack([np.bincount((s & np.uint64(groups - 1)).astype(np.int64), minlength=groups) for s in sets])
-        pairs = _candidate_pairs(counts.astype(np.uint16 if counts.max() < 1 << 16 else np.int64), sizes, side)
+        pairs = _candidate_pairs(counts.astype(np.uint16 if counts.max() < 1 << 16 else np.int64), sizes, side, part)
     else:
         pairs = iter([(0, 1)] if len(sets) == 2 else [])
-    parent, links = list(range(len(sets))), []
+    parent, links = np.unique(part, return_index=True)[1][np.unique(part, return_inverse=True)[1]].tolist(), []
 
     def root(x: int) -> int:
         while parent[x] != x:
@@ -125,31 +136,44 @@ def join_tile(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]
         return x
 
     for a, b in pairs:
-        if (ra := root(a)) != (rb := root(b)):
-            shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            if OVERLAP * shared >= SIZES * (sizes[a] + sizes[b]):
-                parent[ra] = rb
-                links.append((a, b))
+        if (ra := root(a)) != (rb := root(b)) and similar(sets[a], sets[b]):
+            parent[ra] = rb
+            links.append((a, b))
     return links
 
 
+def _join_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows come sorted by centre, part and node, so a centre's own row stands before those to compare with it."""
+    at, centre = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        places = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        nodes, links = batch.column(2).to_pylist(), []
+        for place, node, data in zip(places, nodes, batch.column(3)):
+            if place != at:
+                at, centre = place, unpack(data.as_py())
+            elif similar(centre, unpack(data.as_py())):
+                links.append((node, place[0]))
+        yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()),
+                                          "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def _join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by tile; a tile may run over several batches."""
     held: list[tuple] = []
 
     def close() -> pa.RecordBatch:
-        links = join_tile([x[2] for x in held], np.array([x[3] for x in held]))
+        links = join_tile([x[2] for x in held], np.array([x[3] for x in held]), np.array([x[4] for x in held]))
         return pa.RecordBatch.from_pydict({"a": pa.array([held[a][1] for a, _ in links], pa.int64()),
                                            "b": pa.array([held[b][1] for _, b in links], pa.int64())})
 
     for batch in batches:
-        tile, node, side = (batch.column(i).to_pylist() for i in range(3))
-        data = batch.column(3)
+        tile, node, side, part = (batch.column(i).to_pylist() for i in range(4))
+        data = batch.column(4)
         for i, t in enumerate(tile):
             if held and held[0][0] != t:
                 yield close()
                 held = []
-            held.append((t, node[i], unpack(data[i].as_py()), side[i]))
+            held.append((t, node[i], unpack(data[i].as_py()), side[i], part[i]))
     if held:
         yield close()
 
@@ -160,26 +184,64 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(_describe, _SET_SCHEMA), "shingle-sets")
 
 
-def near_copy_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between representatives of different sets that connect all that are similar."""
+def neighbourhoods(sets: DataFrame) -> DataFrame:
+    """Pairs (centre, node): the nodes that share a key with others, and the smallest of those."""
     nodes = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b").agg(
         F.min(F.struct("doc_id", "keys")).alias("x"))
     keys = nodes.select(F.col("x.doc_id").alias("node"), F.explode("x.keys").alias("key"))
     centres = keys.groupBy("key").agg(F.min("node").alias("centre"))
-    around = keys.join(centres, "key").filter("node > centre").select("centre", "node").distinct()
-    around = stored(around, "neighbourhoods")
-    members = around.union(around.select("centre", F.col("centre").alias("node")).distinct())
+    return keys.join(centres, "key").filter("node > centre").select("centre", "node").distinct()
 
-    sizes = sets.select(F.col("doc_id").alias("node"), "n_shingles")
-    cuts = members.join(sizes, "node").groupBy("centre").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("cuts"))
-    side = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
-    tiles = members.join(cuts, "centre").withColumn("side", side).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+
+def star_rows(around: DataFrame, sizes: DataFrame) -> DataFrame:
+    """What to compare with each centre: (centre, part, node), where each part also holds the centre itself.
+
+    Nodes whose size alone rules out a link are left out.
+    """
+    centre_sizes = sizes.select(F.col("node").alias("centre"), F.col("n_shingles").alias("n_centre"))
+    close = around.join(sizes, "node").join(centre_sizes, "centre").filter(
+        OVERLAP * F.least("n_shingles", "n_centre") >= SIZES * (F.col("n_shingles") + F.col("n_centre"))).select("centre", "node")
+    parts = close.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / STAR_ROWS).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
+    return close.join(parts, "centre").select("centre", part, "node").union(parts.select(
+        "centre", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "centre"))
+
+
+def tile_rows(around: DataFrame, sizes: DataFrame, components: DataFrame) -> DataFrame:
+    """Neighbourhoods that still hold several components, cut into tiles: (tile, node, side, part)."""
+    members = around.join(sizes, "node").join(components, "node", "left").select(
+        "centre", "node", "n_shingles", F.coalesce("component", "node").alias("part"))
+    found = members.groupBy("centre", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    several = found.groupBy("centre").agg(
+        F.max(F.struct("n", "part", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")).filter("n > main.n")
+
+    def cuts(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / TILE_ROWS, size / TILE_SHINGLES)).cast("int")
+
+    main = F.col("main")
+    plan = several.select("centre", main["part"].alias("main"), cuts(main["n"], main["size"]).alias("inner"),
+                          cuts(F.col("n") - main["n"], F.col("size") - main["size"]).alias("outer"))
+    # the largest component has negative sides, the others have those from 0; a small neighbourhood is one tile
+    inner, outer, mark = F.col("inner"), F.col("outer"), F.xxhash64("node")
+    small, in_main = (inner == 1) & (outer == 1), F.col("part") == main
+    side = F.when(small, 0).when(in_main, -1 - F.pmod(mark, inner)).otherwise(F.pmod(mark, outer)).cast("int")
+    least = F.when(small | in_main, 0).otherwise(-inner)
+    tiles = members.join(plan, "centre").withColumn("side", side).withColumn("other", F.explode(F.sequence(least, outer - 1)))
     tile = F.struct("centre", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))
-    rows = tiles.select(F.xxhash64(tile).alias("tile"), "node", "side").join(
-        sets.select(F.col("doc_id").alias("node"), "shingles"), "node").select("tile", "node", "side", "shingles")
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(_join_tiles, "a long, b long")
+    return tiles.select(F.xxhash64(tile).alias("tile"), "node", "side", "part")
+
+
+def near_copy_links(sets: DataFrame) -> DataFrame:
+    """Links (a, b) between representatives of different sets that connect all that are similar."""
+    sizes = sets.select(F.col("doc_id").alias("node"), "n_shingles")
+    shingles = sets.select(F.col("doc_id").alias("node"), "shingles")
+    around = stored(neighbourhoods(sets), "neighbourhoods")
+    stars = star_rows(around, sizes).join(shingles, "node").select("centre", "part", "node", "shingles")
+    components = connected_components(stars.repartition("centre", "part").sortWithinPartitions("centre", "part", "node").mapInArrow(
+        _join_stars, "a long, b long"))
+    tiles = tile_rows(around, sizes, components).join(shingles, "node").select("tile", "node", "side", "part", "shingles")
+    return components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_join_tiles, "a long, b long"))
 
 
 def find_near_copies(docs: DataFrame) -> DataFrame:

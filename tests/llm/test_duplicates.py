@@ -7,6 +7,7 @@ import re
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from cambio.llm import exact_copies, near_copies
 from cambio.llm.components import connected_components
@@ -101,9 +102,27 @@ def test_near_copies(spark, monkeypatch):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, _, part in want if i == part)
     monkeypatch.setattr(near_copies, "TILE_ROWS", 5)
+    monkeypatch.setattr(near_copies, "STAR_ROWS", 3)
     assert {tuple(r) for r in near_copies.find_near_copies(docs).collect()} == want
 
 
+def test_work_grows_with_a_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "TILE_ROWS", 20)
+    monkeypatch.setattr(near_copies, "STAR_ROWS", 50)
+    rows = []
+    for n in (300, 600):
+        # one made-up text with one word changed in each copy
+        texts = [(i, " ".join(f"x{i}" if k == i % 97 else f"w{k}" for k in range(100))) for i in range(n)]
+        sets = near_copies.describe_sets(table(spark, texts))
+        sizes = sets.select(F.col("doc_id").alias("node"), "n_shingles")
+        around = near_copies.neighbourhoods(sets)
+        parts = connected_components(near_copies.near_copy_links(sets))
+        assert parts.filter("component = 0").count() == n
+        assert near_copies.tile_rows(around, sizes, parts).count() == 0
+        rows.append(near_copies.star_rows(around, sizes).count())
+    assert rows[1] < 2.5 * rows[0]
+
+
 def test_near_copies_without_rows_or_ids(spark):
     assert near_copies.find_near_copies(table(spark, [])).count() == 0
     rows = near_copies.find_near_copies(table(spark, [(None, "a b c"), (3, "a b c"), (2, "A b c")])).collect()
