@@ -118,9 +118,13 @@ def describe_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(describe, _DESCRIBED), "domains")
 
 
-def fit_rates(described: DataFrame, model: DomainModel, targets: dict[str, float], least: float = 0.0) -> Mixture:
+def fit_rates(described: DataFrame, model: DomainModel, targets: dict[str, float | None], least: float = 0.0) -> Mixture:
     """Fit rates of at least ``least`` so that expected tokens by domain match ``targets``.
 
+    A domain whose target is None keeps the share that it has; the other targets
+    divide the rest among them. Null texts have no words and repeated rows count
+    each time.
+
     The mixture is as large as the corpus, or with a positive ``least`` large
     enough that no domain needs a rate below it. Distances are measured in the
     metric of the domains' overlap, in which a step that meets no bound is
@@ -151,7 +155,10 @@ def fit_rates(described: DataFrame, model: DomainModel, targets: dict[str, float
     words = first[size]
     shares = first[:size] / words / max(1.0, least)
     wanted = np.array([targets[d] for d in model.domains], float)
-    wanted /= wanted.sum()
+    free = np.isnan(wanted)
+    now = first[:size] / first[:size].sum()
+    wanted[~free] *= (1 - now[free].sum()) / wanted[~free].sum()
+    wanted[free] = now[free]
     scale = max(1.0, least * float(np.max(shares / np.maximum(wanted, 1e-9)))) if least else 1.0
     metric = np.linalg.pinv(first[size + 1:].reshape(size, size) / words, rcond=1e-6, hermitian=True)
     now, before = first[:size] / words, None
@@ -181,7 +188,8 @@ def mixed(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Repeat the rows of ``docs`` at their rates, with all their columns.
 
     The fraction of a rate is decided by a hash of the id, so a repeated run
-    gives the same rows. Rows are repeated where they are read.
+    gives the same rows. Rows are repeated where they are read. Rows with a null
+    text have the rate of a text without words, and each copy of a row is repeated.
     """
     ship_library(docs.sparkSession)
     text, key = docs.columns.index("text"), docs.columns.index("doc_id")

@@ -13,8 +13,9 @@ from cambio.llm import (exact_copies, licences, main_text, mixing, near_copies,
                         quality, secrets, sharding, vector_search)
 from cambio.llm.sampling import hashed_sample
 
-#: Shares of the tokens that each language should have in a mixture.
-LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+OTHER = "other"
+#: Shares of the tokens that each language should have in a mixture; all other languages together keep theirs.
+LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2, OTHER: None}
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,9 +58,13 @@ def language_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
     """A classifier of languages, learned from about ``sample_rows`` documents that the labelled table covers.
 
     The sample is small enough to be sent to the documents, so no text is shuffled.
+    Languages without a target of their own make up one more domain; documents
+    without a language teach nothing.
     """
     known = hashed_sample(labels.select("doc_id").filter("doc_id IS NOT NULL").distinct(), sample_rows, "doc_id")
-    labelled = docs.select("doc_id", F.col("lang").alias("domain"), "text").join(F.broadcast(known), "doc_id", "left_semi")
+    lang = F.col("lang")
+    domain = F.when(lang.isin(list(LANGUAGE_TARGETS)), lang).when(lang.isNotNull(), OTHER).alias("domain")
+    labelled = docs.select("doc_id", domain, "text").join(F.broadcast(known), "doc_id", "left_semi")
     return mixing.fit_domains(labelled, list(LANGUAGE_TARGETS))
 
 

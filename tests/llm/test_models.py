@@ -40,11 +40,27 @@ def test_mixture_reaches_its_targets(spark):
     path = data_dir("sf0.1")
     rates = queries.mixture_rates(spark, path).join(queries.read(spark, path, "documents").select("doc_id", "lang"), "doc_id")
     tokens = {r.lang: r.t for r in rates.groupBy("lang").agg(F.sum(F.expr("rate * n_words")).alias("t")).collect()}
-    for language, share in queries.LANGUAGE_TARGETS.items():
+    for language, share in [("en", 0.4), ("de", 0.2), ("fr", 0.2), ("es", 0.2)]:
         assert tokens[language] / sum(tokens.values()) == pytest.approx(share, abs=0.02)
     assert rates.filter("rate < 0").count() == 0
 
 
+def test_other_languages_keep_their_share(spark):
+    # made-up words, different in each language; two languages have no target
+    sizes = {"en": 200, "de": 100, "fr": 50, "es": 50, "it": 60, "pl": 40}
+    rows = [(i * 10 + k, " ".join(f"{lang}{(i * 7 + j) % 50}" for j in range(30)), lang)
+            for k, lang in enumerate(sizes) for i in range(sizes[lang])]
+    docs = spark.createDataFrame([*rows, (9999, "en1 en2", None)], "doc_id long, text string, lang string")
+    model = queries.language_model(docs, docs.select("doc_id"))
+    described = mixing.describe_domains(docs, model)
+    rates = mixing.document_rates(described, mixing.fit_rates(described, model, queries.LANGUAGE_TARGETS))
+    found = {(r.lang, r.domain) for r in rates.join(docs.filter("lang IS NOT NULL"), "doc_id").collect()}
+    assert found == {(lang, lang if lang in queries.LANGUAGE_TARGETS else "other") for lang in sizes}
+    tokens = {r.domain: r.t for r in rates.groupBy("domain").agg(F.sum(F.expr("rate * n_words")).alias("t")).collect()}
+    shares = {d: t / sum(tokens.values()) for d, t in tokens.items()}
+    assert shares == pytest.approx({"other": 0.2, "en": 0.32, "de": 0.16, "fr": 0.16, "es": 0.16}, abs=0.01)
+
+
 def test_mixture_of_odd_rows(spark):
     # made-up words; the rare domain has one document among many
     rows = [(i, "one two three", "en", 1.0) for i in range(30)] + [(90, "eins zwei drei", "de", 1.0), (91, None, "fr", 1.0), (None, "", None, 1.0)]
