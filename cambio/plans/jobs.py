@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cambio.operators import accounts, expiry, matching, quality, session
+from cambio.operators import accounts, expiry, liabilities, matching, quality, session
 from cambio.operators.changes import delete_where, insert_rows, update_where
 from cambio.operators.constraints import Change, refused
 from cambio.operators.replay import LedgerState, replay
@@ -276,6 +276,30 @@ def release_expired_orders_query(spark: SparkSession, folder: str, as_of: str =
     return release_expired_job(open_venue(spark, folder), scratch_folder(spark, "expiry"), as_of)
 
 
+# Proof of liabilities ------------------------------------------------------------
+
+def liabilities_job(venue: Venue, output_folder: str) -> DataFrame:
+    """Write every node of the trees over all accounts (``nodes_*``) and return the roots to publish.
+
+    ``operators.liabilities.account_proofs`` answers from the nodes what a client
+    needs to check an account.
+    """
+    spark = venue.t.spark
+    claim_folder(spark, "proof of liabilities", output_folder)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, output_folder, name)
+        return read_table(spark, output_folder, name)
+
+    nodes = liabilities.build_trees(liabilities.leaves(venue.state.balances, venue.t.account, venue.t.currency), store)
+    write_table(liabilities.published_roots(nodes, venue.t.currency), output_folder, "roots")
+    return read_table(spark, output_folder, "roots")
+
+
+def proof_of_liabilities_query(spark: SparkSession, folder: str) -> DataFrame:
+    return liabilities_job(open_venue(spark, folder), scratch_folder(spark, "liabilities"))
+
+
 # Price sketches ------------------------------------------------------------------
 
 def price_sketches_job(venue: Venue, output_folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cambio.operators import admission, gains, history, ledger, matching, quality, replay, settlement
+from cambio.operators import admission, gains, history, ledger, matching, price_priority, quality, replay, settlement
 from cambio.operators.counting import client_fees, counted_orders
 from cambio.plans import reports, views
 from cambio.session import cut_lineage, path_state
@@ -163,6 +163,11 @@ def clear_order_book(spark: SparkSession, folder: str) -> DataFrame:
     return matching.match_orders(venue(spark, folder).book, None)
 
 
+def price_priority_audit(spark: SparkSession, folder: str) -> DataFrame:
+    v = venue(spark, folder)
+    return price_priority.price_priority_audit(v.t.raw("trade"), v.counted, v.order_history)
+
+
 def settle_trades(spark: SparkSession, folder: str) -> DataFrame:
     return venue(spark, folder).state.postings
 
