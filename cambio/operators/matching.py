@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cambio.operators.history import last_status
-from cambio.operators.scans import group_rank
+from cambio.operators.scans import group_rank, prefix_scan
 
 GROUP = ["base_currency_id", "quote_currency_id", "order_amt"]
 TRADE_DELAY = "INTERVAL 3 SECONDS"
+#: Asks in each block that ``crossing_order_pairs`` pairs with bids.
+BLOCK_ASKS = 1000
 
 BOOK_COLUMNS = ["order_id", "client_id", "account_id", "order_type_code", "order_amt", "price_rate",
                 "order_dttm", "expiration_dttm", "order_currency_id", "account_currency_id",
@@ -60,15 +62,24 @@ def _sides(book: DataFrame) -> tuple[DataFrame, DataFrame]:
 def crossing_order_pairs(book: DataFrame) -> DataFrame:
     """Every (bid, ask) of one group with bid price at or above ask price.
 
-    This is an equi-join on the group with a residual price test: its output is
-    the feature and can exceed the book. Adaptive skew handling splits a group
-    that is much larger than the others.
+    The asks of a group are numbered by price and cut into blocks. A bid that k
+    asks don't exceed trades with the first k: with all of each full block, and
+    with part of the last. So the work grows with the result, which is the
+    feature and can exceed the book, and a busy group is spread over its blocks.
     """
-    bids, asks = _sides(book)
-    b = bids.select(*GROUP, F.col("order_id").alias("buy_order_id"), F.col("price_rate").alias("buy_price"))
-    a = asks.select(*GROUP, F.col("order_id").alias("sell_order_id"), F.col("price_rate").alias("sell_price"))
-    pairs = b.join(a, GROUP).filter(F.col("buy_price") >= F.col("sell_price"))
-    return pairs.select("buy_order_id", "sell_order_id", "order_amt", "buy_price", "sell_price")
+    ask = F.col("order_type_code") == "SELL"
+    orders = book.dropna(subset=GROUP).filter(F.col("order_type_code").isin("BUY", "SELL")).select(
+        *GROUP, "order_id", "price_rate", ask.cast("bigint").alias("_ask"))
+    ranked = group_rank(orders, GROUP, [F.col("price_rate"), F.col("_ask").desc(), F.col("order_id")], "_nth")
+    counted = prefix_scan(ranked, GROUP, "_nth", "_ask", "_asks")
+    last_block = F.floor((F.col("_asks") - 1) / BLOCK_ASKS)
+    b = counted.filter("_ask = 0 AND _asks > 0").select(
+        *GROUP, F.col("order_id").alias("buy_order_id"), F.col("price_rate").alias("buy_price"), F.col("_asks").alias("_met"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), last_block)).alias("_block"))
+    a = counted.filter("_ask = 1").select(
+        *GROUP, F.col("order_id").alias("sell_order_id"), F.col("price_rate").alias("sell_price"), "_asks", last_block.alias("_block"))
+    return b.join(a, [*GROUP, "_block"]).filter("_asks <= _met").select(
+        "buy_order_id", "sell_order_id", "order_amt", "buy_price", "sell_price")
 
 
 def match_orders(book: DataFrame, max_rounds: int | None = 10) -> DataFrame:
