@@ -134,9 +134,10 @@ def _count(often: np.ndarray, finished: np.ndarray, longest: int) -> Callable[[I
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(first), size, np.int32)), pa.array(part[first].view(np.int64)),
                      pa.array(word[first].view(np.int64)), pa.array(times)], ["size", "part", "word", "n"])
+            # a phrase took no part before all phrases inside it did, even if another one had set its bit
             kept = _has(often, ids)
             at, part = at[kept], ids[kept]
-            done = _has(finished, part)
+            done = done[kept] & _has(finished, part)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmaps = [np.frombuffer(zlib.decompress(p), np.uint8) for p in packed]

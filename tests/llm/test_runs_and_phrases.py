@@ -139,3 +139,13 @@ def test_bitmaps_of_few_bits_change_nothing(spark):
     rows = [("en", " ".join(rng.choices("abcdefghijklmnop", k=60))) for _ in range(60)]
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert sorted(map(tuple, phrases.mine_phrases(docs, least=12, bits=15).collect())) == plain_phrases(rows, 12, 2000)
+
+
+def test_long_phrases_are_counted_in_every_shard(spark):
+    """Also if another phrase has set the bit of a long one before all that is inside it was met often enough."""
+    rng = random.Random(4)
+    lines = [" ".join(f"w{rng.randrange(400)}" for _ in range(9)) for _ in range(900)]
+    rows = [("en", ". ".join(rng.choices(lines, k=40))) for _ in range(1_500)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = phrases.mine_phrases(docs.repartition(4), least=50, top=10_000, bits=15)
+    assert sorted(map(tuple, got.collect())) == plain_phrases(rows, 50, 10_000)
