@@ -1,7 +1,9 @@
 """Exact top-k search by inner product, after the MaxScore method.
 
 Vectors are integer points; each dimension is a term. Queries and vectors are
-cut into blocks, and every block of queries meets every block of vectors once.
+cut into blocks, and every block of queries meets every block of vectors once:
+a few blocks of either kind form a cell of a grid, which one task searches, so
+that no machine needs to hold all queries or all vectors.
 Within such a meeting a query's terms are ordered by the most that they can add
 in this block. The essential ones are added up for all vectors; the others are
 probed only for vectors whose score so far can still reach the best k. The best
@@ -11,6 +13,7 @@ k of all blocks are merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,12 @@ from cambio.session import ship_library
 
 BLOCK_ROWS, QUERY_ROWS = 8192, 1024
 SCALE = 1024
+#: Blocks of queries and of vectors that meet in one cell of the grid, on average at most.
+CELL_QUERIES, CELL_VECTORS = 16, 8
 #: Terms added between two looks at which vectors are still competitive.
 STEP = 8
 _BLOCK = "ids binary, points binary, width long"
+_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def usable(vector: Column) -> Column:
@@ -80,6 +86,28 @@ def best_of_block(query: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
     return rows[best], score[best]
 
 
+def _search_blocks(queries: dict[str, Any], vectors: dict[str, Any], k: int) -> pa.RecordBatch:
+    """The k best vectors of a block for each query of another, without the query's own id."""
+    q_ids, ids = (np.frombuffer(block["ids"], "<i8") for block in (queries, vectors))
+    common = min(queries["width"], vectors["width"])
+    asked, have = (np.frombuffer(block["points"], "<i8").reshape(len(i), block["width"])[:, :common]
+                   for block, i in ((queries, q_ids), (vectors, ids)))
+    # doubles are faster, and exact as long as no sum can pass 2^53
+    most = sum(float(a) * float(b) for a, b in zip(_largest(asked), _largest(have)))
+    number = float if most < 2**53 else np.int64
+    asked, have = asked.astype(number), have.astype(number)
+    bounds = have.min(axis=0), have.max(axis=0)
+    order = np.argsort(ids, kind="stable")
+    best = []
+    for own, query in zip(q_ids, asked):
+        same = np.searchsorted(ids[order], [own, own + 1])
+        rows, score = best_of_block(query, have, ids, k + int(same[1] - same[0]), bounds)
+        other = ids[rows] != own
+        found, score = ids[rows][other][:k], score[other][:k]
+        best.append((np.full(len(found), own), found, score.astype(np.int64)))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*best)], schema=_FOUND)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k vectors with the highest inner products for each query.
 
@@ -93,42 +121,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     spark = vectors.sparkSession
     ship_library(spark)
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(df: DataFrame, rows: int, what: str) -> DataFrame:
         clean = df.filter(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
         return stored(clean.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(_blocks(rows), _BLOCK), what)
 
-    asked = blocks(queries, QUERY_ROWS, "query-blocks").select(
-        *(F.col(c).alias(f"q_{c}") for c in ("ids", "points", "width")),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-    held = blocks(vectors, BLOCK_ROWS, "vector-blocks").withColumn(
-        "lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in range(batch.num_rows):
-                q_ids, q_points, q_width, ids, points, width = (c[r].as_py() for c in batch.columns)
-                q_ids, ids = np.frombuffer(q_ids, "<i8"), np.frombuffer(ids, "<i8")
-                common = min(q_width, width)
-                asked = np.frombuffer(q_points, "<i8").reshape(len(q_ids), q_width)[:, :common]
-                have = np.frombuffer(points, "<i8").reshape(len(ids), width)[:, :common]
-                # doubles are faster, and exact as long as no sum can pass 2^53
-                most = sum(float(a) * float(b) for a, b in zip(_largest(asked), _largest(have)))
-                number = float if most < 2**53 else np.int64
-                asked, have = asked.astype(number), have.astype(number)
-                bounds = have.min(axis=0), have.max(axis=0)
-                order = np.argsort(ids, kind="stable")
-                for own, query in zip(q_ids, asked):
-                    same = np.searchsorted(ids[order], [own, own + 1])
-                    rows, score = best_of_block(query, have, ids, k + int(same[1] - same[0]), bounds)
-                    other = ids[rows] != own
-                    found, score = ids[rows][other][:k], score[other][:k]
-                    yield pa.RecordBatch.from_pydict({"query_id": np.full(len(found), own), "vec_id": found,
-                                                      "score": score.astype(np.int64)})
-
-    met = asked.join(held, "lane").select("q_ids", "q_points", "q_width", "ids", "points", "width")
-    found = met.mapInArrow(search, "query_id long, vec_id long, score long")
+    def dealt(blocks: DataFrame, own: str, ways: int, other: str, copies: int) -> DataFrame:
+        return blocks.select("*", F.pmod(F.xxhash64("ids"), F.lit(ways)).cast("int").alias(own),
+                             F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other)).groupBy("across", "down")
+
+    asked, held = blocks(queries, QUERY_ROWS, "query-blocks"), blocks(vectors, BLOCK_ROWS, "vector-blocks")
+    across, n = max(1, -(-asked.count() // CELL_QUERIES)), held.count()
+    # few vectors are spread thinly, so that all tasks have some to search
+    down = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * n), -(-n // CELL_VECTORS))
+
+    def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        found = [_search_blocks(q, v, k) for q in queries.to_pylist() for v in vectors.to_pylist()]
+        return pa.Table.from_batches(found, _FOUND)
+
+    found = dealt(asked, "across", across, "down", down).cogroup(dealt(held, "down", down, "across", across)).applyInArrow(
+        search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
