@@ -140,17 +140,22 @@ def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame
 
     With ``own_funds_only`` a BUY, too, is tested on the account that pays.
     """
-    recv = receiving_accounts(account).withColumnRenamed("currency_id", "order_currency_id")
-    o = reserved.join(recv, ["client_id", "order_currency_id"], "left")
-    tested = F.col("account_id") if own_funds_only else F.when(
-        F.col("order_type_code") == "BUY", F.col("receiving_account_id")).otherwise(F.col("account_id"))
-    o = o.withColumn("tested_account_id", tested)
-    own_bal = balances.select("account_id", F.col("balance_amt").alias("own_balance0"),
-                              F.col("frozen_balance_amt").alias("own_frozen0"))
-    tested_bal = balances.select(F.col("account_id").alias("tested_account_id"),
-                                 F.col("balance_amt").alias("tested_balance0"),
-                                 F.col("frozen_balance_amt").alias("tested_frozen0"))
-    return o.join(own_bal, "account_id", "left").join(tested_bal, "tested_account_id", "left")
+    funds = balances.select("account_id", F.col("balance_amt").alias("own_balance0"), F.col("frozen_balance_amt").alias("own_frozen0"))
+    # a client has one receiving account per currency, so these lists are short and orders are shuffled once
+    received = receiving_accounts(account).join(
+        funds.select(F.col("account_id").alias("receiving_account_id"), "own_balance0"), "receiving_account_id", "left")
+    received = received.groupBy("client_id").agg(
+        F.collect_list(F.struct("currency_id", "receiving_account_id", "own_balance0")).alias("_received"))
+    payers = account.select("account_id", "client_id").join(received, "client_id", "left").drop("client_id").join(
+        funds, "account_id", "left")
+    receiving = F.get(F.filter("_received", lambda r: r["currency_id"] == F.col("order_currency_id")), F.lit(0))
+    o = reserved.join(payers, "account_id", "left").withColumn("_receiving", receiving)
+    looks_there = F.lit(False) if own_funds_only else F.col("order_type_code") == "BUY"
+    return o.withColumns({
+        "receiving_account_id": F.col("_receiving.receiving_account_id"),
+        "tested_account_id": F.when(looks_there, F.col("_receiving.receiving_account_id")).otherwise(F.col("account_id")),
+        "tested_balance0": F.when(looks_there, F.col("_receiving.own_balance0")).otherwise(F.col("own_balance0")),
+    }).drop("_received", "_receiving")
 
 
 def decide_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame, partitions: int | None = None,
@@ -158,8 +163,8 @@ def decide_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
     """Counted orders with their decision, the accounts they touch and the funds these opened with.
 
     ``reserved`` comes from order_reserve; ``balances`` are the balances to
-    start from (after transfers). Once ``fold_rows`` orders or fewer are open, they
-    are folded, since another pass would cost more.
+    start from (after transfers). Once no client has more than ``fold_rows`` open orders,
+    they are folded, since another pass would cost more.
     """
     spark = reserved.sparkSession
     ship_library(spark)
@@ -177,7 +182,7 @@ def decide_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
     decisions, before = [done], None
     for _ in range(_MOST_PASSES):
         rest, passed = done.filter(F.col("decision").isNull()).drop("decision"), done.filter(F.col("decision") == "ACTIVE")
-        waiting = rest.count()
+        waiting = rest.groupBy("client_id").count().agg(F.max("count")).first()[0] or 0
         if waiting <= fold_rows or (before and 2 * waiting > before):
             break
         done, before = cut_lineage(decide_sure_orders(rest, passed)), waiting
@@ -218,7 +223,10 @@ def with_funds(decided: DataFrame) -> DataFrame:
         F.col("receiving_account_id").isNull(), "no_receiving_account").when(
         F.col("tested_balance0").isNull() | (need > left), "insufficient").otherwise("overdraft")
     moved = F.col("_before") + paid
-    return scanned.filter("NOT _looks").join(looked, "order_id", "left").select(
+    payments, asks = scanned.filter("NOT _looks"), F.coalesce(unsure, F.lit(False))
+    payments = payments.filter(asks).join(looked, "order_id", "left").unionByName(
+        payments.filter(~asks), allowMissingColumns=True)
+    return payments.select(
         "order_id", "client_id", "account_id", "order_type_code", need.cast(BALANCE_TYPE).alias("reserve_amt"),
         "decision", reason.alias("reason"), (F.col("own_balance0") - moved).cast(BALANCE_TYPE).alias("own_balance_after"),
         (F.col("own_frozen0") + moved).cast(BALANCE_TYPE).alias("own_frozen_after"))

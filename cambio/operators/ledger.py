@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cambio.functions.money import BALANCE_TYPE, zero, round12
-from cambio.operators.counting import client_fees, counted_orders, counted_transfers
+from cambio.operators.counting import client_fees, counted_transfers, valid_orders, with_pair
 from cambio.operators.scans import prefix_scan
 
 
@@ -75,8 +75,11 @@ def order_reserve(orders: DataFrame, account: DataFrame, client_status: DataFram
     NULL when the client, its open version or its tier is missing. The result
     keeps every order column, base and quote, so later steps need no rejoin.
     """
+    # accounts learn their owner's fee first, so that orders are shuffled by account only
     fees = client_fees(client_status, fee_rate).select("client_id", "fee_rate", "f")
-    o = counted_orders(orders, account).join(fees, "client_id", "left")
+    payers = account.select("account_id", "client_id", F.col("currency_id").alias("account_currency_id")).join(
+        fees, "client_id", "left")
+    o = with_pair(valid_orders(orders).join(payers, "account_id"))
     base = F.col("order_amt") * F.col("f")
     reserve = F.when(F.col("order_type_code") == "BUY", round12(base * F.col("price_rate"))).otherwise(
         round12(base))

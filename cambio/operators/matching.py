@@ -31,7 +31,7 @@ BOOK_COLUMNS = ["order_id", "client_id", "account_id", "order_type_code", "order
 
 
 def open_book(reserved: DataFrame, history: DataFrame) -> DataFrame:
-    """Counted orders whose last status version is ACTIVE."""
+    """Counted orders whose last status version is ACTIVE; the versions in ``history`` need not be closed."""
     active = last_status(history).filter(F.col("order_status_code") == "ACTIVE").select("order_id")
     return reserved.join(active, "order_id", "left_semi").select(*BOOK_COLUMNS)
 

@@ -8,6 +8,7 @@ every report built on it reuses the same checkpointed decisions.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +31,22 @@ class Venue:
     def frames(self) -> dict[str, DataFrame]:
         return {name: self.t.raw(name) for name in self.t.frames}
 
+    @cached_property
+    def replayed(self) -> replay.LedgerState:
+        """The replayed ledger, of which only counted orders and decisions are materialised."""
+        t = self.t
+        return replay.replay(t.account, t.fee_rate, t.raw("client_status"), t.raw("transfer_operation"),
+                             t.raw("trade_order"), t.raw("trade"))
+
+    @cached_property
+    def postings(self) -> DataFrame:
+        return cut_lineage(self.replayed.postings)
+
     @cached_property
     def state(self) -> replay.LedgerState:
         """The replayed ledger; the results most reports share are materialised once."""
-        t = self.t
-        st = replay.replay(t.account, t.fee_rate, t.raw("client_status"), t.raw("transfer_operation"),
-                           t.raw("trade_order"), t.raw("trade"))
-        st.postings = cut_lineage(st.postings)
-        st.balances = cut_lineage(st.balances)
-        return st
+        balances = replay.apply_postings(self.replayed.admitted, self.postings)
+        return replace(self.replayed, postings=self.postings, balances=cut_lineage(balances))
 
     @cached_property
     def client_history(self) -> DataFrame:
@@ -46,15 +54,15 @@ class Venue:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return cut_lineage(self.state.decisions)
+        return cut_lineage(self.replayed.decisions)
 
     @cached_property
     def order_history(self) -> DataFrame:
-        return cut_lineage(self.state.order_history)
+        return cut_lineage(self.replayed.order_history)
 
     @property
     def counted(self) -> DataFrame:
-        return self.state.orders
+        return self.replayed.orders
 
     @cached_property
     def counted_only(self) -> DataFrame:
@@ -63,7 +71,7 @@ class Venue:
 
     @cached_property
     def book(self) -> DataFrame:
-        return cut_lineage(matching.open_book(self.counted, self.order_history))
+        return cut_lineage(matching.open_book(self.counted, self.replayed.order_events))
 
     @property
     def fees(self) -> DataFrame:
@@ -169,12 +177,12 @@ def price_priority_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settle_trades(spark: SparkSession, folder: str) -> DataFrame:
-    return venue(spark, folder).state.postings
+    return venue(spark, folder).postings
 
 
 def settlement_violations(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
-    return settlement.settlement_violations(v.t.raw("trade"), v.counted, v.state.decided, v.t.account, v.fees)
+    return settlement.settlement_violations(v.t.raw("trade"), v.counted, v.replayed.decided, v.t.account, v.fees)
 
 
 def replay_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +191,7 @@ def replay_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def frozen_residue(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
-    return settlement.frozen_residue(v.state.decided, v.state.postings, v.t.raw("trade"))
+    return settlement.frozen_residue(v.replayed.decided, v.postings, v.t.raw("trade"))
 
 
 def self_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,8 +365,8 @@ def expired_open_orders(spark: SparkSession, folder: str, as_of: str = "2024-07-
 
 def account_daily_balances(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
-    return reports.account_daily_balances(v.t.account, v.t.raw("transfer_operation"), v.state.decided,
-                                          v.counted, v.state.postings, v.t.raw("trade"))
+    return reports.account_daily_balances(v.t.account, v.t.raw("transfer_operation"), v.replayed.decided,
+                                          v.counted, v.postings, v.t.raw("trade"))
 
 
 def order_fill_latency(spark: SparkSession, folder: str) -> DataFrame:

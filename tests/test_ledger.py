@@ -143,3 +143,13 @@ def test_a_busy_client_leaves_few_orders_to_the_fold(spark):
         want[i] = "ACTIVE" if i % 7 + 1 <= left else "DENIED"
         left -= i % 7 + 1 if want[i] == "ACTIVE" else 0
     assert all(got[i] in (None, want[i]) for i in want)
+
+
+def test_orders_are_decided_without_settling_trades(spark):
+    """Decisions and the open book need no postings, so none are written for them."""
+    from cambio.plans.queries import Venue
+    from cambio.sources.tables import load
+
+    venue = Venue(load(spark, data_dir("sf0.001")))
+    assert venue.decisions.count() and venue.book.count()
+    assert not {"postings", "state", "order_history"} & set(vars(venue))
