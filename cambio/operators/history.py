@@ -91,15 +91,21 @@ def completed_versions(history: DataFrame, trades: DataFrame) -> DataFrame:
     Orders without a version in ``history`` are left out.
     """
     named = named_in_trades(trades)
-    last = history.join(named.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+    # a history may be a union of joins; its rows are dealt out anew, since adaptive plans can cut the parts of a union differently
+    last = history.join(named.select("order_id"), "order_id", "left_semi").repartition("order_id").groupBy("order_id").agg(
         F.max(F.struct("seq", "order_status_code", "valid_from")).alias("_last"))
-    nth = F.row_number().over(Window.partitionBy("order_id").orderBy("transaction_id"))
-    completed = named.join(last, "order_id").select(
-        "order_id", (F.col("_last.seq") + nth).cast("int").alias("seq"), F.lit("COMPLETED").alias("order_status_code"),
-        F.col("transaction_dttm").alias("valid_from"))
-    following = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("seq"))
-    return last.select("order_id", "_last.*").unionByName(completed).withColumn("valid_to", following).select(
-        *VERSION_COLUMNS)
+    w = Window.partitionBy("order_id").orderBy("transaction_id")
+    rows = named.join(last, "order_id").withColumns(
+        {"_nth": F.row_number().over(w), "_next": F.lead("transaction_dttm").over(w)})
+
+    def version(seq: Column, code: Column, start: str, end: str) -> Column:
+        return F.struct(seq.cast("int").alias("seq"), code.alias("order_status_code"), F.col(start).alias("valid_from"),
+                        F.col(end).alias("valid_to"))
+
+    closed = version(F.col("_last.seq"), F.col("_last.order_status_code"), "_last.valid_from", "transaction_dttm")
+    completed = version(F.col("_last.seq") + F.col("_nth"), F.lit("COMPLETED"), "transaction_dttm", "_next")
+    return rows.select("order_id", F.inline(F.when(F.col("_nth") == 1, F.array(closed, completed)).otherwise(
+        F.array(completed)))).select(*VERSION_COLUMNS)
 
 
 def close_versions(events: DataFrame, first_status_id: int = 0) -> DataFrame:

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from cambio.operators.history import VERSION_COLUMNS
+from cambio.operators.history import VERSION_COLUMNS, admission_versions, completed_versions
 from cambio.plans import queries as q
 from cambio.streaming import jobs as streams
 from cambio.sources.schemas import SCHEMAS
@@ -96,3 +96,32 @@ def test_rows_without_an_id_are_all_checked(spark, tmp_path):
     assert sorted((r.row_id or 0 for r in found.collect())) == [0, 5]
     kept = streams.read_batches(spark, f"{tmp_path}/out", "quarantine_transfer_operation")
     assert kept.count() == 3
+
+
+def test_versions_of_several_sources_are_completed(spark, tmp_path):
+    """Stored versions and those of an earlier batch, joined by shuffles as large tables are."""
+    time = F.timestamp_seconds(F.col("id")).cast("timestamp_ntz")
+
+    def stored(n: int, **columns):
+        path = f"{tmp_path}/{uuid.uuid4().hex}"
+        spark.range(n).select(*[c.alias(name) for name, c in columns.items()]).write.parquet(path)
+        return spark.read.parquet(path)
+
+    i, nothing = F.col("id"), F.lit(None).cast("timestamp_ntz")
+    orders, decisions = stored(2000, order_id=i, order_dttm=time), stored(2000, order_id=i, decision=F.lit("ACTIVE"))
+    earlier = stored(3, order_id=i, seq=F.lit(3), order_status_code=F.lit("COMPLETED"), valid_from=time, valid_to=nothing)
+    trades = stored(1000, transaction_id=i, order_a_id=i, order_b_id=i + 999, transaction_dttm=time)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        found = completed_versions(admission_versions(orders, decisions).unionByName(earlier), trades).collect()
+    finally:
+        spark.conf.set(name, before)
+    rows = {}
+    for r in sorted(found):
+        rows.setdefault(r["order_id"], []).append((r["seq"], r["order_status_code"], r["valid_to"] is None))
+    once = [(2, "ACTIVE", False), (3, "COMPLETED", True)]
+    again = [(3, "COMPLETED", False), (4, "COMPLETED", True)]
+    twice = [(2, "ACTIVE", False), (3, "COMPLETED", False), (4, "COMPLETED", True)]
+    assert rows == {i: again if i < 3 else twice if i == 999 else once for i in range(1999)}
