@@ -9,9 +9,12 @@ least 0.75. The join
    minima each miss a pair at the threshold with a probability of 3e-11, less
    for closer ones;
 3. compares each member of a neighbourhood with its centre, the member with the
-   smallest id, and takes connected components. Large groups of near copies are
-   complete after this step, whose work grows with their size, not its square;
-4. goes on with neighbourhoods whose members still lie in several components.
+   smallest id, and takes connected components. A few of the keys do for this: large
+   groups of near copies are complete after this step, whose work grows with their
+   size, not its square;
+4. goes on with the keys, of all 64, at which several components still meet. Those
+   at which the same component is the largest make up one neighbourhood, so that its
+   members are not sent again for each key.
    Only pairs across components count, so the largest component is cut into tiles
    with the others, but never with itself. An R-tree searches each tile: shingles
    are hashed into groups, the counts per group are the point of a document, and
@@ -41,6 +44,10 @@ from cambio.session import ship_library
 #: 100 * intersection >= 75 * union is the same as 7 * intersection >= 3 * (sum of both sizes).
 OVERLAP, SIZES = 7, 3
 KEYS, MINIMA = 64, 4
+#: Keys whose neighbourhoods are compared with their centres.
+CENTRE_KEYS = 8
+#: Members of a component up to which all that it meets is one neighbourhood.
+WHOLE_ROWS = 20_000
 #: Most documents, and about the most shingles, in each side of a tile.
 TILE_ROWS, TILE_SHINGLES = 400, 2_000_000
 #: Members that one task compares with a centre before the centre is sent to another task.
@@ -184,15 +191,33 @@ def describe_sets(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(_describe, _SET_SCHEMA), "shingle-sets")
 
 
-def neighbourhoods(sets: DataFrame) -> DataFrame:
-    """Pairs (centre, node): the nodes that share a key with others, and the smallest of those."""
-    nodes = sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b").agg(
-        F.min(F.struct("doc_id", "keys")).alias("x"))
-    keys = nodes.select(F.col("x.doc_id").alias("node"), F.explode("x.keys").alias("key"))
+def _keys(sets: DataFrame, most: int = KEYS) -> DataFrame:
+    """One row (node, keys) for each different set, with the first ``most`` of its keys."""
+    return sets.filter("n_shingles > 0 AND doc_id IS NOT NULL").select("set_a", "set_b", "doc_id", F.slice("keys", 1, most).alias("keys")).groupBy(
+        "set_a", "set_b").agg(F.min(F.struct("doc_id", "keys")).alias("x")).select(F.col("x.doc_id").alias("node"), "x.keys")
+
+
+def neighbourhoods(sets: DataFrame, most: int = KEYS) -> DataFrame:
+    """Pairs (centre, node): the nodes that share one of the first ``most`` keys with others, and the smallest of those."""
+    keys = _keys(sets, most).select("node", F.explode("keys").alias("key"))
     centres = keys.groupBy("key").agg(F.min("node").alias("centre"))
     return keys.join(centres, "key").filter("node > centre").select("centre", "node").distinct()
 
 
+def meetings(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs (centre, node): the nodes at keys that several components share.
+
+    The centre stands for the largest component at a key or, if that is very large, for the smallest node there.
+    """
+    several = components.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    keys = _keys(sets).join(components.join(several, "component"), "node", "left").select(
+        "node", F.coalesce("n", F.lit(1)).alias("n"), (-F.coalesce("component", "node")).alias("part"), F.explode("keys").alias("key"))
+    part = F.struct("n", "part")
+    mixed = keys.groupBy("key").agg(F.min("node").alias("least"), F.min(part).alias("low"), F.max(part).alias("high")).filter(
+        "low < high").select("key", F.when(F.col("high.n") <= WHOLE_ROWS, -F.col("high.part")).otherwise(F.col("least")).alias("centre"))
+    return keys.join(mixed, "key").select("centre", "node").distinct()
+
+
 def star_rows(around: DataFrame, sizes: DataFrame) -> DataFrame:
     """What to compare with each centre: (centre, part, node), where each part also holds the centre itself.
 
@@ -235,10 +260,11 @@ def near_copy_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between representatives of different sets that connect all that are similar."""
     sizes = sets.select(F.col("doc_id").alias("node"), "n_shingles")
     shingles = sets.select(F.col("doc_id").alias("node"), "shingles")
-    around = stored(neighbourhoods(sets), "neighbourhoods")
-    stars = star_rows(around, sizes).join(shingles, "node").select("centre", "part", "node", "shingles")
+    stars = star_rows(stored(neighbourhoods(sets, CENTRE_KEYS), "neighbourhoods"), sizes).join(shingles, "node").select(
+        "centre", "part", "node", "shingles")
     components = connected_components(stars.repartition("centre", "part").sortWithinPartitions("centre", "part", "node").mapInArrow(
         _join_stars, "a long, b long"))
+    around = stored(meetings(sets, components), "meetings")
     tiles = tile_rows(around, sizes, components).join(shingles, "node").select("tile", "node", "side", "part", "shingles")
     return components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
         tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_join_tiles, "a long, b long"))

@@ -123,6 +123,26 @@ def test_work_grows_with_a_group_of_near_copies(spark, monkeypatch):
     assert rows[1] < 2.5 * rows[0]
 
 
+def test_a_group_is_not_sent_again_for_each_neighbour(spark, monkeypatch):
+    sent = []
+
+    def counted(step):
+        def run(*args):
+            rows = step(*args)
+            sent.append(rows.count())
+            return rows
+        return run
+
+    monkeypatch.setattr(near_copies, "star_rows", counted(near_copies.star_rows))
+    monkeypatch.setattr(near_copies, "tile_rows", counted(near_copies.tile_rows))
+    # one made-up text with two words changed in each copy, and texts that share only half of it
+    texts = [(i, " ".join(f"x{i}" if k in (i % 97, i % 89) else f"w{k}" for k in range(100))) for i in range(300)]
+    texts += [(i, " ".join(f"w{k}" if k < 60 else f"y{i}-{k}" for k in range(100))) for i in range(300, 330)]
+    found = {r.doc_id: r.component_id for r in near_copies.find_near_copies(table(spark, texts)).collect()}
+    assert found == {i: 0 if i < 300 else i for i in range(330)}
+    assert sum(sent) < 10 * len(texts)
+
+
 def test_near_copies_without_rows_or_ids(spark):
     assert near_copies.find_near_copies(table(spark, [])).count() == 0
     rows = near_copies.find_near_copies(table(spark, [(None, "a b c"), (3, "a b c"), (2, "A b c")])).collect()
