@@ -103,6 +103,7 @@ def test_near_copies(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, _, part in want if i == part)
     monkeypatch.setattr(near_copies, "TILE_ROWS", 5)
     monkeypatch.setattr(near_copies, "STAR_ROWS", 3)
+    monkeypatch.setattr(near_copies, "WHOLE_ROWS", 2)
     assert {tuple(r) for r in near_copies.find_near_copies(docs).collect()} == want
 
 
