@@ -43,6 +43,9 @@ DECISION_SCHEMA = (
 
 #: What a pass knows of an undecided order; funds are what the orders that passed before it leave.
 OPEN_COLUMNS = ["order_id", "client_id", "account_id", "tested_account_id", "reserve_amt", "own_funds", "tested_funds"]
+#: What is known of a decided order.
+DECIDED_COLUMNS = ["order_id", "client_id", "account_id", "order_type_code", "reserve_amt", "receiving_account_id",
+                   "tested_account_id", "own_balance0", "own_frozen0", "tested_balance0", "decision"]
 _MOST_PASSES = 6
 
 
@@ -125,13 +128,20 @@ def decide_sure_orders(undecided: DataFrame, passed: DataFrame | None = None) ->
 
 
 def decide_by_totals(undecided: DataFrame) -> DataFrame:
-    """Decide the orders that fit even if every order on the accounts they touch passes; no order in time is needed."""
-    totals = undecided.groupBy("account_id").agg(F.sum("reserve_amt").alias("_total"))
-    tested = totals.select(F.col("account_id").alias("tested_account_id"), F.col("_total").alias("_tested"))
-    elsewhere = F.when(F.col("tested_account_id") != F.col("account_id"), F.coalesce("_tested", zero()) + F.col("reserve_amt"))
-    fits = (F.col("_total") <= F.col("own_funds")) & (F.coalesce(elsewhere, "_total") <= F.col("tested_funds"))
-    return undecided.join(totals, "account_id").join(tested, "tested_account_id", "left").select(
-        *OPEN_COLUMNS, F.when(fits, "ACTIVE").alias("decision"))
+    """Decide the orders that fit even if every order on the accounts they touch passes; no order in time is needed.
+
+    Accounts learn the totals of the accounts their client's orders look at first, so that orders are shuffled once.
+    """
+    totals = undecided.groupBy("account_id", "client_id").agg(F.sum("reserve_amt").alias("_total"))
+    looked_at = undecided.filter(F.col("tested_account_id") != F.col("account_id")).select(
+        F.col("client_id").alias("_client"), F.col("tested_account_id").alias("_on")).distinct()
+    elsewhere = looked_at.join(totals.select(F.col("account_id").alias("_on"), F.col("_total").alias("_there")), "_on", "left")
+    elsewhere = elsewhere.groupBy(F.col("_client").alias("client_id")).agg(F.collect_list(F.struct("_on", "_there")).alias("_elsewhere"))
+    totals = totals.join(elsewhere, "client_id", "left").drop("client_id")
+    there = F.get(F.filter("_elsewhere", lambda t: t["_on"] == F.col("tested_account_id")), F.lit(0))["_there"]
+    tested = F.when(F.col("tested_account_id") != F.col("account_id"), F.coalesce(there, zero()) + F.col("reserve_amt"))
+    fits = (F.col("_total") <= F.col("own_funds")) & (F.coalesce(tested, "_total") <= F.col("tested_funds"))
+    return undecided.join(totals, "account_id").select(*undecided.columns, F.when(fits, "ACTIVE").alias("decision"))
 
 
 def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame,
@@ -158,50 +168,62 @@ def admission_input(reserved: DataFrame, account: DataFrame, balances: DataFrame
     }).drop("_received", "_receiving")
 
 
+def ready_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame, own_funds_only: bool = False) -> DataFrame:
+    """``admission_input`` with ``decision``: DENIED where the opening funds don't suffice, NULL where other orders matter."""
+    need = F.col("reserve_amt")
+    hopeless = (need.isNull() | F.col("receiving_account_id").isNull() | F.col("tested_balance0").isNull()
+                | (need > F.col("tested_balance0")) | (need > F.col("own_balance0")))
+    return admission_input(reserved, account, balances, own_funds_only).withColumn("decision", F.when(hopeless, "DENIED"))
+
+
 def decide_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame, partitions: int | None = None,
                   own_funds_only: bool = False, fold_rows: int = 100_000) -> DataFrame:
     """Counted orders with their decision, the accounts they touch and the funds these opened with.
 
     ``reserved`` comes from order_reserve; ``balances`` are the balances to
-    start from (after transfers). Once no client has more than ``fold_rows`` open orders,
-    they are folded, since another pass would cost more.
+    start from (after transfers).
     """
-    spark = reserved.sparkSession
+    ready = ready_orders(reserved, account, balances, own_funds_only).select(*DECIDED_COLUMNS)
+    return decide_ready_orders(cut_lineage(ready), partitions, fold_rows)
+
+
+def decide_ready_orders(ready: DataFrame, partitions: int | None = None, fold_rows: int = 100_000) -> DataFrame:
+    """Decide stored ``ready_orders``; the result is stored as well.
+
+    Once no client has more than ``fold_rows`` open orders, they are folded, since another pass would cost more.
+    Orders that totals decide are written once and not joined again.
+    """
+    spark = ready.sparkSession
     ship_library(spark)
-    need = F.col("reserve_amt")
-    hopeless = (need.isNull() | F.col("receiving_account_id").isNull() | F.col("tested_balance0").isNull()
-                | (need > F.col("tested_balance0")) | (need > F.col("own_balance0")))
-    orders = admission_input(reserved, account, balances, own_funds_only).select(
-        "order_id", "client_id", "account_id", "order_type_code", "reserve_amt", "receiving_account_id",
-        "tested_account_id", "own_balance0", "own_frozen0", "tested_balance0",
-        F.when(hopeless, "DENIED").alias("decision"))
-    orders = cut_lineage(orders)
-    rest = orders.filter(F.col("decision").isNull()).select(
-        *OPEN_COLUMNS[:5], F.col("own_balance0").alias("own_funds"), F.col("tested_balance0").alias("tested_funds"))
-    done = cut_lineage(decide_by_totals(rest))
-    decisions, before = [done], None
+    ready = ready.select(*DECIDED_COLUMNS)
+    funds = {"own_balance0": "own_funds", "tested_balance0": "tested_funds"}
+    first = cut_lineage(decide_by_totals(ready.filter(F.col("decision").isNull()).drop("decision").withColumnsRenamed(funds)))
+    done, decisions, before = first.select(*OPEN_COLUMNS, "decision"), [], None
     for _ in range(_MOST_PASSES):
         rest, passed = done.filter(F.col("decision").isNull()).drop("decision"), done.filter(F.col("decision") == "ACTIVE")
         waiting = rest.groupBy("client_id").count().agg(F.max("count")).first()[0] or 0
         if waiting <= fold_rows or (before and 2 * waiting > before):
             break
         done, before = cut_lineage(decide_sure_orders(rest, passed)), waiting
-        decisions.append(done)
+        decisions.append(done.filter(F.col("decision").isNotNull()).select("order_id", "decision"))
     else:
         rest, passed = done.filter(F.col("decision").isNull()).drop("decision"), done.filter(F.col("decision") == "ACTIVE")
-    decisions = [d.filter(F.col("decision").isNotNull()).select("order_id", "decision") for d in decisions]
     if waiting:
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         decisions.append(with_funds_left(rest, passed).select(*OPEN_COLUMNS).repartition(n, "client_id").sortWithinPartitions(
             "client_id", "order_id").groupBy("client_id").applyInArrow(_fold_client, "order_id long, decision string"))
-    found = reduce(DataFrame.unionByName, decisions).withColumnRenamed("decision", "_found")
-    return orders.join(found, "order_id", "left").withColumn("decision", F.coalesce("decision", "_found")).drop("_found")
+    first = first.withColumnsRenamed({new: old for old, new in funds.items()})
+    sure = ready.filter(F.col("decision").isNotNull()).unionByName(first.filter(F.col("decision").isNotNull()))
+    if not decisions:
+        return sure
+    late = first.filter(F.col("decision").isNull()).drop("decision").join(reduce(DataFrame.unionByName, decisions), "order_id", "left")
+    return sure.unionByName(cut_lineage(late))
 
 
 def admit_orders(reserved: DataFrame, account: DataFrame, balances: DataFrame,
                  partitions: int | None = None, own_funds_only: bool = False) -> DataFrame:
     """One decision row per counted order, with the funds it leaves (see DECISION_SCHEMA)."""
-    return with_funds(cut_lineage(decide_orders(reserved, account, balances, partitions, own_funds_only)))
+    return with_funds(decide_orders(reserved, account, balances, partitions, own_funds_only))
 
 
 def with_funds(decided: DataFrame) -> DataFrame:

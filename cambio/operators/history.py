@@ -69,6 +69,18 @@ def order_status_events(orders: DataFrame, decisions: DataFrame, trades: DataFra
     return pending.unionByName(decided).unionByName(completed)
 
 
+def active_versions(orders: DataFrame, decisions: DataFrame, trades: DataFrame) -> DataFrame:
+    """The ACTIVE version of every admitted order, which its first trade closes; ``traded`` tells whether one did.
+
+    The same versions as in order_status_history, without numbering all others.
+    """
+    active = decisions.filter(F.col("decision") == "ACTIVE").select("order_id")
+    first = named_in_trades(trades).groupBy("order_id").agg(F.min_by("transaction_dttm", "transaction_id").alias("valid_to"))
+    return orders.join(active, "order_id", "left_semi").join(first.withColumn("traded", F.lit(True)), "order_id", "left").withColumns({
+        "order_status_code": F.lit("ACTIVE"), "valid_from": F.col("order_dttm") + F.expr(ACTIVATION_DELAY),
+        "traded": F.coalesce("traded", F.lit(False))})
+
+
 VERSION_COLUMNS = ["order_id", "seq", "order_status_code", "valid_from", "valid_to"]
 
 

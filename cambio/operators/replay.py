@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cambio.functions.money import BALANCE_TYPE, zero
-from cambio.operators.admission import balances_after_admission, decide_orders, with_funds
+from cambio.operators.admission import balances_after_admission, decide_ready_orders, ready_orders, with_funds
 from cambio.operators.counting import client_fees
 from cambio.operators.history import (
     changed_client_versions, client_status_history, close_versions, merge_client_history, order_status_events)
@@ -81,11 +81,12 @@ def replay(account: DataFrame, fee_rate: DataFrame, client_status: DataFrame, tr
         history = merge_client_history(previous.client_history, client_status)
         start = previous.balances
     after_transfers = apply_transfers(start, transfers)
-    reserved = order_reserve(orders, account, history, fee_rate)
     if previous is not None:
-        reserved = reserved.join(previous.orders.select("order_id"), "order_id", "left_anti")
-    reserved = cut_lineage(reserved.select(*ORDER_COLUMNS))
-    decided = cut_lineage(decide_orders(reserved, account, after_transfers))
+        orders = orders.join(previous.orders.select("order_id"), "order_id", "left_anti")
+    # orders meet their accounts once, for the reserve and for the funds they are decided on
+    reserved = order_reserve(orders, account, history, fee_rate).select(*ORDER_COLUMNS)
+    ready = cut_lineage(ready_orders(reserved, account, after_transfers))
+    reserved, decided = ready.select(*ORDER_COLUMNS), decide_ready_orders(ready)
     decisions = with_funds(decided)
     decided = decided.select(*DECIDED_COLUMNS)
     admitted = balances_after_admission(after_transfers, decided)

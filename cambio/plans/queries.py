@@ -69,9 +69,13 @@ class Venue:
         """The counted orders for reports that need no balances: no replay is started."""
         return counted_orders(self.t.raw("trade_order"), self.t.account)
 
+    @property
+    def active_versions(self) -> DataFrame:
+        return history.active_versions(self.counted, self.replayed.decided, self.t.raw("trade"))
+
     @cached_property
     def book(self) -> DataFrame:
-        return cut_lineage(matching.open_book(self.counted, self.replayed.order_events))
+        return cut_lineage(self.active_versions.filter("NOT traded").select(*matching.BOOK_COLUMNS))
 
     @property
     def fees(self) -> DataFrame:

@@ -87,10 +87,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Used for results that several later steps share and that are costly to
     recompute. Later steps read only the columns they need, and a lost executor
-    costs only its own tasks.
+    costs only its own tasks. Such files are read a few times and never kept, so
+    they are packed tightly.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/step-{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cambio.operators.admission import decide_orders, decide_sure_orders
+from cambio.operators.admission import decide_by_totals, decide_orders, decide_sure_orders
 from cambio.operators.history import VERSION_COLUMNS
 from cambio.plans import queries as q
 from tests.brute import Ledger, match
@@ -153,3 +153,24 @@ def test_orders_are_decided_without_settling_trades(spark):
     venue = Venue(load(spark, data_dir("sf0.001")))
     assert venue.decisions.count() and venue.book.count()
     assert not {"postings", "state", "order_history"} & set(vars(venue))
+
+
+def test_the_open_book_needs_no_status_history(spark):
+    """Orders are open while admitted and not traded; a trade closes the ACTIVE version as in the full history."""
+    v = q.venue(spark, data_dir("odd"))
+    columns = ["order_id", "valid_from", "valid_to"]
+    want = v.order_history.filter("order_status_code = 'ACTIVE'").select(*columns)
+    assert sorted(v.active_versions.select(*columns).collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_orders_decided_by_totals_are_shuffled_once(spark):
+    """Each order meets the totals of both accounts that it touches in one join."""
+    money = lambda n: F.lit(n).cast("decimal(22,12)")
+    orders = spark.createDataFrame(
+        [(1, 1, 10, 20, 5, 100, 100), (2, 1, 20, 20, 96, 100, 100), (3, 2, 30, 40, 1, 10, 1), (4, 3, 50, 50, 7, 7, 7)],
+        "order_id long, client_id long, account_id long, tested_account_id long, r int, o int, t int").select(
+        "order_id", "client_id", "account_id", "tested_account_id", (F.col("r") + money(0)).cast("decimal(22,12)").alias("reserve_amt"),
+        (F.col("o") + money(0)).cast("decimal(22,12)").alias("own_funds"), (F.col("t") + money(0)).cast("decimal(22,12)").alias("tested_funds"))
+    decided = decide_by_totals(orders)
+    assert {r.order_id: r.decision for r in decided.collect()} == {1: None, 2: "ACTIVE", 3: "ACTIVE", 4: "ACTIVE"}
+    assert "hashpartitioning(tested_account_id" not in decided._jdf.queryExecution().executedPlan().toString()
