@@ -143,7 +143,7 @@ def admit_orders(spark: SparkSession, folder: str) -> DataFrame:
 def compare_funds_checks(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
     own = admission.admit_orders(v.counted, v.t.account, apply_transfers(spark, folder), own_funds_only=True)
-    return admission.compare_funds_checks(v.decisions, own)
+    return admission.compare_funds_checks(v.replayed.decided, own)
 
 
 def denied_orders(spark: SparkSession, folder: str) -> DataFrame:
