@@ -45,10 +45,15 @@ def checked_trades(trades: DataFrame, orders: DataFrame) -> DataFrame:
         side("SELL", "order_b_id", "sell_price"), ["order_b_id", *GROUP])
 
 
-def price_priority_audit(trades: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+def _block_id(block: Column) -> Column:
+    """A block as one number, which is shuffled more cheaply than a struct."""
+    return (block["number"] * 64 + block["length"]).alias("block")
+
+
+def price_priority_audit(trades: DataFrame, orders: DataFrame, active: DataFrame) -> DataFrame:
     """For each trade the best bid and ask open at its time among orders of its pair and amount.
 
-    An order is open while its ACTIVE version in ``history`` holds; times are
+    An order is open while its version in ``active`` (see active_versions) holds; times are
     whole seconds. ``passed_over`` tells whether a better price than the trade's
     own was open on either side.
     """
@@ -58,17 +63,17 @@ def price_priority_audit(trades: DataFrame, orders: DataFrame, history: DataFram
     second = lambda time: F.timestamp_diff("SECOND", F.lit(first).cast("timestamp_ntz"), F.col(time).cast("timestamp_ntz"))
 
     whole = F.lit(1 << lengths)
-    active = history.filter("order_status_code = 'ACTIVE'").select(
-        "order_id", F.greatest(F.lit(0), second("valid_from")).alias("start"),
+    stretches = active.dropna(subset=GROUP).select(
+        *GROUP, "order_type_code", "price_rate", F.greatest(F.lit(0), second("valid_from")).alias("start"),
         F.least(whole, F.coalesce(second("valid_to"), whole)).alias("end")).filter("start < end")
     buy = F.col("order_type_code") == "BUY"
-    best = orders.dropna(subset=GROUP).join(active, "order_id").select(
+    best = stretches.select(
         *GROUP, "order_type_code", "price_rate", F.explode(covering_blocks(F.col("start"), F.col("end"), lengths)).alias("block")
-    ).groupBy(*GROUP, "block").agg(F.max(F.when(buy, F.col("price_rate"))).alias("bid"),
+    ).withColumn("block", _block_id(F.col("block"))).groupBy(*GROUP, "block").agg(F.max(F.when(buy, F.col("price_rate"))).alias("bid"),
                                    F.min(F.when(~buy, F.col("price_rate"))).alias("ask"))
     own = ["transaction_id", "buy_price", "sell_price"]
     moments = checked_trades(trades, orders).select(
-        *own, *GROUP, F.explode(blocks_around(second("transaction_dttm"), lengths)).alias("block"))
+        *own, *GROUP, F.explode(blocks_around(second("transaction_dttm"), lengths)).alias("block")).withColumn("block", _block_id(F.col("block")))
     met = moments.join(best, [*GROUP, "block"], "left").groupBy(*own).agg(
         F.max("bid").alias("best_bid"), F.min("ask").alias("best_ask"))
     better = (F.col("best_bid") > F.col("buy_price")) | (F.col("best_ask") < F.col("sell_price"))

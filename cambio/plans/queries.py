@@ -177,7 +177,7 @@ def clear_order_book(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_priority_audit(spark: SparkSession, folder: str) -> DataFrame:
     v = venue(spark, folder)
-    return price_priority.price_priority_audit(v.t.raw("trade"), v.counted, v.order_history)
+    return price_priority.price_priority_audit(v.t.raw("trade"), v.counted, v.active_versions)
 
 
 def settle_trades(spark: SparkSession, folder: str) -> DataFrame:
