@@ -10,7 +10,8 @@ shorter ones to be finished, and what can't be frequent is never counted.
 Which phrases have been met often enough is sent to the scans as a bitmap of fixed
 size over their hashes. Phrases that share a bit may be counted needlessly, but every
 phrase that takes part does so for exactly one turn of the shards, so all counts are
-exact. Counts are added up where the words lie before they are shuffled.
+exact. Counts are added up where the words lie before they are shuffled, under the
+phrase's id alone; what the frequent ones are made of is looked up in a last scan.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ _LOWER = np.where((_AS_IS > 64) & (_AS_IS < 91), _AS_IS + 32, _AS_IS).astype(np.
 #: Word ids in one stored row, in one scanned piece, and bytes of text split at a time.
 _ROW, _PIECE, _TEXT = 1 << 10, 1 << 19, 1 << 24
 _BUCKET = 1 << 15
+#: Where the upper bits of an id start, which a second bitmap holds.
+_UPPER = np.uint64(32)
 
 
 # -- words ------------------------------------------------------------------
@@ -110,37 +113,34 @@ def _has(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _count(often: np.ndarray, finished: np.ndarray, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Count the phrases both of whose parts are in ``often``, unless both are in ``finished``."""
-    packed = [zlib.compress(bitmap, 1) for bitmap in (often, finished)]
-
-    def in_line(line: np.ndarray, often: np.ndarray, finished: np.ndarray) -> Iterator[pa.RecordBatch]:
-        at = np.flatnonzero(line)
-        part = line[at]
-        kept = _has(often, part)
-        at, part = at[kept], part[kept]
-        done = _has(finished, part)
-        for size in range(2, longest + 1):
-            both = np.flatnonzero(np.diff(at) == 1)
-            at, part, done = at[both], part[both], done[both] & done[both + 1]
-            if not len(at):
-                return
-            word = line[at + size - 1]
-            ids = _phrase_ids(part, word)
-            live = np.flatnonzero(~done)
-            if len(live):
-                _, first, times = np.unique(ids[live], return_index=True, return_counts=True)
-                first = live[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), size, np.int32)), pa.array(part[first].view(np.int64)),
-                     pa.array(word[first].view(np.int64)), pa.array(times)], ["size", "part", "word", "n"])
-            # a phrase took no part before all phrases inside it did, even if another one had set its bit
-            kept = _has(often, ids)
-            at, part = at[kept], ids[kept]
-            done = done[kept] & _has(finished, part)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmaps = [np.frombuffer(zlib.decompress(p), np.uint8) for p in packed]
+def _phrases(line: np.ndarray, often: np.ndarray, finished: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The phrases both of whose parts are in ``often``, unless both are in ``finished``: size, ids, first parts and last words."""
+    at = np.flatnonzero(line)
+    part = line[at]
+    kept = _has(often, part)
+    at, part = at[kept], part[kept]
+    done = _has(finished, part)
+    for size in range(2, longest + 1):
+        both = np.flatnonzero(np.diff(at) == 1)
+        at, part, done = at[both], part[both], done[both] & done[both + 1]
+        if not len(at):
+            return
+        word = line[at + size - 1]
+        ids = _phrase_ids(part, word)
+        yield size, ids[~done], part[~done], word[~done]
+        # a phrase took no part before all phrases inside it did, even if another one had set its bit
+        kept = _has(often, ids)
+        at, part = at[kept], ids[kept]
+        done = done[kept] & _has(finished, part)
+
+
+def _scan(often: np.ndarray, finished: np.ndarray, longest: int,
+          wanted: tuple[np.ndarray, np.ndarray] | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count phrases (size, id, n), or tell what the ``wanted`` ones are made of (size, id, part, word)."""
+    packed = [zlib.compress(bitmap, 1) for bitmap in (often, finished, *(wanted or ()))]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, finished, *wanted = [np.frombuffer(zlib.decompress(p), np.uint8) for p in packed]
         for batch in batches:
             lists = batch.column("ids")
             line, ends = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
@@ -148,10 +148,16 @@ def _count(often: np.ndarray, finished: np.ndarray, longest: int) -> Callable[[I
             first = 0
             while first < len(line):
                 last = ends[min(np.searchsorted(ends, first + _PIECE), len(ends) - 1)]
-                yield from in_line(line[first:last], *bitmaps)
+                for size, ids, part, word in _phrases(line[first:last], often, finished, longest):
+                    if wanted:
+                        kept = _has(wanted[0], ids) & _has(wanted[1], ids >> _UPPER)
+                        ids, part, word = ids[kept], part[kept], word[kept]
+                    found, place, times = np.unique(ids, return_index=True, return_counts=True)
+                    rest = {"part": part[place].view(np.int64), "word": word[place].view(np.int64)} if wanted else {"n": times}
+                    yield pa.RecordBatch.from_pydict({"size": np.full(len(found), size, np.int32), "id": found.view(np.int64), **rest})
                 first = last
 
-    return count
+    return scan
 
 
 def _bitmap(ids: DataFrame, bits: int) -> np.ndarray:
@@ -176,19 +182,24 @@ def _frequent_phrases(words: DataFrame, corpus: DataFrame, least: int, longest:
         if (often[scan] == finished).all():
             break
         ids = corpus.filter(F.col("shard") == scan % shards).select("ids")
-        counts = ids.mapInArrow(_count(often[scan], finished, longest), "size int, part bigint, word bigint, n bigint")
+        counts = ids.mapInArrow(_scan(often[scan], finished, longest), "size int, id bigint, n bigint")
         counts = counts.withColumn("since", F.lit(scan))
         if totals is not None:
             counts = counts.union(totals)
-        totals = counts.groupBy("size", "part", "word").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+        totals = counts.groupBy("size", "id").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         # a phrase that has seen every shard and is still rare stays rare
         totals = stored(totals.filter(f"n >= {least} OR since > {scan - shards + 1}"), "phrase-counts")
         reached = totals.filter((F.col("n") >= least) & (F.col("size") < longest))
-        often.append(often[scan] | _bitmap(reached.select(F.xxhash64("part", "word").alias("id")), bits))
+        often.append(often[scan] | _bitmap(reached.select("id"), bits))
         often[:max(0, len(often) - shards - 1)] = [none] * max(0, len(often) - shards - 1)
     if totals is None:
         return spark.createDataFrame([], "size int, part bigint, word bigint, n bigint")
-    return totals.filter(f"n >= {least}").drop("since")
+    frequent = totals.filter(f"n >= {least}").drop("since")
+    wanted = _bitmap(frequent.select("id"), bits), _bitmap(frequent.select(F.shiftright("id", int(_UPPER)).alias("id")), bits)
+    made = corpus.filter("shard >= 0").select("ids").mapInArrow(
+        _scan(often[-1], none, longest, wanted), "size int, id bigint, part bigint, word bigint")
+    made = made.groupBy("size", "id").agg(F.first("part").alias("part"), F.first("word").alias("word"))
+    return frequent.join(made, ["size", "id"]).select("size", "part", "word", "n")
 
 
 # -- scores -----------------------------------------------------------------

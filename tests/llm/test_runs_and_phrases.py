@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
 from cambio.llm import periodic_runs, phrases, queries, sharding
 from tests.llm.test_duplicates import odd_texts, table
@@ -149,3 +150,14 @@ def test_long_phrases_are_counted_in_every_shard(spark):
     docs = spark.createDataFrame(rows, "lang string, text string")
     got = phrases.mine_phrases(docs.repartition(4), least=50, top=10_000, bits=15)
     assert sorted(map(tuple, got.collect())) == plain_phrases(rows, 50, 10_000)
+
+
+def test_counts_are_shuffled_without_the_words(spark):
+    """A scan sends one id and one count for each phrase; only frequent phrases are spelled out."""
+    line = np.array([5, 6, 7, 0, 5, 6, 0], np.uint64)
+    every, none = np.full(1 << 12, 255, np.uint8), np.zeros(1 << 12, np.uint8)
+    rows = pa.RecordBatch.from_pydict({"ids": pa.array([line.view(np.int64).tolist()], pa.list_(pa.int64()))})
+    counts = pa.Table.from_batches(phrases._scan(every, none, 3)(iter([rows])))
+    assert counts.column_names == ["size", "id", "n"] and sorted(counts["n"].to_pylist()) == [1, 1, 2]
+    made = pa.Table.from_batches(phrases._scan(every, none, 2, (every, every))(iter([rows])))
+    assert sorted(zip(made["part"].to_pylist(), made["word"].to_pylist())) == [(5, 6), (6, 7)]
