@@ -11,13 +11,15 @@ Which phrases have been met often enough is sent to the scans as a bitmap of fix
 size over their hashes. Phrases that share a bit may be counted needlessly, but every
 phrase that takes part does so for exactly one turn of the shards, so all counts are
 exact. Counts are added up where the words lie before they are shuffled, under the
-phrase's id alone; what the frequent ones are made of is looked up in a last scan.
+phrase's id alone. What the frequent ones are made of is looked up once they are known: most
+in a small part of the corpus, so that the rest only has to be searched for those not met there.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ _LOWER = np.where((_AS_IS > 64) & (_AS_IS < 91), _AS_IS + 32, _AS_IS).astype(np.
 #: Word ids in one stored row, in one scanned piece, and bytes of text split at a time.
 _ROW, _PIECE, _TEXT = 1 << 10, 1 << 19, 1 << 24
 _BUCKET = 1 << 15
+#: Frequent phrases are first looked up in one of so many parts of the corpus.
+_PARTS = 16
 #: Where the upper bits of an id start, which a second bitmap holds.
 _UPPER = np.uint64(32)
 
@@ -195,11 +199,23 @@ def _frequent_phrases(words: DataFrame, corpus: DataFrame, least: int, longest:
     if totals is None:
         return spark.createDataFrame([], "size int, part bigint, word bigint, n bigint")
     frequent = totals.filter(f"n >= {least}").drop("since")
-    wanted = _bitmap(frequent.select("id"), bits), _bitmap(frequent.select(F.shiftright("id", int(_UPPER)).alias("id")), bits)
-    made = corpus.filter("shard >= 0").select("ids").mapInArrow(
-        _scan(often[-1], none, longest, wanted), "size int, id bigint, part bigint, word bigint")
-    made = made.groupBy("size", "id").agg(F.first("part").alias("part"), F.first("word").alias("word"))
-    return frequent.join(made, ["size", "id"]).select("size", "part", "word", "n")
+    return _made_of(frequent, corpus.filter("shard >= 0").select("ids"), often[-1], longest, bits)
+
+
+def _made_of(frequent: DataFrame, corpus: DataFrame, often: np.ndarray, longest: int, bits: int) -> DataFrame:
+    """Frequent phrases (size, id, n) with their first part and last word: size, part, word, n."""
+    first = F.pmod(F.xxhash64("ids"), F.lit(_PARTS)) == 0
+    missing, found = frequent, []
+    for rows in (corpus.filter(first), corpus.filter(~first)):
+        wanted = _bitmap(missing.select("id"), bits), _bitmap(missing.select(F.shiftright("id", int(_UPPER)).alias("id")), bits)
+        if found and not wanted[0].any():
+            break
+        made = rows.mapInArrow(_scan(often, np.zeros_like(often), longest, wanted), "size int, id bigint, part bigint, word bigint")
+        made = made.groupBy("size", "id").agg(F.first("part").alias("part"), F.first("word").alias("word"))
+        looked_up = stored(missing.join(made, ["size", "id"], "left"), "phrase-parts")
+        found.append(looked_up.filter("part IS NOT NULL"))
+        missing = looked_up.filter("part IS NULL").drop("part", "word")
+    return reduce(DataFrame.union, found).select("size", "part", "word", "n")
 
 
 # -- scores -----------------------------------------------------------------

@@ -161,3 +161,14 @@ def test_counts_are_shuffled_without_the_words(spark):
     assert counts.column_names == ["size", "id", "n"] and sorted(counts["n"].to_pylist()) == [1, 1, 2]
     made = pa.Table.from_batches(phrases._scan(every, none, 2, (every, every))(iter([rows])))
     assert sorted(zip(made["part"].to_pylist(), made["word"].to_pylist())) == [(5, 6), (6, 7)]
+
+
+def test_frequent_phrases_are_looked_up_once(spark):
+    """However many lengths they have: what follows reads files, so the corpus isn't scanned again for each length."""
+    corpus = spark.createDataFrame([(i % 2, [5, 6, 7 + i, 0]) for i in range(40)], "shard int, ids array<bigint>")
+    words = spark.createDataFrame([(5,), (6,)] + [(7 + i,) for i in range(40)], "id bigint")
+    found = phrases._frequent_phrases(words, corpus, 1, 3, 2, 15)
+    assert "Arrow" not in found._jdf.queryExecution().toString()
+    pairs = sorted((r.part, r.word, r.n) for r in found.filter("size = 2").collect())
+    assert pairs == [(5, 6, 40)] + [(6, 7 + i, 1) for i in range(40)]
+    assert found.filter("size = 3").count() == 40
