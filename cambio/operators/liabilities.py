@@ -87,8 +87,9 @@ def build_trees(bottom: DataFrame, store: Callable[[DataFrame, str], DataFrame])
 
 def published_roots(nodes: DataFrame, currency: DataFrame) -> DataFrame:
     """What the venue publishes: accounts, total and root hash of each currency."""
-    roots = nodes.groupBy("currency_id").agg(
-        F.count("account_id").alias("accounts"), F.max("level").alias("level")).join(nodes.drop("account_id"), ["currency_id", "level"])
+    heights = nodes.groupBy("currency_id").agg(F.count("account_id").alias("accounts"), F.max("level").alias("level"))
+    # one row for each currency: it is sent to the nodes, which are not shuffled
+    roots = nodes.drop("account_id").join(F.broadcast(heights), ["currency_id", "level"])
     return roots.join(F.broadcast(currency), "currency_id").select(
         "currency_cd", "accounts", F.col("owed").alias("owed_total"), F.col("hash").alias("root_hash"))
 

@@ -85,3 +85,14 @@ def test_clients_can_check_their_funds(spark, scratch, monkeypatch, folder, leve
         for side, beside in proofs[i]:
             at = root([beside, at] if side == "left" else [at, beside])
         assert at == roots[code][1:]
+
+
+def test_roots_are_found_without_shuffling_the_trees(spark):
+    """Only what each currency's nodes add up to is shuffled, however many accounts there are."""
+    schema = "currency_id long, level int, position long, account_id long, owed decimal(32,12), hash string"
+    nodes = spark.createDataFrame([(1, 0, 0, 7, Decimal(2), "a"), (1, 0, 1, 8, Decimal(3), "b"), (1, 1, 0, None, Decimal(5), "c"),
+                                   (2, 0, 0, 9, Decimal(4), "d")], schema)
+    roots = liabilities.published_roots(nodes, spark.createDataFrame([(1, "x"), (2, "y")], "currency_id long, currency_cd string"))
+    assert sorted(map(tuple, roots.collect())) == [("x", 2, Decimal(5), "c"), ("y", 1, Decimal(4), "d")]
+    shuffles = [line for line in roots._jdf.queryExecution().sparkPlan().toString().splitlines() if "SortMergeJoin" in line]
+    assert not shuffles
