@@ -71,8 +71,12 @@ def apply_postings(balances: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def replay(account: DataFrame, fee_rate: DataFrame, client_status: DataFrame, transfers: DataFrame,
-           orders: DataFrame, trades: DataFrame, previous: LedgerState | None = None) -> LedgerState:
-    """Apply one batch of facts in the ledger's phases, on top of ``previous`` if given."""
+           orders: DataFrame, trades: DataFrame, previous: LedgerState | None = None,
+           keep_postings: bool = False) -> LedgerState:
+    """Apply one batch of facts in the ledger's phases, on top of ``previous`` if given.
+
+    ``keep_postings`` stores the postings, for callers that need both them and the balances.
+    """
     if previous is None:
         history = client_status_history(client_status)
         start = account.select(*BALANCE_COLUMNS)
@@ -95,6 +99,8 @@ def replay(account: DataFrame, fee_rate: DataFrame, client_status: DataFrame, tr
     settled_before = None if previous is None else previous.postings.select("transaction_id").distinct()
     batch_trades = trades if settled_before is None else trades.join(settled_before, "transaction_id", "left_anti")
     postings = settle_trades(batch_trades, known, account, fees)
+    if keep_postings:
+        postings = cut_lineage(postings)
     balances = apply_postings(admitted, postings)
     events = order_status_events(reserved, decided, batch_trades)
     state = LedgerState(balances=balances, client_history=history, orders=reserved, decided=decided, decisions=decisions,

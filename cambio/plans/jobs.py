@@ -134,7 +134,7 @@ def validate_job(spark: SparkSession, input_folder: str, output_folder: str, str
 
 def _replay(frames: dict[str, DataFrame], previous: LedgerState | None = None) -> LedgerState:
     return replay(frames["account"], frames["fee_rate"], frames["client_status"], frames["transfer_operation"],
-                  frames["trade_order"], frames["trade"], previous=previous)
+                  frames["trade_order"], frames["trade"], previous=previous, keep_postings=True)
 
 
 def _delivered(frames: dict[str, DataFrame], state: LedgerState) -> DataFrame:

@@ -236,3 +236,9 @@ def test_unreadable_history_fails_and_a_missing_one_is_empty(spark, scratch):
         f.write("not a table")  # made up: a damaged file
     with pytest.raises(Exception):
         streams.history_as_of(spark, sink).count()
+
+
+def test_a_batch_settles_its_trades_once(spark):
+    """What is written as postings is also what balances are made from, so trades aren't joined with orders again."""
+    postings = jobs._replay(q.venue(spark, data_dir("sf0.001")).frames).postings
+    assert "Join" not in postings._jdf.queryExecution().optimizedPlan().toString()
